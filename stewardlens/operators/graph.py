@@ -1,0 +1,212 @@
+"""Graph algorithms as repeated joins over a table of distinct `source`, `target` edges without self-loops.
+
+Each runs Spark jobs when called, saves its state to shared storage after every iteration, and goes on until
+the answer is exact. Most jump over what earlier iterations have covered, so a long chain takes a logarithmic
+number of them. Neighbours are only ever aggregated or joined, never gathered in one row or one window, so
+Spark can combine and split the rows of a hub. Pass edges that are cheap to read more than once.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stewardlens.functions.frames import stack
+from stewardlens.sources.scratch import Saved, iterate, materialize, save
+
+# Stop stripping the loose ends of a graph once a pass keeps more than this share of the edges.
+WORTHWHILE_TRIM = 0.7
+
+# PageRank steps that run as one Spark job before the state is saved.
+STEPS_PER_SAVE = 5
+
+
+def _grouped(rows: DataFrame, keys: list[str], *aggregates: str) -> DataFrame:
+    return rows.groupBy(keys).agg(*map(F.expr, aggregates))
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """Every `node` with its `in_degree` and `out_degree`."""
+    ends = edges.selectExpr("stack(2, target, true, source, false) AS (node, inward)")
+    return _grouped(ends, ["node"], "count_if(inward) AS in_degree", "count_if(NOT inward) AS out_degree")
+
+
+def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
+    """`origin`, `node` and `hops` for every other node that an origin reaches. By default all are origins.
+
+    Each iteration doubles the length covered, by extending every known path with a jump: a path of exactly
+    the length covered so far. Nodes that are not in the `origin` column of `origins` keep only their jumps.
+    """
+
+    def double(paths: DataFrame) -> DataFrame:
+        jumps = paths.where("jump").selectExpr("origin AS node", "node AS landing", "hops AS span")
+        longer = paths.join(jumps, "node").where("origin != landing")
+        candidates = stack(
+            paths.where("wanted").withColumn("jump", F.lit(False)),
+            longer.selectExpr("origin", "wanted", "landing AS node", "hops + span AS hops", "jump"),
+        )
+        return _grouped(candidates, ["origin", "wanted", "node"], "min(hops) AS hops", "every(jump) AS jump")
+
+    start = edges.selectExpr("source AS origin", "target AS node", "1 AS hops", "true AS jump")
+    if origins is None:
+        start = start.withColumn("wanted", F.lit(True))
+    else:
+        wanted = origins.selectExpr("origin", "true AS wanted").distinct()
+        start = start.join(wanted, "origin", "left").fillna({"wanted": False})
+    return iterate(start, double, "wanted AND jump").where("wanted").select("origin", "node", "hops")
+
+
+def longest_paths(edges: DataFrame) -> DataFrame:
+    """Every `node` with the `depth` of the longest path into it; null on a cycle or downstream of one.
+
+    The state is a set of bounds, each saying that a node lies at least `steps` deeper than its `parent`, or
+    than the top if that is null. A parent that itself waits on at most one node is replaced by its own
+    bounds. That settles nodes from the top and halves chains, and the state never outgrows the graph.
+    """
+
+    def substitute(bounds: DataFrame) -> DataFrame:
+        parents = _grouped(
+            bounds.withColumnsRenamed({"parent": "above"}).withColumnsRenamed({"node": "parent"}),
+            ["parent"],
+            "count(above) AS waiting",
+            "max(above) AS above",
+            "max(steps) FILTER (WHERE above IS NOT NULL) AS from_above",
+            "max(steps) FILTER (WHERE above IS NULL) AS from_top",
+        ).where("waiting <= 1")
+        rewritten = bounds.join(parents, "parent", "left").selectExpr(
+            "node",
+            "waiting <=> 0 AS active",
+            """stack(2, IF(waiting IS NULL, parent, above), steps + coalesce(from_above, 0),
+                        NULL, steps + coalesce(from_top, 0)) AS (parent, steps)""",
+        )
+        # Around a cycle the steps double without end, so they are held at a size that cannot overflow.
+        return _grouped(rewritten, ["node", "parent"], f"least(max(steps), {2**60}) AS steps", "any(active) AS active")
+
+    start = stack(
+        edges.selectExpr("target AS node", "source AS parent", "1L AS steps", "true AS active"),
+        edges.selectExpr("source AS node", "0L AS steps").distinct(),
+    )
+    depth = "IF(count(parent) = 0, CAST(max(steps) AS int), NULL) AS depth"
+    return _grouped(iterate(start, substitute), ["node"], depth)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every `node` with the least node linked to it in any direction, as `component`.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), until each component is a star. A link runs from a node to a lesser `parent`.
+    """
+
+    def least_parents(links: DataFrame) -> DataFrame:
+        return _grouped(links, ["node"], "min(parent) AS least")
+
+    def flatten(links: DataFrame) -> DataFrame:
+        lifted = links.join(least_parents(links).toDF("parent", "above"), "parent", "left").selectExpr(
+            "node", "coalesce(above, parent) AS parent", "above IS NOT NULL AS moved"
+        )
+        merged = lifted.join(least_parents(lifted), "node").selectExpr(
+            "IF(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
+        )
+        return _grouped(merged, ["node", "parent"], "any(moved) AS active")
+
+    links = edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS parent", "true AS active")
+    stars = iterate(links, flatten).selectExpr("node", "parent AS component")
+    return stack(stars, stars.selectExpr("component AS node", "component").distinct())
+
+
+def _trimmed(edges: Saved) -> Saved:
+    """Strip edges at nodes that lack a way in or a way out, and so lie on no cycle."""
+    while edges.count:
+        entered = edges.rows.selectExpr("target AS source").distinct()
+        left = edges.rows.selectExpr("source AS target").distinct()
+        before, edges = edges, save(edges.rows.join(entered, "source", "left_semi").join(left, "target", "left_semi"))
+        before.folder.remove()
+        if edges.count > WORTHWHILE_TRIM * before.count:
+            break
+    return edges
+
+
+def _extreme_labels(edges: DataFrame) -> DataFrame:
+    """Every `node` with the least node that reaches it (`upstream`) and that it reaches (`downstream`).
+
+    A label moves along each edge, and also jumps from a node to all those that carry it as their label.
+    """
+    links = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, sender, node)")
+
+    def spread(labels: DataFrame) -> DataFrame:
+        routes = stack(links, labels.where("label != node").selectExpr("forward", "label AS sender", "node"))
+        offers = routes.join(labels.selectExpr("forward", "node AS sender", "label"), ["forward", "sender"])
+        both = stack(labels.selectExpr("forward", "node", "label", "label AS held"), offers.drop("sender"))
+        return _grouped(both, ["forward", "node"], "min(label) AS label", "min(label) < min(held) AS active")
+
+    neighbours = stack(links, links.selectExpr("forward", "sender", "sender AS node"))
+    start = _grouped(neighbours, ["forward", "node"], "least(min(sender), node) AS label", "true AS active")
+    return _grouped(
+        iterate(start, spread),
+        ["node"],
+        "min(label) FILTER (WHERE forward) AS upstream",
+        "min(label) FILTER (WHERE NOT forward) AS downstream",
+    )
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """`node` and an opaque `component` shared by the nodes that reach one another.
+
+    Every node on a cycle is listed; others may be listed alone or left out. A node whose two extreme labels
+    agree is in that label's component. No component spans an edge whose ends differ in their labels, so those
+    edges are cut and the search repeats on the rest. No list of reachable pairs is built.
+    """
+    # Leading with a hash puts the nodes in random order, in which few passes are needed.
+    shuffled = edges.selectExpr(*(f"concat(hex(xxhash64({end})), ' ', {end}) AS {end}" for end in edges.columns))
+    found = [shuffled.selectExpr("source AS node", "source AS component").limit(0)]
+    remaining = _trimmed(save(shuffled))
+    while remaining.count:
+        labels = _extreme_labels(remaining.rows)
+        found.append(labels.where("upstream = downstream").selectExpr("node", "upstream AS component"))
+        undecided = labels.where("upstream != downstream")
+        inside = remaining.rows.join(undecided.withColumnsRenamed({"node": "source"}), "source").join(
+            undecided.withColumnsRenamed({"node": "target"}), ["target", "upstream", "downstream"]
+        )
+        remaining = _trimmed(save(inside.select("source", "target")))
+    return stack(*found).selectExpr("substring(node, instr(node, ' ') + 1) AS node", "component")
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Every `node` with its `score` after a fixed number of iterations from a uniform start.
+
+    A node without outgoing edges gives its score to all nodes. Together with the damping, each iteration
+    thus adds the same amount to every node, and the final score is a weighted sum of what arrives after 0, 1,
+    2, ... steps when every node sends out one unit. So the steps need no global sum between them, and they
+    shrink as the units run off the ends of the graph. The weights follow from the scores adding up to 1.
+    """
+    fan_out = _grouped(edges, ["source"], f"{damping}D / count(*) AS share")
+    routes = materialize(edges.join(fan_out, "source").withColumnsRenamed({"source": "node"}))
+    arrivals = [degrees(edges).selectExpr("node", "1D AS mass", "0 AS step")]
+    for done in range(0, iterations, STEPS_PER_SAVE):
+        steps = [arrivals[-1].where(f"step = {done}")]
+        for step in range(done + 1, min(done + STEPS_PER_SAVE, iterations) + 1):
+            sent = routes.join(steps[-1], "node").selectExpr("target AS node", "mass * share AS mass")
+            steps.append(_grouped(sent, ["node"], "sum(mass) AS mass", f"{step} AS step"))
+        arrivals.append(materialize(stack(*steps[1:])))
+
+    arrived = stack(*arrivals)
+    mass = dict(_grouped(arrived, ["step"], "sum(mass)").collect())
+    weights: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(weight * mass.get(step, 0.0) for step, weight in enumerate(weights, start=1))
+        weights.insert(0, (1 - under_way) / mass.get(0, 1.0))
+    return arrived.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(weights), "step")).alias("score"))
+
+
+def earliest_arrivals(flows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every `node` that is reached from `arrivals`, with the earliest time `since` which it has been.
+
+    `arrivals` has one `since` per `node`. `flows` are edges with a `time`, and one carries something onward
+    only if that had arrived at its source by then. Each iteration takes one hop from the nodes that improved.
+    """
+
+    def relax(reached: DataFrame) -> DataFrame:
+        improved = reached.where("active").selectExpr("node AS source", "since")
+        offers = flows.join(improved, "source").where("time >= since").selectExpr("target AS node", "time AS since")
+        both = stack(reached.selectExpr("node", "since", "since AS held"), offers)
+        return _grouped(both, ["node"], "min(since) AS since", "min(since) IS DISTINCT FROM min(held) AS active")
+
+    return iterate(arrivals.withColumn("active", F.lit(True)), relax).select("node", "since")
