@@ -18,8 +18,8 @@ PAGE_DATES = (date(2025, 3, 4), date(2025, 3, 5))
 LEAD_SPLIT = date(2025, 1, 1)
 QUERY_SPLIT = date(2025, 2, 20)
 
-# The last ingestion date of each consumption load but the final one.
-LOAD_DATES = (date(2025, 1, 31), date(2025, 2, 28))
+# The last ingestion date of each consumption load. The final load takes whatever is left.
+LOAD_DATES = (date(2025, 1, 31), date(2025, 2, 28), None)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -112,13 +112,13 @@ FROM pieces
 
 
 def consumption_incremental_merge(
-    spark: SparkSession, source: str, *, loads: Sequence[date] = LOAD_DATES, output: str | None = None
+    spark: SparkSession, source: str, *, through: Sequence[date | None] = LOAD_DATES, output: str | None = None
 ) -> DataFrame:
-    """Merge new billing records into the stored daily consumption: one run up to each date, one for the rest."""
+    """Merge new billing records into the stored daily consumption, in one run up to each ingestion date."""
     (billing,) = read_tables(spark, source, BILLING_USAGE)
     table = consumption.DailyConsumption(spark, output_folder(spark, output))
-    for through in (*loads, None):
-        table.load(billing, through)
+    for last_date in through:
+        table.load(billing, last_date)
     return decimals_as_doubles(table.read())
 
 
