@@ -15,6 +15,7 @@ from stewardlens import plans
 from stewardlens.functions.times import utc_now
 from stewardlens.session import build_session
 from stewardlens.sources.reader import InputError
+from stewardlens.sources.scratch import release_intermediates
 
 log = logging.getLogger("stewardlens")
 
@@ -89,13 +90,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = plan(build_session(), source, **settings)
+        result = plan(spark, source, **settings)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)
     except InputError as error:
         log.error("%s", error)
         return 1
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    finally:
+        release_intermediates(spark)
     return 0

@@ -74,10 +74,9 @@ def rebuild_business_marts(catalog: Catalog, source: str, as_of: datetime) -> Da
     """
     customers, orders = order_system.read_sales(catalog.spark, source)
     campaigns, leads, budgets, ledger = read_tables(catalog.spark, source, CAMPAIGNS, LEADS, BUDGETS, LEDGER_TXNS)
-    regional_orders = order_system.with_customer_region(orders, customers)
     order_export = tuple(relation.name for relation in order_system.EXPORT)
     tables = [
-        Table(SALES, "order_summary", marts.order_summary(regional_orders), order_export),
+        Table(SALES, "order_summary", marts.order_summary(orders, customers), order_export),
         Table(SALES, "customer_ltv", marts.customer_ltv(customers, orders), order_export),
         Table(MARKETING, "campaign_roi", marts.campaign_roi(campaigns, leads), (CAMPAIGNS.name, LEADS.name)),
         Table(FINANCE, "budget_variance", marts.budget_variance(budgets, ledger), (BUDGETS.name, LEDGER_TXNS.name)),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stewardlens.functions.times import timestamp
 from stewardlens.models.linear import clipped, fit_least_squares
 from stewardlens.operators import workload
+from stewardlens.sources.scratch import materialize
 
 # Powers of ten of the rows read at which the growth of the duration may change.
 BENDS = (1, 2, 3, 4, 5, 6)
@@ -49,9 +50,9 @@ def query_slowdowns(query_history: DataFrame, split: date) -> DataFrame:
         fitted = fit_least_squares(past, _work_features(), log_ms)
 
     trust = F.count("*") / (F.count("*") + WAREHOUSE_PRIOR_QUERIES)
-    corrections = past.groupBy("warehouse_id").agg(
-        (trust * F.percentile_approx(log_ms - fitted, 0.5)).alias("correction")
-    )
+    errors = past.select("warehouse_id", (log_ms - fitted).alias("error"))
+    median_error = F.percentile_approx("error", 0.5, accuracy=200)
+    corrections = materialize(errors.groupBy("warehouse_id").agg((trust * median_error).alias("correction")))
     expected_ms = F.exp(clipped(fitted + F.coalesce("correction", F.lit(0.0)), 0.0, LONGEST_LOG_MS))
     return (
         recent.join(corrections, "warehouse_id", "left")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stewardlens.functions.joins import splittable_join
 from stewardlens.models.linear import fit_logistic
 from stewardlens.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def _with_track_records(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add, for each trait, the smoothed log-odds of qualifying among the past leads that share it."""
     log_odds = F.expr("ln((sum(IF(qualified, leads, 0)) + 1) / (sum(IF(qualified, 0, leads)) + 1))")
     for trait in TRAITS:
-        rows = rows.join(outcomes.groupBy(trait).agg(log_odds.alias(f"{trait}_odds")), trait, "left")
+        rows = splittable_join(rows, outcomes.groupBy(trait).agg(log_odds.alias(f"{trait}_odds")), [trait], "left")
     overall = outcomes.agg(log_odds).first()[0]
     return rows.fillna(overall or 0.0, [f"{trait}_odds" for trait in TRAITS])
 

@@ -1,9 +1,10 @@
 """Suggesting owners for schemas that have none, from how the owned schemas relate to their owners."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
+from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.names import SCHEMA_KEY, schema_of
 from stewardlens.functions.numbers import total
 from stewardlens.models.linear import fit_logistic
@@ -20,21 +21,30 @@ SIGNALS = {
     "shared_name": "owns a schema of the same name",
 }
 
+# Weights are whole multiples of one hundredth, so that taking a schema's own weight out of a total is exact.
+WEIGHT_UNIT = 100
+
+
+def _weight() -> Column:
+    """The weight of a group of rows. The logarithm keeps one tireless account from outweighing all the people."""
+    return F.ceil(WEIGHT_UNIT * F.log1p(F.count("*"))).alias("weight")
+
+
+def _person(address: str) -> Column:
+    """An address in one spelling, so that capitals or stray spaces do not split a person's evidence."""
+    return F.nullif(F.lower(F.trim(address)), F.lit(""))
+
 
 def _ties(schemata: DataFrame, tables: DataFrame, audit: DataFrame) -> DataFrame:
     """What each schema has in common with others: the people who alter and use it, and its name (`via`)."""
-    altered = snapshots.keyed_by_schema(tables).selectExpr(*SCHEMA_KEY, "'alters' AS signal", "last_altered_by AS via")
-    used = events.once(events.accesses(audit), *schema_of("object_accessed"), "user_email").selectExpr(
-        *SCHEMA_KEY, "'uses' AS signal", "user_email AS via"
+    altered = snapshots.keyed_by_schema(tables).select(
+        *SCHEMA_KEY, F.lit("alters").alias("signal"), _person("last_altered_by").alias("via")
     )
-    named = schemata.selectExpr(*SCHEMA_KEY, "'name' AS signal", "schema_name AS via")
-    # The logarithm keeps one tireless service account from outweighing all the people.
-    return (
-        stack(altered, used, named)
-        .dropna()
-        .groupBy(*SCHEMA_KEY, "signal", "via")
-        .agg(F.ceil(100 * F.log1p(F.count("*"))).alias("weight"))
+    used = events.once(events.accesses(audit), *schema_of("object_accessed"), "user_email").select(
+        *SCHEMA_KEY, F.lit("uses").alias("signal"), _person("user_email").alias("via")
     )
+    named = schemata.selectExpr(*SCHEMA_KEY, "'name' AS signal", "schema_name AS via")
+    return stack(altered, used, named).dropna().groupBy(*SCHEMA_KEY, "signal", "via").agg(_weight())
 
 
 def _votes_through_ties(ties: DataFrame, owners: DataFrame) -> DataFrame:
@@ -53,7 +63,7 @@ def _votes_through_ties(ties: DataFrame, owners: DataFrame) -> DataFrame:
         .where(F.col("place") <= 2)
     )
     return (
-        owned_ties.join(strongest, tie)
+        splittable_join(owned_ties, strongest, tie)
         .withColumn("elsewhere", F.expr("held - IF(candidate = business_owner, weight, 0)"))
         .where(F.col("elsewhere") > 0)
         .groupBy(*SCHEMA_KEY, F.concat(F.lit("shared_"), "signal").alias("signal"), "via", "weight")
@@ -63,33 +73,32 @@ def _votes_through_ties(ties: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _votes_through_lineage(table_lineage: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each dependency between two schemas votes, in both directions, for the other schema's owner."""
+    """The dependencies between two schemas vote, in both directions, for the other schema's owner."""
     ends = lineage.edges(table_lineage).selectExpr("stack(2, source, target, target, source) AS (near, far)")
     return (
         ends.select(F.struct(*schema_of("near")).alias("near"), *schema_of("far"))
         .where(F.col("near") != F.struct(*SCHEMA_KEY))
+        .groupBy("near", *SCHEMA_KEY)
+        .agg(_weight())
         .join(owners, SCHEMA_KEY)
-        .selectExpr("near.*", "'feeds' AS signal", "business_owner AS candidate", "1 AS weight")
+        .selectExpr("near.*", "'feeds' AS signal", "business_owner AS candidate", "weight")
     )
 
 
 def _candidates(votes: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per schema and candidate: their share of the votes of each signal, and how many other schemas they own."""
+    """Per schema and candidate: their votes and all votes of each signal, and how many other schemas they own."""
     per_signal = (total(F.when(F.col("signal") == name, F.col("weight"))).alias(name) for name in SIGNALS)
     received = materialize(votes.groupBy(*SCHEMA_KEY, "candidate").agg(*per_signal))
     cast = received.groupBy(SCHEMA_KEY).agg(*(F.sum(name).alias(f"all_{name}") for name in SIGNALS))
+    with_totals = splittable_join(received, cast.join(owners, SCHEMA_KEY, "left"), SCHEMA_KEY)
     portfolios = owners.groupBy(F.col("business_owner").alias("candidate")).agg(F.count("*").alias("owned"))
-    return (
-        received.join(cast, SCHEMA_KEY)
-        .join(portfolios, "candidate", "left")
-        .join(owners, SCHEMA_KEY, "left")
-        .selectExpr(
-            *SCHEMA_KEY,
-            "candidate",
-            "candidate = business_owner AS is_owner",
-            "coalesce(owned, 0) - IF(candidate = business_owner, 1, 0) AS owned_elsewhere",
-            *(f"{name} / greatest(all_{name}, 1) AS {name}" for name in SIGNALS),
-        )
+    return splittable_join(with_totals, portfolios, ["candidate"], "left").selectExpr(
+        *SCHEMA_KEY,
+        "candidate",
+        "candidate = business_owner AS is_owner",
+        "coalesce(owned, 0) - IF(candidate = business_owner, 1, 0) AS owned_elsewhere",
+        *SIGNALS,
+        *(f"all_{name}" for name in SIGNALS),
     )
 
 
@@ -100,9 +109,9 @@ def suggest_schema_owners(
 
     Everyone tied to a schema in one of the ways in `SIGNALS` is a candidate. A logistic regression learns from
     the owned schemas what each way is worth; their evidence never draws on their own owner tag. A schema
-    without any candidate is listed with nulls.
+    without any candidate is listed with nulls. Addresses are compared, and returned, in lower case.
     """
-    owners = snapshots.schema_owners(schema_tags).where(F.trim("business_owner") != "")
+    owners = snapshots.schema_owners(schema_tags).withColumn("business_owner", _person("business_owner")).dropna()
     ties = materialize(_ties(schemata, tables, audit))
     votes = stack(
         ties.where(F.col("signal").isin(*SIGNALS)).withColumnsRenamed({"via": "candidate"}),
@@ -111,8 +120,10 @@ def suggest_schema_owners(
     )
     candidates = materialize(_candidates(votes, owners))
 
-    shares = [F.col(name) for name in SIGNALS]
-    features = [*shares, *(share > 0 for share in shares), F.log1p("owned_elsewhere"), F.col("owned_elsewhere") > 0]
+    shares = [F.col(name) / F.greatest(f"all_{name}", F.lit(1)) for name in SIGNALS]
+    amounts = [F.log1p(F.col(prefix + name) / WEIGHT_UNIT) for name in SIGNALS for prefix in ("", "all_")]
+    standing = [F.log1p("owned_elsewhere"), F.col("owned_elsewhere") > 0]
+    features = [*shares, *(share > 0 for share in shares), *amounts, *standing]
     confidence = fit_logistic(candidates.where(F.col("is_owner").isNotNull()), features, F.col("is_owner"))
 
     evidence = F.concat_ws("; ", *(F.when(F.col(name) > 0, wording) for name, wording in SIGNALS.items()))

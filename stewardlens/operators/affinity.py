@@ -4,11 +4,11 @@ Both searches are exact. They avoid trying all pairs by first ruling out those t
 threshold, and both save intermediate results when called.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
-from stewardlens.functions.windows import rows_before
+from stewardlens.functions.joins import splittable_join
 from stewardlens.operators import events, workload
 from stewardlens.sources.scratch import materialize, save
 
@@ -32,13 +32,10 @@ def _pairs_by_joins(long_lists: DataFrame, short_pairs: DataFrame, min_statement
 
     Such a pair occurs in some short list, or else both its tables reach the threshold in long lists alone.
     """
-    members = materialize(
-        long_lists.selectExpr(
-            "unhex(sha2(to_json(tables), 256)) AS list_id", "explode(tables) AS name", "executed_by", "statements"
-        )
-    )
+    named_lists = long_lists.withColumn("list_id", F.unhex(F.sha2(F.to_json("tables"), 256)))
+    members = materialize(named_lists.selectExpr("list_id", "explode(tables) AS name", "executed_by", "statements"))
     frequent_names = members.groupBy("name").agg((F.sum("statements") >= min_statements).alias("frequent"))
-    rated = members.join(frequent_names, "name")
+    rated = splittable_join(members, frequent_names, ["name"])
     firsts = rated.withColumnsRenamed({"name": "table_a", "frequent": "frequent_a"})
     seconds = rated.selectExpr("list_id", "name AS table_b", "frequent AS frequent_b").distinct()
     both_frequent = firsts.where("frequent_a").join(seconds.where("frequent_b"), "list_id").where("table_a < table_b")
@@ -73,42 +70,39 @@ def tables_read_together(query_history: DataFrame, min_statements: int = 3) -> D
     popularity = lists.selectExpr("explode(tables) AS name", "statements").groupBy("name").sum("statements")
     all_statements = lists.agg(F.sum("statements")).scalar()
     lift = (F.col("statement_count") / F.col("reading_a")) * (all_statements / F.col("reading_b"))
-    return (
+    frequent = (
         pairs.groupBy(PAIR)
         .agg(F.sum("statements").alias("statement_count"), F.count_distinct("executed_by").alias("user_count"))
         .where(F.col("statement_count") >= min_statements)
-        .join(popularity.toDF("table_a", "reading_a"), "table_a")
-        .join(popularity.toDF("table_b", "reading_b"), "table_b")
-        .select(*PAIR, "statement_count", "user_count", lift.alias("lift"))
     )
+    for side in ("a", "b"):
+        frequent = splittable_join(frequent, popularity.toDF(f"table_{side}", f"reading_{side}"), [f"table_{side}"])
+    return frequent.select(*PAIR, "statement_count", "user_count", lift.alias("lift"))
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+def _candidates(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """Pairs of sets, smaller one first, whose rarest shared item leaves room for enough overlap.
 
     Items are ordered by how many sets hold them, and `room` counts the items of a set that are not rarer than
     a given one. The overlap of two sets cannot exceed either's room at their rarest shared item. The windows
     see one row per set and popularity, not one per item.
     """
-    levels = (
-        members.groupBy("owner", "popularity")
-        .agg(F.count("*").alias("items"))
-        .withColumn("rarer", F.sum("items").over(rows_before(["owner"], "popularity")))
-        .selectExpr("owner", "popularity", "sum(items) OVER (PARTITION BY owner) AS size", "rarer")
-        .selectExpr("owner", "popularity", "size", "size - coalesce(rarer, 0) AS room")
-    )
     lenient = threshold - SLACK
     overlap_share = lenient / (1 + lenient)
-
-    def rare_items(side: str, least_room: float) -> DataFrame:
-        rare = levels.where((F.col("popularity") > 1) & (F.col("room") >= least_room * F.col("size")))
-        return members.join(rare, ["owner", "popularity"]).selectExpr(
-            "item", f"owner AS {side}", f"size AS {side}_size", f"room AS {side}_room"
-        )
-
+    whole_set = Window.partitionBy("owner")
+    rare_levels = (
+        members.groupBy("owner", "popularity")
+        .count()
+        .withColumn("size", F.sum("count").over(whole_set))
+        .withColumn("room", F.sum("count").over(whole_set.orderBy(F.desc("popularity"))))
+        .where((F.col("size") >= min_size) & (F.col("popularity") > 1) & (F.col("room") >= lenient * F.col("size")))
+    )
+    rare = splittable_join(members, rare_levels, ["owner", "popularity"])
+    rare = materialize(rare.select("item", "owner", "size", "room"))
+    rarest = rare.where(F.col("room") >= 2 * overlap_share * F.col("size"))
     return (
-        rare_items("small", 2 * overlap_share)
-        .join(rare_items("large", lenient), "item")
+        rarest.toDF("item", "small", "small_size", "small_room")
+        .join(rare.toDF("item", "large", "large_size", "large_room"), "item")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.least("small_room", "large_room") >= overlap_share * F.expr("small_size + large_size"))
         .selectExpr("small", "large", "small_size + large_size AS sizes")
@@ -125,14 +119,13 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and be at most 1")
-    distinct = memberships.dropna().distinct()
-    large_enough = distinct.groupBy("owner").count().where(F.col("count") >= min_size)
+    distinct = memberships.where("owner IS NOT NULL AND item IS NOT NULL").distinct()
     popularity = distinct.groupBy("item").agg(F.count("*").alias("popularity"))
-    members = materialize(distinct.join(large_enough, "owner", "left_semi").join(popularity, "item"))
+    members = materialize(splittable_join(distinct, popularity, ["item"]))
 
     shareable = members.where("popularity > 1").select("owner", "item")
     return (
-        _candidates(members, threshold)
+        _candidates(members, threshold, min_size)
         .join(shareable.toDF("small", "item"), "small")
         .join(shareable.toDF("large", "item"), ["large", "item"])
         .groupBy("small", "large", "sizes")

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.names import SCHEMA_KEY, schema_of, table_full_name
 from stewardlens.operators import graph, lineage, snapshots
 from stewardlens.sources.scratch import materialize
@@ -32,7 +33,7 @@ def lineage_root_sources(table_lineage: DataFrame) -> DataFrame:
     from_root = F.col("derived").isNull()
     nearest = F.min(F.when(from_root, F.struct("hops", "origin")))
     return (
-        paths.join(derived, "origin", "left")
+        splittable_join(paths, derived, ["origin"], "left")
         .groupBy(F.col("node").alias("table_full_name"))
         .agg(
             F.count("*").alias("ancestor_count"),
@@ -56,7 +57,7 @@ def lineage_rebuild_order(table_lineage: DataFrame) -> DataFrame:
 def _groups(members: DataFrame, kind: str) -> DataFrame:
     """Name each component of two or more tables after its least member, and add its size."""
     summary = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return members.join(summary.where("size > 1"), "component").selectExpr(
+    return splittable_join(members, summary.where("size > 1"), ["component"]).selectExpr(
         "node AS table_full_name", f"least AS {kind}_id", f"size AS {kind}_size"
     )
 
@@ -74,11 +75,8 @@ def lineage_components(table_lineage: DataFrame) -> DataFrame:
 def table_importance(table_lineage: DataFrame, iterations: int = 20) -> DataFrame:
     """How much of the catalog depends on each table: PageRank flowing from tables to their sources."""
     upstream = materialize(lineage.edges(table_lineage).toDF("target", "source"))
-    return (
-        graph.degrees(upstream)
-        .join(graph.page_rank(upstream, iterations), "node")
-        .selectExpr("node AS table_full_name", "in_degree AS dependent_count", "score AS importance")
-    )
+    ranked = graph.page_rank(upstream, iterations)
+    return ranked.selectExpr("node AS table_full_name", "in_degree AS dependent_count", "score AS importance")
 
 
 def restricted_data_spread(table_lineage: DataFrame, schema_tags: DataFrame) -> DataFrame:

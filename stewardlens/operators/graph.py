@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
+from stewardlens.functions.joins import splittable_join
 from stewardlens.sources.scratch import Saved, iterate, materialize, save
 
-# Stop stripping the loose ends of a graph once a pass keeps more than this share of the edges.
-WORTHWHILE_TRIM = 0.7
+# Loose ends are peeled one layer at a time, which shrinks a shallow graph fastest, up to this depth.
+PEELED_LAYERS = 10
 
 # PageRank steps that run as one Spark job before the state is saved.
 STEPS_PER_SAVE = 5
@@ -50,7 +51,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
         start = start.withColumn("wanted", F.lit(True))
     else:
         wanted = origins.selectExpr("origin", "true AS wanted").distinct()
-        start = start.join(wanted, "origin", "left").fillna({"wanted": False})
+        start = splittable_join(start, wanted, ["origin"], "left").fillna({"wanted": False})
     return iterate(start, double, "wanted AND jump").where("wanted").select("origin", "node", "hops")
 
 
@@ -71,14 +72,15 @@ def longest_paths(edges: DataFrame) -> DataFrame:
             "max(steps) FILTER (WHERE above IS NOT NULL) AS from_above",
             "max(steps) FILTER (WHERE above IS NULL) AS from_top",
         ).where("waiting <= 1")
-        rewritten = bounds.join(parents, "parent", "left").selectExpr(
+        rewritten = splittable_join(bounds.where("parent IS NOT NULL"), parents, ["parent"], "left").selectExpr(
             "node",
             "waiting <=> 0 AS active",
             """stack(2, IF(waiting IS NULL, parent, above), steps + coalesce(from_above, 0),
                         NULL, steps + coalesce(from_top, 0)) AS (parent, steps)""",
         )
+        both = stack(rewritten, bounds.where("parent IS NULL").drop("active"))
         # Around a cycle the steps double without end, so they are held at a size that cannot overflow.
-        return _grouped(rewritten, ["node", "parent"], f"least(max(steps), {2**60}) AS steps", "any(active) AS active")
+        return _grouped(both, ["node", "parent"], f"least(max(steps), {2**60}) AS steps", "any(active) AS active")
 
     start = stack(
         edges.selectExpr("target AS node", "source AS parent", "1L AS steps", "true AS active"),
@@ -99,10 +101,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return _grouped(links, ["node"], "min(parent) AS least")
 
     def flatten(links: DataFrame) -> DataFrame:
-        lifted = links.join(least_parents(links).toDF("parent", "above"), "parent", "left").selectExpr(
+        grandparents = least_parents(links).toDF("parent", "above")
+        lifted = splittable_join(links, grandparents, ["parent"], "left").selectExpr(
             "node", "coalesce(above, parent) AS parent", "above IS NOT NULL AS moved"
         )
-        merged = lifted.join(least_parents(lifted), "node").selectExpr(
+        merged = splittable_join(lifted, least_parents(lifted), ["node"]).selectExpr(
             "IF(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
         )
         return _grouped(merged, ["node", "parent"], "any(moved) AS active")
@@ -112,16 +115,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stack(stars, stars.selectExpr("component AS node", "component").distinct())
 
 
-def _trimmed(edges: Saved) -> Saved:
-    """Strip edges at nodes that lack a way in or a way out, and so lie on no cycle."""
-    while edges.count:
-        entered = edges.rows.selectExpr("target AS source").distinct()
-        left = edges.rows.selectExpr("source AS target").distinct()
-        before, edges = edges, save(edges.rows.join(entered, "source", "left_semi").join(left, "target", "left_semi"))
-        before.folder.remove()
-        if edges.count > WORTHWHILE_TRIM * before.count:
-            break
-    return edges
+def _trimmed(edges: DataFrame) -> Saved:
+    """The edges that lie on or between cycles, without the loose ends that lead into or out of them."""
+
+    def keep(graph: Saved, sources: DataFrame, targets: DataFrame) -> Saved:
+        kept = splittable_join(graph.rows, sources.toDF("source"), ["source"], "left_semi")
+        kept = save(splittable_join(kept, targets.toDF("target"), ["target"], "left_semi").select("source", "target"))
+        graph.folder.remove()
+        return kept
+
+    def below_cycles(rows: DataFrame) -> DataFrame:
+        return longest_paths(rows).where("depth IS NULL").select("node")
+
+    graph, count_before = save(edges.select("source", "target")), None
+    for _ in range(PEELED_LAYERS):
+        if graph.count in (0, count_before):
+            return graph
+        count_before = graph.count
+        graph = keep(graph, graph.rows.select("target").distinct(), graph.rows.select("source").distinct())
+    return keep(graph, below_cycles(graph.rows), below_cycles(graph.rows.toDF("target", "source")))
 
 
 def _extreme_labels(edges: DataFrame) -> DataFrame:
@@ -157,7 +169,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     # Leading with a hash puts the nodes in random order, in which few passes are needed.
     shuffled = edges.selectExpr(*(f"concat(hex(xxhash64({end})), ' ', {end}) AS {end}" for end in edges.columns))
     found = [shuffled.selectExpr("source AS node", "source AS component").limit(0)]
-    remaining = _trimmed(save(shuffled))
+    remaining = _trimmed(shuffled)
     while remaining.count:
         labels = _extreme_labels(remaining.rows)
         found.append(labels.where("upstream = downstream").selectExpr("node", "upstream AS component"))
@@ -165,27 +177,34 @@ def strong_components(edges: DataFrame) -> DataFrame:
         inside = remaining.rows.join(undecided.withColumnsRenamed({"node": "source"}), "source").join(
             undecided.withColumnsRenamed({"node": "target"}), ["target", "upstream", "downstream"]
         )
-        remaining = _trimmed(save(inside.select("source", "target")))
+        remaining = _trimmed(inside)
     return stack(*found).selectExpr("substring(node, instr(node, ' ') + 1) AS node", "component")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Every `node` with its `score` after a fixed number of iterations from a uniform start.
+    """The `degrees` of every node, and its `score` after a fixed number of iterations from a uniform start.
 
     A node without outgoing edges gives its score to all nodes. Together with the damping, each iteration
     thus adds the same amount to every node, and the final score is a weighted sum of what arrives after 0, 1,
     2, ... steps when every node sends out one unit. So the steps need no global sum between them, and they
     shrink as the units run off the ends of the graph. The weights follow from the scores adding up to 1.
     """
-    fan_out = _grouped(edges, ["source"], f"{damping}D / count(*) AS share")
-    routes = materialize(edges.join(fan_out, "source").withColumnsRenamed({"source": "node"}))
-    arrivals = [degrees(edges).selectExpr("node", "1D AS mass", "0 AS step")]
+    nodes = materialize(degrees(edges))
+    senders = nodes.where("out_degree > 0").selectExpr("node", f"{damping}D / out_degree AS share")
+    routes = edges.withColumnsRenamed({"source": "node"}).join(senders, "node")
+    holding = nodes.selectExpr("*", "1D AS mass", "0 AS step")
+    arrivals = [holding]
     for done in range(0, iterations, STEPS_PER_SAVE):
-        steps = [arrivals[-1].where(f"step = {done}")]
+        routes = materialize(routes).where("target IS NOT NULL")
+        steps = []
         for step in range(done + 1, min(done + STEPS_PER_SAVE, iterations) + 1):
-            sent = routes.join(steps[-1], "node").selectExpr("target AS node", "mass * share AS mass")
-            steps.append(_grouped(sent, ["node"], "sum(mass) AS mass", f"{step} AS step"))
-        arrivals.append(materialize(stack(*steps[1:])))
+            sent = splittable_join(routes, holding, ["node"]).selectExpr("target AS node", "mass * share AS mass")
+            holding = _grouped(sent, ["node"], "sum(mass) AS mass", f"{step} AS step")
+            steps.append(holding)
+        arrivals.append(materialize(stack(*steps)))
+        holding = arrivals[-1].where(F.col("step") == done + STEPS_PER_SAVE)
+        # A node that holds nothing after some step never does again.
+        routes = routes.join(holding, "node", "left_semi")
 
     arrived = stack(*arrivals)
     mass = dict(_grouped(arrived, ["step"], "sum(mass)").collect())
@@ -193,7 +212,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     for _ in range(iterations + 1):
         under_way = sum(weight * mass.get(step, 0.0) for step, weight in enumerate(weights, start=1))
         weights.insert(0, (1 - under_way) / mass.get(0, 1.0))
-    return arrived.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(weights), "step")).alias("score"))
+    weighted = arrived.withColumn("mass", F.col("mass") * F.get(F.lit(weights), "step"))
+    totals = ("max(in_degree) AS in_degree", "max(out_degree) AS out_degree", "sum(mass) AS score")
+    return _grouped(weighted, ["node"], *totals)
 
 
 def earliest_arrivals(flows: DataFrame, arrivals: DataFrame) -> DataFrame:

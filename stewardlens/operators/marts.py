@@ -1,7 +1,7 @@
 """Sales, marketing and finance summaries.
 
 Facts are totalled before they meet their dimension, so a dominant customer or campaign reaches the join as
-one row.
+a few rows.
 """
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,34 @@ CLOSED_FISCAL_YEAR = "FY2024"
 OPEN_FISCAL_YEAR = "FY2025"
 
 
-def order_summary(orders: DataFrame) -> DataFrame:
-    """Orders, revenue and outcomes per region, month and category. Revenue includes orders of any status."""
-    month = day_start(month_start(F.col("order_date"))).alias("month")
-    outcomes = (F.count_if(F.col("status") == name).alias(f"{name}_orders") for name in ("completed", "cancelled"))
-    return orders.groupBy("region", month, "product_category").agg(
-        F.count("*").alias("order_count"),
-        F.sum("amount").alias("total_revenue"),
-        F.avg("amount").alias("avg_order_value"),
-        *outcomes,
+def order_summary(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Orders, revenue and outcomes per region, month and category. Revenue includes orders of any status.
+
+    An order's region is its own or, if `customers` are given, that of its customer; null for an unknown one.
+    """
+    figures = {
+        "order_count": F.count("*"),
+        "total_revenue": F.sum("amount"),
+        "priced_orders": F.count("amount"),
+        "completed_orders": F.count_if(F.col("status") == "completed"),
+        "cancelled_orders": F.count_if(F.col("status") == "cancelled"),
+    }
+    key = ["region", "month", "product_category"]
+    totals = (
+        orders.withColumn("month", month_start(F.col("order_date")))
+        .groupBy(key if customers is None else ["customer_id", *key[1:]])
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    if customers is not None:
+        located = totals.join(customers.select("customer_id", "region"), "customer_id", "left")
+        totals = located.groupBy(key).agg(*(F.sum(name).alias(name) for name in figures))
+    return totals.withColumn("month", day_start(F.col("month"))).selectExpr(
+        *key,
+        "order_count",
+        "total_revenue",
+        "try_divide(total_revenue, priced_orders) AS avg_order_value",
+        "completed_orders",
+        "cancelled_orders",
     )
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
+from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.names import SCHEMA_KEY, schema_of
 from stewardlens.functions.numbers import total
 from stewardlens.functions.times import LOOKBACK_DAYS, cutoff
 from stewardlens.functions.windows import with_running
 from stewardlens.operators import events, snapshots
+from stewardlens.sources.scratch import materialize
 
 
 def described_schemas(schema_tags: DataFrame, schemata: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def owner_scorecard(
     owners = snapshots.named_owners(schema_tags).join(schemata, SCHEMA_KEY, "left_semi")
     summed = ("schema_count", "table_count", "freshness_issues", "grant_count", "access_events")
     return (
-        figures.join(owners, SCHEMA_KEY)
+        splittable_join(figures, owners, SCHEMA_KEY)
         .groupBy("business_owner")
         .agg(*(total(name).alias(name) for name in summed), F.count_distinct("user_email").alias("unique_users"))
     )
@@ -112,10 +114,10 @@ def ownership_gaps(
         .when(F.coalesce(F.trim("business_owner"), F.lit("")) == "", "blank_owner")
         .when(F.col("active").isNull(), "inactive_owner")
     )
+    tagged = snapshots.schema_owners(schema_tags).withColumn("tagged", F.lit(True))
+    known = schemata.selectExpr(*SCHEMA_KEY, "true AS listed").join(tagged, SCHEMA_KEY, "full")
     return (
-        schemata.selectExpr(*SCHEMA_KEY, "true AS listed")
-        .join(snapshots.schema_owners(schema_tags).withColumn("tagged", F.lit(True)), SCHEMA_KEY, "full")
-        .join(active_people, "business_owner", "left")
+        splittable_join(known, active_people, ["business_owner"], "left")
         .select(*SCHEMA_KEY, gap.alias("gap"), "business_owner")
         .where(F.col("gap").isNotNull())
         .join(snapshots.table_counts(tables), SCHEMA_KEY, "left")
@@ -128,7 +130,7 @@ def _handovers(audit: DataFrame) -> DataFrame:
     """The changes of owner tags that name someone other than the schema's previous owner."""
     changes = events.tag_changes(audit).where(F.col("tag_name") == snapshots.OWNER_TAG)
     with_previous = with_running(
-        events.once(changes, *SCHEMA_KEY, "event_time", "tag_value"),
+        materialize(events.once(changes, *SCHEMA_KEY, "event_time", "tag_value")),
         "previous",
         F.max,
         F.struct("event_time", "event_id", "tag_value"),
@@ -144,13 +146,12 @@ def ownership_history(audit: DataFrame) -> DataFrame:
 
     A period includes `valid_from` and excludes `valid_to`, which is null for the current one. Reads and
     handovers go on one timeline, where a read's period is the number of handovers before it. That avoids
-    comparing every read of a schema with every one of its periods.
+    comparing every read of a schema with every one of its periods. The handovers are saved when called.
     """
-    reads = events.once(events.reads(audit), *schema_of("object_accessed"), "event_time")
-    timeline = stack(
-        _handovers(audit).withColumn("opens", F.lit(1)),
-        reads.dropna(subset=SCHEMA_KEY).withColumn("opens", F.lit(0)),
-    )
+    handovers = materialize(_handovers(audit))
+    reads = events.reads(audit).select("event_id", *schema_of("object_accessed"), "event_time")
+    relevant = splittable_join(reads, handovers.select(SCHEMA_KEY).distinct(), SCHEMA_KEY, "left_semi").distinct()
+    timeline = stack(handovers.withColumn("opens", F.lit(1)), relevant.withColumn("opens", F.lit(0)))
     numbered = with_running(
         timeline,
         "opened_before",

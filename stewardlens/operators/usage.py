@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
+from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.numbers import total
 from stewardlens.functions.times import LOOKBACK_DAYS, cutoff, month_start
 from stewardlens.operators import workload
@@ -89,11 +90,11 @@ def usage_chargeback(
         .withColumn("usage_date", F.col("start_time").cast("date"))
     )
     timed_pools = pools.join(queries.groupBy(pool).agg(F.sum("total_duration_ms").alias("pool_ms")), pool, "left")
-    charged = (
-        queries.groupBy(*pool, "executed_by")
-        .agg(F.count("*").alias("queries"), F.sum("total_duration_ms").alias("user_ms"))
-        .join(timed_pools, pool)
-        .selectExpr("executed_by AS user_name", "queries", "units * (user_ms / pool_ms) AS units")
+    per_user = queries.groupBy(*pool, "executed_by").agg(
+        F.count("*").alias("queries"), F.sum("total_duration_ms").alias("user_ms")
+    )
+    charged = splittable_join(per_user, timed_pools, pool).selectExpr(
+        "executed_by AS user_name", "queries", "units * (user_ms / pool_ms) AS units"
     )
     unclaimed = timed_pools.where(F.col("pool_ms").isNull()).select("units")
     return (

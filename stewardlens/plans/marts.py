@@ -20,7 +20,7 @@ buyers AS (FROM customer LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN
 def order_summary(spark: SparkSession, source: str) -> DataFrame:
     """Sum up orders, revenue and outcomes per region, month and product category."""
     customers, orders = order_system.read_sales(spark, source)
-    return marts.order_summary(order_system.with_customer_region(orders, customers))
+    return marts.order_summary(orders, customers)
 
 
 ORDER_SUMMARY_SQL = f"""

@@ -37,8 +37,3 @@ def read_sales(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """The customers and the orders of the export in `source`."""
     customer, nation, region, raw_orders = read_tables(spark, source, *EXPORT)
     return _customers(customer, nation, region), _orders(raw_orders)
-
-
-def with_customer_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give each order the region of its customer. Orders of unknown customers stay, with a null region."""
-    return orders.join(customers.select("customer_id", "region"), "customer_id", "left")

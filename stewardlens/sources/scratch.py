@@ -17,6 +17,9 @@ from stewardlens.sources.files import WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder of intermediate results of each Spark application that this process has run.
+_intermediates: dict[str, WorkFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -35,6 +38,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     return WorkFolder(spark, shared_folder(spark), f"stewardlens-{purpose}")
 
 
+def _step_folder(spark: SparkSession) -> WorkFolder:
+    parent = _intermediates.setdefault(spark.sparkContext.applicationId, scratch_folder(spark, "steps"))
+    return WorkFolder(spark, parent.path, "step")
+
+
+def release_intermediates(spark: SparkSession) -> None:
+    """Delete the intermediate results that this process saved. DataFrames that rest on them become unusable."""
+    if folder := _intermediates.pop(spark.sparkContext.applicationId, None):
+        folder.remove()
+
+
 @dataclass(frozen=True)
 class Saved:
     """An intermediate result on shared storage, and a count taken while it was written."""
@@ -45,18 +59,18 @@ class Saved:
 
 
 def _store(frame: DataFrame, folder: WorkFolder) -> DataFrame:
-    frame.write.parquet(folder.path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for a result that several later steps read."""
-    return _store(frame, scratch_folder(frame.sparkSession, "step"))
+    return _store(frame, _step_folder(frame.sparkSession))
 
 
 def save(frame: DataFrame, counting: str = "true") -> Saved:
     """Materialize a frame, counting the rows that satisfy a SQL condition in the same pass."""
-    folder = scratch_folder(frame.sparkSession, "step")
+    folder = _step_folder(frame.sparkSession)
     observation = Observation()
     rows = _store(frame.observe(observation, F.expr(f"count_if({counting}) AS counted")), folder)
     return Saved(rows, observation.get["counted"], folder)

@@ -1,16 +1,16 @@
 """Feeds from the audit log."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
+from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.names import SCHEMA_KEY, schema_of
 from stewardlens.functions.times import DAY, hour_start, month_start
 from stewardlens.functions.windows import with_running
 from stewardlens.operators import events, snapshots
 from stewardlens.operators.permissions import HOLDER_KEY
+from stewardlens.session import in_parallel
 from stewardlens.sources import files
 from stewardlens.sources.incremental import EventLedger, PartitionedTable, key_bucket
 from stewardlens.sources.relations import AUDIT_LOG, text
@@ -47,10 +47,9 @@ class AuditArchive(Feed):
         return events.flatten(rows).select(*self.columns, reason.alias("reason"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unusable = batch.where("reason IS NOT NULL").withColumn("event_month", month_start(F.col("event_date")))
-            self.archive.append_new(batch.where("reason IS NULL").drop("reason"), batch_id, ["event_id"])
-            self.quarantine.append_new(unusable, batch_id, ["event_id"])
+        unusable = batch.where("reason IS NOT NULL").withColumn("event_month", month_start(F.col("event_date")))
+        shares = {self.archive: batch.where("reason IS NULL").drop("reason"), self.quarantine: unusable}
+        in_parallel(self.spark, lambda ledger: ledger.append_new(shares[ledger], batch_id, ["event_id"]), shares)
 
     def read(self) -> DataFrame:
         return self.archive.read().drop("batch_id")
@@ -186,27 +185,25 @@ class LastAccess(TotalsFeed):
         return self.table.read().drop("last_event_id", "bucket")
 
 
-def first_uses(grants: DataFrame, reads: DataFrame, within: timedelta) -> DataFrame:
-    """Each grant with `first_read`: its grantee's first read of its schema, at most `within` after it.
+def _first_uses(timeline: DataFrame) -> DataFrame:
+    """The grants of a timeline of grants and reads, each with its holder's first read within a day.
 
-    Grants and reads go on one timeline that is walked backward, so a grant sees the earliest later read
-    without being compared with every read.
+    The timeline is walked backward, so a grant sees the next read without being compared with every read.
     """
-    grants = grants.distinct()
-    relevant = reads.join(grants.select(HOLDER_KEY).distinct(), HOLDER_KEY, "left_semi")
-    timeline = with_running(
-        stack(grants, relevant.selectExpr(*HOLDER_KEY, "event_time", "event_time AS read_at")),
+    is_read = F.col("grant_event_id").isNull()
+    looking_ahead = with_running(
+        timeline,
         "next_read",
         F.min,
-        F.col("read_at"),
+        F.when(is_read, F.col("event_time")),
         keys=HOLDER_KEY,
         time="event_time",
-        ties=[F.asc_nulls_last("read_at")],
+        ties=[is_read.desc()],
         backward=True,
     )
-    in_time = F.col("next_read") <= F.col("event_time") + F.lit(within)
-    return timeline.where(F.col("read_at").isNull()).select(
-        *grants.columns, F.when(in_time, F.col("next_read")).alias("first_read")
+    in_time = F.col("next_read") <= F.col("event_time") + F.lit(DAY)
+    return looking_ahead.where(~is_read).withColumns(
+        {"granted_at": F.col("event_time"), "first_read": F.when(in_time, F.col("next_read"))}
     )
 
 
@@ -243,10 +240,12 @@ class GrantFirstUse(Feed):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = set(self.seen.append(batch, batch_id))
         grant_days = days | {day - DAY for day in days}
-        around = self.seen.read(grant_days | {day + DAY for day in days})
+        around = self.seen.read(grant_days | {day + DAY for day in days}).drop("batch_id")
         grants = around.where(F.col("grant_event_id").isNotNull() & F.col("day").isin(*grant_days))
         reads = around.where(F.col("grant_event_id").isNull())
-        self.uses.replace(first_uses(grants, reads, DAY).withColumnsRenamed({"event_time": "granted_at"}))
+        relevant = splittable_join(reads, grants.select(HOLDER_KEY).distinct(), HOLDER_KEY, "left_semi")
+        with cached(stack(grants.distinct(), relevant)) as timeline:
+            self.uses.replace(_first_uses(timeline))
 
     def read(self) -> DataFrame:
         return self.uses.read().drop("day")

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with one another."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -33,7 +33,7 @@ def company() -> str:
 
 @pytest.fixture(scope="session")
 def large_company() -> str:
-    """Ten times `company`: enough rows to judge models and estimates."""
+    """Ten times `company`: enough rows to measure models and estimates."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

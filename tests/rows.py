@@ -38,7 +38,8 @@ def deliver(folder: Path, relation: Relation, records: Iterable[dict]) -> str:
     """Add one file to a log that arrives in pieces, and return the folder of tables."""
     log = folder / f"{relation.name}.parquet"
     log.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(relation, records), log / f"piece-{next(_ids)}.parquet")
+    pq.write_table(arrow_table(relation, records), log / "_arriving")
+    (log / "_arriving").rename(log / f"piece-{next(_ids)}.parquet")
     return str(folder)
 
 

@@ -1,21 +1,27 @@
 """Every plan that has a DuckDB statement beside it must give exactly that statement's result."""
 
 import inspect
+import re
 
 import pytest
 
 from stewardlens.cli import commands
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 PLANS = commands()
 STATEMENTS = {name: getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None) for name, plan in PLANS.items()}
 
+# All-pairs joins, Python in the executors, and windows over a whole table.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|InPandas|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
+
 
 @pytest.mark.parametrize("tables", ["company", "awkward_company", "empty_company"])
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
 def test_plan_matches_its_statement(spark, request, name, tables):
     source = request.getfixturevalue(tables)
-    assert_matches_sql(PLANS[name](spark, source), STATEMENTS[name], source)
+    result = PLANS[name](spark, source)
+    assert not UNSCALABLE.search(physical_plan(result))
+    assert_matches_sql(result, STATEMENTS[name], source)
 
 
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if not sql])
