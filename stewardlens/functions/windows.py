@@ -1,4 +1,4 @@
-"""Ranks and running aggregates that never sort a whole table, or all rows of one key, in a single task."""
+"""Ranks, newest rows and running aggregates, without sorting a table or all rows of one key in a single task."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from stewardlens.functions.frames import stack
 from stewardlens.functions.times import HOUR, slot_number
 
+MAX_TOP_K_TASKS = 8192
+
 
 def rows_before(partition: Sequence[str], *order: Column | str) -> WindowSpec:
     """The window of all earlier rows of a partition, without the current one."""
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def newest(rows: DataFrame, time: str, limit: int, ties: Sequence[str]) -> DataFrame:
+    """The `limit` latest rows, latest first. Equal times go by `ties`, ascending with nulls last.
+
+    Each task keeps its own latest rows, and one task then merges them. Coalescing bounds that merge however
+    many files the table has, and needs no shuffle.
+    """
+    return rows.coalesce(MAX_TOP_K_TASKS).orderBy(F.desc(time), *map(F.asc_nulls_last, ties)).limit(limit)
+
+
 def with_rank(groups: DataFrame, count: str, rank: str) -> DataFrame:
     """Add `rank`: 1 plus the number of rows with a greater `count`, which must be a positive whole number.
 

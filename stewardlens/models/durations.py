@@ -50,9 +50,9 @@ def query_slowdowns(query_history: DataFrame, split: date) -> DataFrame:
         fitted = fit_least_squares(past, _work_features(), log_ms)
 
     trust = F.count("*") / (F.count("*") + WAREHOUSE_PRIOR_QUERIES)
-    errors = past.select("warehouse_id", (log_ms - fitted).alias("error"))
-    median_error = F.percentile_approx("error", 0.5, accuracy=200)
-    corrections = materialize(errors.groupBy("warehouse_id").agg((trust * median_error).alias("correction")))
+    # An exact median keeps a count per distinct value, and at two decimals there are a few thousand at most.
+    errors = past.select("warehouse_id", (F.rint(100 * (log_ms - fitted)) / 100).alias("error"))
+    corrections = materialize(errors.groupBy("warehouse_id").agg((trust * F.median("error")).alias("correction")))
     expected_ms = F.exp(clipped(fitted + F.coalesce("correction", F.lit(0.0)), 0.0, LONGEST_LOG_MS))
     return (
         recent.join(corrections, "warehouse_id", "left")

@@ -11,6 +11,10 @@ from stewardlens.sources.scratch import materialize
 
 TRAITS = ("band", "channel")
 
+# Past leads are dealt into this many folds, and see only the track records of the other folds. Otherwise a rare
+# trait would seem to predict the very outcomes that its record was made from.
+FOLDS = 5
+
 
 def _described(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each lead once, with its outcome and features. A trait is wrapped so that null is a value like others."""
@@ -31,10 +35,12 @@ def _described(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _with_track_records(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add, for each trait, the smoothed log-odds of qualifying among the past leads that share it."""
+    """Add, for each trait, the smoothed log-odds of qualifying among the past leads of other folds that share it."""
     log_odds = F.expr("ln((sum(IF(qualified, leads, 0)) + 1) / (sum(IF(qualified, 0, leads)) + 1))")
+    visible = outcomes.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS}), fold))"))
     for trait in TRAITS:
-        rows = splittable_join(rows, outcomes.groupBy(trait).agg(log_odds.alias(f"{trait}_odds")), [trait], "left")
+        records = visible.groupBy(trait, "fold").agg(log_odds.alias(f"{trait}_odds"))
+        rows = splittable_join(rows, records, [trait, "fold"], "left")
     overall = outcomes.agg(log_odds).first()[0]
     return rows.fillna(overall or 0.0, [f"{trait}_odds" for trait in TRAITS])
 
@@ -47,11 +53,12 @@ def lead_qualification(leads: DataFrame, campaigns: DataFrame, split: date) -> D
     not grow with their number.
     """
     past = _described(leads.where((F.col("created_date") < split) & F.col("stage").isNotNull()), campaigns)
+    fold = F.pmod(F.hash("lead_id"), F.lit(FOLDS)).alias("fold")
     outcomes = materialize(
-        past.groupBy(*TRAITS, "within_band", "spend_class", "qualified").agg(F.count("*").alias("leads"))
+        past.groupBy(fold, *TRAITS, "within_band", "spend_class", "qualified").agg(F.count("*").alias("leads"))
     )
     features = [*map(F.col, ("band_odds", "channel_odds", "within_band", "spend_class")), F.isnull("spend_class")]
     probability = fit_logistic(_with_track_records(outcomes, outcomes), features, F.col("qualified"), F.col("leads"))
 
-    recent = _described(leads.where(F.col("created_date") >= split), campaigns)
+    recent = _described(leads.where(F.col("created_date") >= split), campaigns).withColumn("fold", F.lit(FOLDS))
     return _with_track_records(recent, outcomes).select("lead_id", "campaign_id", probability.alias("probability"))

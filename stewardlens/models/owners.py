@@ -118,7 +118,7 @@ def suggest_schema_owners(
         _votes_through_ties(ties, owners),
         _votes_through_lineage(table_lineage, owners),
     )
-    candidates = materialize(_candidates(votes, owners))
+    candidates = _candidates(votes, owners)
 
     shares = [F.col(name) / F.greatest(f"all_{name}", F.lit(1)) for name in SIGNALS]
     amounts = [F.log1p(F.col(prefix + name) / WEIGHT_UNIT) for name in SIGNALS for prefix in ("", "all_")]

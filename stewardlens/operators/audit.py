@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
 from stewardlens.functions.times import LOOKBACK_DAYS, DateRange, cutoff, day_start, within
-from stewardlens.functions.windows import with_rank
+from stewardlens.functions.windows import newest, with_rank
 from stewardlens.operators import events
 from stewardlens.operators.events import ACCESS_ACTIONS, CATALOG_SERVICE
 
@@ -46,9 +46,7 @@ def audit_trail(
     Ties go by the other columns, so the cut does not depend on how the log is partitioned.
     """
     trail = trail_since(audit, cutoff(as_of, days), service, actions)
-    if limit is None:
-        return trail
-    return trail.orderBy(F.desc("event_time"), *map(F.asc_nulls_last, TRAIL_COLUMNS[1:])).limit(limit)
+    return trail if limit is None else newest(trail, "event_time", limit, ties=TRAIL_COLUMNS[1:])
 
 
 def _selected(trail: DataFrame, dates: DateRange | None) -> DataFrame:

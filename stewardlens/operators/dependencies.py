@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.names import SCHEMA_KEY, schema_of, table_full_name
-from stewardlens.operators import graph, lineage, snapshots
+from stewardlens.operators import events, graph, lineage, snapshots
 from stewardlens.sources.scratch import materialize
 
 # The tag, and its value, that mark a schema as holding restricted data.
@@ -98,3 +98,18 @@ def restricted_data_spread(table_lineage: DataFrame, schema_tags: DataFrame) ->
     leaks = into_open_tables.where("leak").groupBy("target").agg(F.min("time")).toDF("node", "since")
     exposed = graph.earliest_arrivals(into_open_tables.where("NOT leak"), leaks)
     return exposed.toDF("table_full_name", "exposed_since")
+
+
+def restricted_data_readers(exposed: DataFrame, audit: DataFrame) -> DataFrame:
+    """Who read each table of `restricted_data_spread` once the data had reached it, how often and when."""
+    reads = events.once(events.reads(audit), "object_accessed", "user_email", "event_time")
+    return (
+        splittable_join(reads.withColumnsRenamed({"object_accessed": "table_full_name"}), exposed, ["table_full_name"])
+        .where(F.col("event_time") >= F.col("exposed_since"))
+        .groupBy("table_full_name", "user_email", "exposed_since")
+        .agg(
+            F.count("*").alias("read_count"),
+            F.min("event_time").alias("first_read"),
+            F.max("event_time").alias("last_read"),
+        )
+    )

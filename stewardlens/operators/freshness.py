@@ -1,12 +1,12 @@
 """How recently tables changed, and whether anyone still depends on the ones that did not."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
-from stewardlens.functions.names import SCHEMA_KEY, TABLE_KEY, table_full_name
+from stewardlens.functions.names import SCHEMA_KEY, TABLE_KEY, table_full_name, table_name_piece
 from stewardlens.functions.times import HOUR, LOOKBACK_DAYS, cutoff, timestamp
 from stewardlens.operators import events, snapshots, workload
 from stewardlens.operators.snapshots import FRESH_HOURS, STALE_HOURS
@@ -62,8 +62,10 @@ def _with_owner(tables: DataFrame, schema_tags: DataFrame) -> DataFrame:
     return snapshots.keyed_by_schema(tables).join(snapshots.schema_owners(schema_tags), SCHEMA_KEY, "left")
 
 
-def last_uses(audit: DataFrame, table_lineage: DataFrame, query_history: DataFrame) -> DataFrame:
-    """`last_used` for every `full_name` that any of the three logs shows being read."""
+def last_uses(
+    audit: DataFrame, table_lineage: DataFrame, query_history: DataFrame, since: date | None = None
+) -> DataFrame:
+    """`last_used` for every `full_name` that any of the three logs shows being read, on `since` or later."""
     uses = stack(
         events.reads(audit).selectExpr("object_accessed AS full_name", "event_time"),
         table_lineage.selectExpr("source_table_full_name AS full_name", "event_time"),
@@ -71,7 +73,8 @@ def last_uses(audit: DataFrame, table_lineage: DataFrame, query_history: DataFra
             "explode(source_tables) AS full_name", "start_time AS event_time"
         ),
     )
-    return uses.groupBy("full_name").agg(F.max("event_time").alias("last_used"))
+    counted = uses.where(F.col("event_time") >= timestamp(since)) if since else uses
+    return counted.groupBy("full_name").agg(F.max("event_time").alias("last_used"))
 
 
 def unused_tables(
@@ -93,6 +96,26 @@ def unused_tables(
     return _with_owner(unused, schema_tags).select(*TABLE_KEY, "business_owner", "last_altered", "last_used")
 
 
+def unlisted_tables(
+    tables: DataFrame,
+    schema_tags: DataFrame,
+    audit: DataFrame,
+    table_lineage: DataFrame,
+    query_history: DataFrame,
+    as_of: datetime,
+    days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Tables that were read during the lookback but are not in the snapshot, so that no report rates them."""
+    pieces = (table_name_piece(F.col("full_name"), index).alias(name) for index, name in enumerate(TABLE_KEY))
+    unlisted = (
+        last_uses(audit, table_lineage, query_history, cutoff(as_of, days))
+        .join(tables.select(table_full_name().alias("full_name")), "full_name", "left_anti")
+        .select(*pieces, "last_used")
+        .dropna()
+    )
+    return _with_owner(unlisted, schema_tags).select(*TABLE_KEY, "business_owner", "last_used")
+
+
 def stale_tables_in_use(
     tables: DataFrame, schema_tags: DataFrame, audit: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS
 ) -> DataFrame:

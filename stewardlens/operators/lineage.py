@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.names import TABLE_KEY, in_catalog, table_full_name, table_name_piece
-from stewardlens.functions.times import HOUR, LOOKBACK_DAYS, cutoff, elapsed
-from stewardlens.functions.windows import with_rank
+from stewardlens.functions.times import HOUR, LOOKBACK_DAYS, as_utc, cutoff, elapsed
+from stewardlens.functions.windows import newest, with_rank
 from stewardlens.operators import snapshots
 
 NEWEST_EVENTS = 500
@@ -45,10 +45,8 @@ def lineage_events(
         .where(in_catalog(F.col(SOURCE), catalog, literal) | in_catalog(F.col(TARGET), catalog, literal))
         .select(SOURCE, TARGET, *SCHEMA_COLUMNS, "entity_type", "event_time")
     )
-    if limit is None:
-        return touching
-    ties = map(F.asc_nulls_last, [SOURCE, TARGET, "entity_type", *SCHEMA_COLUMNS])
-    return touching.orderBy(F.desc("event_time"), *ties).limit(limit)
+    ties = [SOURCE, TARGET, "entity_type", *SCHEMA_COLUMNS]
+    return touching if limit is None else newest(touching, "event_time", limit, ties)
 
 
 def lineage_details(events: DataFrame) -> DataFrame:
@@ -138,3 +136,24 @@ def tables_behind_sources(table_lineage: DataFrame, tables: DataFrame) -> DataFr
             F.max(elapsed(F.col("last_altered"), F.col("source_altered"), HOUR)).alias("hours_behind"),
         )
     )
+
+
+def overdue_refreshes(
+    table_lineage: DataFrame, as_of: datetime, min_write_days: int = 5, patience: float = 3.0
+) -> DataFrame:
+    """Regularly written tables that have gone unwritten for over `patience` times their own usual gap.
+
+    Fixed freshness thresholds fault a weekly table on most days of the week; this does not. The usual gap is
+    the mean number of days between the days on which the table was written.
+    """
+    day = F.col("event_time").cast("date")
+    return (
+        table_lineage.where(F.col(TARGET).isNotNull())
+        .groupBy(F.col(TARGET).alias("table_full_name"))
+        .agg(F.count_distinct(day).alias("write_days"), F.min(day).alias("first_write"), F.max(day).alias("last_write"))
+        .where(F.col("write_days") >= min_write_days)
+        .withColumn("usual_gap_days", F.try_divide(F.datediff("last_write", "first_write"), F.col("write_days") - 1))
+        .withColumn("idle_days", F.datediff(F.lit(as_utc(as_of).date()), "last_write"))
+        .where(F.col("idle_days") > patience * F.col("usual_gap_days"))
+        .drop("first_write")
+    )

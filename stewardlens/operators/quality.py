@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
+from stewardlens.operators import events
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -26,3 +27,23 @@ def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return stack(*(profile(name, rows) for name, rows in tables.items()))
+
+
+def audit_delivery_quality(audit: DataFrame) -> DataFrame:
+    """Per filing date: events, repeated deliveries of them, and events filed late or without a known user.
+
+    The reports that count log rows overstate a date by its `repeated_deliveries`.
+    """
+    late = F.col("event_date") > F.col("event_time").cast("date")
+    return (
+        events.flatten(audit)
+        .groupBy("event_id", "event_date", late.alias("late"), F.isnull("user_email").alias("anonymous"))
+        .agg(F.count("*").alias("deliveries"))
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.sum(F.col("deliveries") - 1).alias("repeated_deliveries"),
+            F.count_if("late").alias("late_events"),
+            F.count_if("anonymous").alias("anonymous_events"),
+        )
+    )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
 from stewardlens.functions.joins import splittable_join
+from stewardlens.functions.names import SCHEMA_KEY, schema_of
 from stewardlens.functions.numbers import total
 from stewardlens.functions.times import LOOKBACK_DAYS, cutoff, month_start
-from stewardlens.operators import workload
+from stewardlens.operators import snapshots, workload
 
 PRODUCT = "billing_origin_product"
 CONSUMPTION_KEY = ["usage_date", "sku_name", PRODUCT]
@@ -71,12 +72,12 @@ def consumption_trend(billing_usage: DataFrame) -> DataFrame:
     )
 
 
-def usage_chargeback(
-    billing_usage: DataFrame, query_history: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS
+def _charges(
+    billing_usage: DataFrame, query_history: DataFrame, as_of: datetime, days: int, *payer: Column
 ) -> DataFrame:
-    """Split each warehouse's daily units among its users in proportion to their query time.
+    """Split each warehouse's daily `units` by query time among the groups of queries that `payer` names.
 
-    Units that no query accounts for go to a row with a null `user_name`, so the charges add up to the bill.
+    Units that no query accounts for come with null payer columns, so the charges add up to the bill.
     """
     pool = ["warehouse_id", "usage_date"]
     pools = (
@@ -86,19 +87,40 @@ def usage_chargeback(
     )
     queries = (
         workload.recent(query_history, as_of, days)
-        .where("warehouse_id IS NOT NULL AND executed_by IS NOT NULL AND total_duration_ms > 0")
+        .where("warehouse_id IS NOT NULL AND total_duration_ms > 0")
         .withColumn("usage_date", F.col("start_time").cast("date"))
     )
     timed_pools = pools.join(queries.groupBy(pool).agg(F.sum("total_duration_ms").alias("pool_ms")), pool, "left")
-    per_user = queries.groupBy(*pool, "executed_by").agg(
-        F.count("*").alias("queries"), F.sum("total_duration_ms").alias("user_ms")
-    )
-    charged = splittable_join(per_user, timed_pools, pool).selectExpr(
-        "executed_by AS user_name", "queries", "units * (user_ms / pool_ms) AS units"
-    )
-    unclaimed = timed_pools.where(F.col("pool_ms").isNull()).select("units")
+    claims = queries.groupBy(*pool, *payer).agg(F.count("*").alias("queries"), F.sum("total_duration_ms").alias("ms"))
+    charged = splittable_join(claims, timed_pools, pool).withColumn("units", F.expr("units * (ms / pool_ms)"))
+    return stack(charged, timed_pools.where(F.col("pool_ms").isNull()))
+
+
+def usage_chargeback(
+    billing_usage: DataFrame, query_history: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Each known user's share of the lookback's units, by query time. The rest goes to a null `user_name`."""
+    known = query_history.where(F.col("executed_by").isNotNull())
     return (
-        stack(charged, unclaimed)
+        _charges(billing_usage, known, as_of, days, F.col("executed_by").alias("user_name"))
         .groupBy("user_name")
         .agg(total("queries").alias("query_count"), F.sum("units").alias("charged_dbus"))
     )
+
+
+def schema_upkeep_cost(
+    billing_usage: DataFrame,
+    query_history: DataFrame,
+    schema_tags: DataFrame,
+    as_of: datetime,
+    days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """The units spent on writing each schema's tables during the lookback, failed attempts included."""
+    return (
+        _charges(billing_usage, query_history, as_of, days, *schema_of("target_table"))
+        .dropna(subset=SCHEMA_KEY)
+        .groupBy(SCHEMA_KEY)
+        .agg(F.sum("queries").alias("write_count"), F.sum("units").alias("charged_dbus"))
+        .join(snapshots.schema_owners(schema_tags), SCHEMA_KEY, "left")
+        .select(*SCHEMA_KEY, "business_owner", "write_count", "charged_dbus")
+    )

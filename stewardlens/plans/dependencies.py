@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardlens.operators import dependencies
-from stewardlens.plans.fragments import EDGES, PATHS, TABLES
+from stewardlens.plans.fragments import AUDIT, EDGES, PATHS, TABLES
 from stewardlens.plans.presets import AS_OF
 from stewardlens.sources.reader import read_tables
-from stewardlens.sources.relations import CATALOG_TABLES, SCHEMA_TAGS, TABLE_LINEAGE
+from stewardlens.sources.relations import AUDIT_LOG, CATALOG_TABLES, SCHEMA_TAGS, TABLE_LINEAGE
 
 
 def lineage_downstream_impact(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -127,3 +127,18 @@ reached(node, since) AS (
 SELECT node AS table_full_name, min(since) AS exposed_since
 FROM reached WHERE string_split(node, '.')[:2] NOT IN (FROM guarded) GROUP BY node
 """
+
+
+def restricted_data_readers(spark: SparkSession, source: str) -> DataFrame:
+    """Find who may have seen restricted data by reading an unrestricted table after the data reached it."""
+    (audit,) = read_tables(spark, source, AUDIT_LOG)
+    return dependencies.restricted_data_readers(restricted_data_spread(spark, source), audit)
+
+
+RESTRICTED_DATA_READERS_SQL = f"""
+WITH {AUDIT}
+SELECT table_full_name, user_email, exposed_since, count(*) AS read_count, min(event_time) AS first_read,
+       max(event_time) AS last_read
+FROM ({RESTRICTED_DATA_SPREAD_SQL}) JOIN happenings ON object_accessed = table_full_name
+WHERE is_read AND event_time >= exposed_since GROUP BY ALL
+"""

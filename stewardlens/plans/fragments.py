@@ -23,6 +23,12 @@ happenings AS (SELECT DISTINCT ON (event_id) * FROM deliveries)"""
 
 TRAIL = f"{AUDIT}, trail AS (FROM deliveries WHERE is_access AND event_date >= {SINCE})"
 
+USES = f"""{AUDIT},
+uses(full_name, used_at) AS (
+    SELECT object_accessed, event_time FROM deliveries WHERE is_read
+    UNION ALL SELECT source_table_full_name, event_time FROM table_lineage
+    UNION ALL SELECT unnest(source_tables), start_time FROM query_history WHERE execution_status = 'FINISHED')"""
+
 OWNERS = """
 owners AS (
     SELECT catalog_name, schema_name, tag_value AS business_owner FROM schema_tags WHERE tag_name = 'business_owner')"""

@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardlens.operators import freshness
-from stewardlens.plans.fragments import AUDIT, OWNED, SINCE
+from stewardlens.plans.fragments import AUDIT, OWNED, SINCE, USES
 from stewardlens.plans.presets import AS_OF
 from stewardlens.sources.reader import read_tables
 from stewardlens.sources.relations import AUDIT_LOG, CATALOG_TABLES, QUERY_HISTORY, SCHEMA_TAGS, TABLE_LINEAGE
 
+USE_INPUTS = (CATALOG_TABLES, SCHEMA_TAGS, AUDIT_LOG, TABLE_LINEAGE, QUERY_HISTORY)
+
 
 def table_freshness(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Rate every owned physical table Fresh, Stale or Critical by the hours since it last changed."""
@@ -66,22 +68,32 @@ FROM owned_tables
 
 def unused_tables(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Find the physical tables that no log shows being read for 30 days, which could be retired."""
-    inputs = read_tables(spark, source, CATALOG_TABLES, SCHEMA_TAGS, AUDIT_LOG, TABLE_LINEAGE, QUERY_HISTORY)
-    return freshness.unused_tables(*inputs, as_of)
+    return freshness.unused_tables(*read_tables(spark, source, *USE_INPUTS), as_of)
 
 
 UNUSED_TABLES_SQL = f"""
-WITH {OWNED}, {AUDIT},
-uses(full_name, used_at) AS (
-    SELECT object_accessed, event_time FROM deliveries WHERE is_read
-    UNION ALL SELECT source_table_full_name, event_time FROM table_lineage
-    UNION ALL SELECT unnest(source_tables), start_time FROM query_history WHERE execution_status = 'FINISHED')
+WITH {OWNED}, {USES}
 SELECT table_catalog, table_schema, table_name, business_owner, last_altered, max(used_at) AS last_used
 FROM physical NATURAL LEFT JOIN owners NATURAL LEFT JOIN uses
 GROUP BY ALL HAVING last_used IS NULL OR last_used < {SINCE}
 """
 
 
+def unlisted_tables(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Find the tables that were read in the last 30 days but are missing from the catalog snapshot."""
+    return freshness.unlisted_tables(*read_tables(spark, source, *USE_INPUTS), as_of)
+
+
+UNLISTED_TABLES_SQL = f"""
+WITH {OWNED}, {USES},
+missing AS (SELECT string_split(full_name, '.') AS pieces, used_at FROM uses NATURAL ANTI JOIN listed)
+SELECT pieces[1] AS table_catalog, pieces[2] AS table_schema, pieces[3] AS table_name, business_owner,
+       max(used_at) AS last_used
+FROM missing LEFT JOIN owners ON catalog_name = pieces[1] AND schema_name = pieces[2]
+WHERE len(pieces) = 3 GROUP BY ALL HAVING last_used >= {SINCE}
+"""
+
+
 def stale_tables_in_use(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Find the tables that people kept reading after they had stopped being fresh."""
     return freshness.stale_tables_in_use(*read_tables(spark, source, CATALOG_TABLES, SCHEMA_TAGS, AUDIT_LOG), as_of)

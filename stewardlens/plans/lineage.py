@@ -100,3 +100,19 @@ SELECT built.table_catalog, built.table_schema, built.table_name, count(*) AS ne
 FROM edges JOIN physical feeding ON feeding.full_name = source JOIN physical built ON built.full_name = target
 WHERE feeding.last_altered > built.last_altered GROUP BY ALL
 """
+
+
+def overdue_refreshes(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Find the regularly written tables that have been idle for over three times their own usual gap."""
+    return lineage.overdue_refreshes(*read_tables(spark, source, TABLE_LINEAGE), as_of)
+
+
+OVERDUE_REFRESHES_SQL = """
+WITH writes AS (
+    SELECT DISTINCT target_table_full_name AS table_full_name, event_time::DATE AS written
+    FROM table_lineage WHERE table_full_name IS NOT NULL),
+gaps AS (SELECT *, written - lag(written) OVER (PARTITION BY table_full_name ORDER BY written) AS gap FROM writes)
+SELECT table_full_name, count(*) AS write_days, max(written) AS last_write, avg(gap) AS usual_gap_days,
+       (DATE '2025-03-05' - last_write)::INT AS idle_days
+FROM gaps GROUP BY table_full_name HAVING write_days >= 5 AND idle_days > 3 * usual_gap_days
+"""

@@ -50,6 +50,19 @@ SELECT unnest(['audit', 'table_lineage']) AS system_table,
 """
 
 
+def audit_delivery_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Show for each date how many audit events came more than once, late or without a user."""
+    return quality.audit_delivery_quality(*read_tables(spark, source, AUDIT_LOG))
+
+
+AUDIT_DELIVERY_QUALITY_SQL = """
+SELECT event_date, count(DISTINCT event_id) AS event_count, count(*) - event_count AS repeated_deliveries,
+       count(DISTINCT event_id) FILTER (event_time < event_date) AS late_events,
+       count(DISTINCT event_id) FILTER (user_identity.email IS NULL) AS anonymous_events
+FROM audit_log GROUP BY event_date
+"""
+
+
 def apply_schema_tags(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Upsert the logged tag changes into a stored copy of the tag table, so each schema has its latest tags."""
     tags, audit_log = read_tables(spark, source, SCHEMA_TAGS, AUDIT_LOG)

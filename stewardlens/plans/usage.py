@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardlens.functions.frames import decimals_as_doubles
 from stewardlens.operators import affinity, usage, workload
-from stewardlens.plans.fragments import CATALOG_STATEMENTS, SINCE
+from stewardlens.plans.fragments import CATALOG_STATEMENTS, OWNERS, SINCE
 from stewardlens.plans.presets import AS_OF, CATALOG
 from stewardlens.sources.reader import read_tables
-from stewardlens.sources.relations import BILLING_USAGE, QUERY_HISTORY
+from stewardlens.sources.relations import BILLING_USAGE, QUERY_HISTORY, SCHEMA_TAGS
 
 
 def query_activity(
@@ -152,3 +152,23 @@ claims AS (
 SELECT executed_by AS user_name, count(portion) AS query_count, sum(units * ifnull(portion, 1)) AS charged_dbus
 FROM pools NATURAL LEFT JOIN claims GROUP BY ALL
 """
+
+
+def schema_upkeep_cost(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Show each owner what the statements that wrote their schemas' tables consumed in the last 30 days."""
+    return usage.schema_upkeep_cost(*read_tables(spark, source, BILLING_USAGE, QUERY_HISTORY, SCHEMA_TAGS), as_of)
+
+
+SCHEMA_UPKEEP_COST_SQL = f"""
+WITH {OWNERS},
+pools AS (
+    SELECT warehouse_id, usage_date, ifnull(sum(usage_quantity), 0)::DOUBLE AS units
+    FROM billing_usage WHERE usage_date >= {SINCE} GROUP BY ALL),
+claims AS (
+    SELECT warehouse_id, start_time::DATE AS usage_date, string_split(target_table, '.')[1] AS catalog_name,
+           string_split(target_table, '.')[2] AS schema_name,
+           total_duration_ms / sum(total_duration_ms) OVER (PARTITION BY warehouse_id, start_time::DATE) AS portion
+    FROM query_history WHERE total_duration_ms > 0)
+SELECT catalog_name, schema_name, business_owner, count(*) AS write_count, sum(units * portion) AS charged_dbus
+FROM pools NATURAL JOIN claims NATURAL LEFT JOIN owners WHERE schema_name IS NOT NULL GROUP BY ALL
+"""

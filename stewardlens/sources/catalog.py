@@ -10,6 +10,8 @@ from stewardlens.sources import files
 
 METADATA_SCHEMA = "information_schema"
 
+TABLE_ENTRY = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary|__magic.*")
+
 
 def _storable(name: str) -> str:
     """A name that is valid in Spark's catalog and as a folder; `core-prod` becomes `core_x2d_prod`."""
@@ -22,6 +24,14 @@ def _quoted(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _replaceable(spark: SparkSession, folder: str) -> str:
+    """`folder`, after checking that it holds nothing but what an earlier write of a table would leave."""
+    foreign = [name for name in files.list_names(spark, folder) if not TABLE_ENTRY.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of a stored table; not replacing it")
+    return folder
+
+
 @dataclass(frozen=True)
 class Catalog:
     """Tables with three-part names, stored at `<location>/<catalog>/<schema>/<table>`.
@@ -43,8 +53,8 @@ class Catalog:
         return f"{_storable(self.name)}__{_storable(schema)}"
 
     def folder(self, *names: str) -> str:
-        """Where a schema, or a table in it, is stored."""
-        return files.join(self.location, *map(_storable, (self.name, *names)))
+        """Where a schema, or a table in it, is stored. Spark would look for a relative path in its warehouse."""
+        return files.join(files.absolute(self.spark, self.location), *map(_storable, (self.name, *names)))
 
     def create_schema(self, schema: str, comment: str = "") -> None:
         """Create a schema where it is missing. An existing one keeps its comment and tables."""
@@ -60,7 +70,8 @@ class Catalog:
         """
         self.create_schema(schema, schema_comment)
         registered = f"`{self.database(schema)}`.`{_storable(table)}`"
-        rows.write.saveAsTable(registered, "parquet", "overwrite", path=self.folder(schema, table))
+        folder = _replaceable(self.spark, self.folder(schema, table))
+        rows.write.saveAsTable(registered, "parquet", "overwrite", path=folder)
         return self.spark.table(registered)
 
 
@@ -68,7 +79,7 @@ def write_folders(spark: SparkSession, output: str, tables: dict[str, DataFrame]
     """Create or replace one Parquet folder per named table below `output`, and return them as stored."""
 
     def write(name: str) -> DataFrame:
-        path = files.join(output, _storable(name))
+        path = _replaceable(spark, files.join(output, _storable(name)))
         tables[name].write.parquet(path, mode="overwrite")
         return spark.read.schema(tables[name].schema).parquet(path)
 

@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI."""
+    storage, located = _locate(spark, str(path))
+    return storage.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     storage, located = _locate(spark, path)

@@ -35,8 +35,10 @@ def locate(spark: SparkSession, source: str, relation: Relation) -> str:
     source = str(source)
     if not _is_path(source):
         return f"{source}.{relation.name}"
-    candidates = (files.join(source, f"{relation.name}.{suffix}") for suffix in FILE_FORMATS)
-    return next((path for path in candidates if files.exists(spark, path)), files.join(source, relation.name))
+    for name in (*(f"{relation.name}.{suffix}" for suffix in FILE_FORMATS), relation.name):
+        if files.exists(spark, path := files.join(source, name)):
+            return path
+    raise InputError(f"{relation.name} cannot be read: it is not in {source}")
 
 
 def read_table(spark: SparkSession, relation: Relation, location: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.rows import NOW
 
 SCHEMAS = list(product(("core_prod", "core-prod", "core_prod_old"), ("sales", "Sales", "größe", "")))
 TABLES = [f"{catalog}.{schema}.{name}" for catalog, schema in SCHEMAS for name in ("a", "B", "～", "\U0001f600")]
+QUIET_TABLES = [f"core_prod.sales.quiet{number}" for number in range(10)]
 ODD_NAMES = [None, "", "a", "core_prod", "core_prod.sales", "core_prod.sales.a.b", "CORE_PROD.SALES.A"]
 PEOPLE = [f"{name}@corp.example" for name in ("ann", "Ann", "bob", "zoë", "eve")] + ["bob@corp.example ", "", None]
 PRIVILEGES = ["USE SCHEMA", "SELECT", "MODIFY", "ALL PRIVILEGES"]
@@ -78,10 +79,23 @@ def _audit_row(dice: Dice) -> dict:
     return row | dict.fromkeys(dice.some(["user_identity", "request_params", "response"], 0.03))
 
 
+def _team_reads(dice: Dice) -> list[dict]:
+    """A team whose members read overlapping parts of the quiet tables, just as the lookback begins."""
+    return [
+        rows.event(LANDMARKS[0] - timedelta(microseconds=number % 2), f"member{member}@corp.example", name)
+        for member in range(12)
+        for number, name in dice.some(list(enumerate(QUIET_TABLES)), 0.6)
+    ]
+
+
 def _lineage_rows(dice: Dice) -> list[dict]:
     pairs = [(dice.name(), dice.choice(TABLES + ODD_NAMES)) for _ in range(50)]
     pairs += [(TABLES[20], TABLES[21]), (TABLES[21], TABLES[22]), (TABLES[22], TABLES[20]), (TABLES[5], TABLES[5])]
-    return [rows.flow(*dice.choice(pairs), dice.time(), entity_type=dice.choice(KINDS)) for _ in range(600)]
+    daily_loads = [
+        rows.flow(None, name, NOW - timedelta(idle + day)) for idle, name in enumerate(QUIET_TABLES) for day in range(5)
+    ]
+    runs = [rows.flow(*dice.choice(pairs), dice.time(), entity_type=dice.choice(KINDS)) for _ in range(600)]
+    return daily_loads + runs
 
 
 def _statement(dice: Dice) -> dict:
@@ -116,12 +130,14 @@ def _snapshots(dice: Dice) -> list[tuple[Relation, list[dict]]]:
     tag_values = {
         "business_owner": [*PEOPLE, "  ", "gone@corp.example"],
         "Business_Owner": PEOPLE,
-        "sensitivity": ["restricted", "Restricted", "public"],
+        "cost_center": ["restricted", None],
     }
     tags = [
         rows.tag(name, dice.choice(tag_values[kind]), catalog, kind)
         for (catalog, name), kind in dice.some(list(product(SCHEMAS, tag_values)))
     ]
+    levels = zip(SCHEMAS, ["restricted", "Restricted", "public"] * 4, strict=True)
+    tags += [rows.tag(name, level, catalog, "sensitivity") for (catalog, name), level in levels]
     holdings = list(product(SCHEMAS, [*PEOPLE[:4], "night shift"], PRIVILEGES, ("NONE", "CATALOG", None)))
     grants = [
         rows.grant(who, what, name, catalog, inherited_from=how, is_grantable=dice.of("YES", "NO", "yes", None))
@@ -134,7 +150,7 @@ def _snapshots(dice: Dice) -> list[tuple[Relation, list[dict]]]:
             dice.of("MANAGED", "MANAGED", "EXTERNAL", "EXTERNAL", "VIEW", "managed"),
             dice.person(),
         )
-        for name in dice.some(TABLES, 0.9)
+        for name in dice.some(TABLES, 0.9) + QUIET_TABLES
     ]
     schemata = [rows.schema(name, catalog, comment=dice.of(None, "", "倉庫")) for catalog, name in dice.some(SCHEMAS)]
     return [
@@ -187,7 +203,7 @@ def tables(seed: int) -> list[tuple[Relation, list[dict]]]:
     dice = Dice(seed)
     return [
         *_snapshots(dice),
-        (relations.AUDIT_LOG, dice.redelivered([_audit_row(dice) for _ in range(1800)])),
+        (relations.AUDIT_LOG, dice.redelivered([_audit_row(dice) for _ in range(1800)] + _team_reads(dice))),
         (relations.TABLE_LINEAGE, dice.redelivered(_lineage_rows(dice))),
         (relations.QUERY_HISTORY, [_statement(dice) for _ in range(400)]),
         (relations.BILLING_USAGE, [_billing_row(dice) for _ in range(400)]),

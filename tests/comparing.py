@@ -1,8 +1,6 @@
 """Comparing Spark results with DuckDB's and with one another."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,9 +28,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def physical_plan(result: DataFrame) -> str:
     """What `explain` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _order(row: tuple) -> tuple:
@@ -57,10 +53,12 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the column names, types and rows that DuckDB gives for `sql` over the same tables."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """The result has the columns, types and rows that DuckDB gives for `sql`. Returns the number of rows."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         assert [DUCKDB_TYPES[kind] for _, kind in result.dtypes] == [str(kind) for kind in expected.types]
-        assert_rows(result, expected.fetchall())
+        expected_rows = expected.fetchall()
+    assert_rows(result, expected_rows)
+    return len(expected_rows)

@@ -108,3 +108,11 @@ def test_trend_fills_idle_days_and_restarts_each_month(table):
     assert trend["SQL", first + DAY] == (0, 3.5, 7, None)
     assert trend["SQL", last] == (14, 2.0, 14, 7)
     assert trend[None, first] == (0, 0.0, 0, None)
+
+
+def test_table_is_overdue_by_its_own_rhythm(table):
+    def loads(name: str, every_days: int, idle_days: int) -> list[dict]:
+        return [flow(None, name, NOW - (idle_days + every_days * n) * DAY) for n in range(5)] * 2
+
+    log = table(TABLE_LINEAGE, *loads("daily", 1, 4), *loads("just in time", 1, 3), *loads("weekly", 7, 20))
+    assert_rows(lineage.overdue_refreshes(log, NOW), [("daily", 5, TODAY - 4 * DAY, 1.0, 4)])

@@ -98,6 +98,17 @@ def test_lead_model_copes_with_no_history_or_one_outcome(table, past_wins):
     assert 0.9 < scored.probability < 1 if past_wins else scored.probability == pytest.approx(0.5)
 
 
+def test_lead_model_is_not_fooled_by_many_meaningless_channels(table):
+    dice = Random(0)
+    campaigns = table(CAMPAIGNS, *({"campaign_id": number, "channel": f"channel {number}"} for number in range(1000)))
+    coin_flips = [
+        {"lead_id": n, "campaign_id": n % 1000, "stage": dice.choice(["Qualified", "Declined"]), "created_date": day}
+        for n, day in enumerate([date(2024, 1, 1)] * 4000 + [LEAD_SPLIT] * 1000)
+    ]
+    scored = leads.lead_qualification(table(LEADS, *coin_flips), campaigns, LEAD_SPLIT)
+    assert all(0.4 < row.probability < 0.6 for row in scored.collect())
+
+
 def test_duration_model_beats_the_digits_of_rows_read_on_later_queries(spark, company):
     errors = query(
         company,

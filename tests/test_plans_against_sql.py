@@ -6,22 +6,29 @@ import re
 import pytest
 
 from stewardlens.cli import commands
+from stewardlens.session import in_parallel
 from tests.comparing import assert_matches_sql, physical_plan
 
 PLANS = commands()
 STATEMENTS = {name: getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None) for name, plan in PLANS.items()}
+WRITE_TO_A_CATALOG = ("rebuild_business_marts", "setup_sample_catalog")
 
 # All-pairs joins, Python in the executors, and windows over a whole table.
 UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|InPandas|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 
 
-@pytest.mark.parametrize("tables", ["company", "awkward_company", "empty_company"])
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
-def test_plan_matches_its_statement(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    result = PLANS[name](spark, source)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_matches_sql(result, STATEMENTS[name], source)
+def test_plan_matches_its_statement(spark, company, awkward_company, empty_company, name):
+    sources = {"realistic": company, "awkward": awkward_company, "empty": empty_company}
+
+    def check(kind: str) -> None:
+        own_catalog = {"catalog": kind} if name in WRITE_TO_A_CATALOG else {}
+        result = PLANS[name](spark, sources[kind], **own_catalog)
+        assert not UNSCALABLE.search(physical_plan(result))
+        row_count = assert_matches_sql(result, STATEMENTS[name], sources[kind])
+        assert row_count or kind == "empty"
+
+    in_parallel(spark, check, sources)
 
 
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if not sql])

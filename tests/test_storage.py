@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import literal_rows
 from stewardlens.sources import files, scratch
-from stewardlens.sources.catalog import Catalog
+from stewardlens.sources.catalog import Catalog, write_folders
 from stewardlens.sources.incremental import EventLedger, MergedTable, PartitionedTable
 from tests.comparing import assert_rows
 from tests.stopping import Stopped, stop_at
@@ -49,6 +50,19 @@ def test_unusual_names_stay_apart_and_inside_the_location(spark, amounts, tmp_pa
     assert len(list((tmp_path / "inside").iterdir())) == 3
 
 
+def test_folder_with_other_files_is_never_replaced(spark, amounts, tmp_path):
+    (tmp_path / "entries").mkdir()
+    (tmp_path / "entries/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_folders(spark, str(tmp_path), {"entries": amounts()})
+    assert (tmp_path / "entries/notes.txt").exists()
+
+
+def test_relative_location_starts_from_the_working_directory(spark, amounts, tmp_path):
+    Catalog(spark, "nearby", os.path.relpath(tmp_path)).write_table(amounts(("a", 1, MONDAY)), "books", "entries")
+    assert list((tmp_path / "nearby/books/entries").glob("*.parquet"))
+
+
 def test_ledger_stores_a_row_once_across_and_within_batches(spark, amounts, tmp_path):
     ledger = EventLedger(spark, f"{tmp_path}/ledger", COLUMNS, "day")
     assert ledger.append_new(amounts(("a", 1, MONDAY), ("a", 1, MONDAY)), 0, ["name"]) == [MONDAY]
