@@ -38,19 +38,14 @@ class DailyConsumption:
     def __init__(self, spark: SparkSession, output: str):
         self.table = MergedTable(spark, files.join(output, "daily_consumption"), self.columns, "usage_month")
 
-    @property
-    def loaded_through(self) -> date | None:
-        """The last ingestion date that has been loaded."""
-        position = self.table.position
-        return date.fromisoformat(position) if position else None
-
     def load(self, billing_usage: DataFrame, through: date | None = None) -> None:
-        """Merge, as the next run, the records ingested after `loaded_through` and up to `through`, if given.
+        """Merge, as the next run, the records ingested since the last run and up to `through`, if given.
 
         Only the months that receive records are rewritten, and a repeated run finds nothing to load. Records
         that turn up under an ingestion date that was already loaded are missed, so pass the last complete day.
         """
-        run, loaded = self.table.next_batch, self.loaded_through
+        progress = self.table.resume()
+        run, loaded = progress.next_batch, progress.position and date.fromisoformat(progress.position)
         arrived = billing_usage.where(F.col("ingestion_date") > loaded) if loaded else billing_usage
         records = (arrived.where(F.col("ingestion_date") <= through) if through else arrived).select(
             *CONSUMPTION_KEY,

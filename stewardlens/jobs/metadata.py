@@ -36,9 +36,10 @@ def _upsert(
 
     location = files.join(output, relation.name)
     table = MergedTable(changes.sparkSession, location, {**relation.required, "bucket": "int"}, "bucket")
-    if table.last_batch is None:
+    progress = table.resume()
+    if progress.batch_id is None:
         changes = apply(table.read() if snapshot is None else snapshot, changes)
-    table.merge(bucketed(changes), lambda stored, new: bucketed(apply(stored, new)), table.next_batch)
+    table.merge(bucketed(changes), lambda stored, new: bucketed(apply(stored, new)), progress.next_batch)
     return table.read().drop("bucket")
 
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.names import SCHEMA_KEY, schema_of, table_full_name
-from stewardlens.operators import events, graph, lineage, snapshots
+from stewardlens.graph.ancestry import ancestries
+from stewardlens.graph.basics import degrees, reversed_edges
+from stewardlens.graph.components import connected_components, strong_components
+from stewardlens.graph.page_rank import page_rank
+from stewardlens.graph.paths import earliest_arrivals, longest_paths, shortest_paths
+from stewardlens.operators import events, lineage, snapshots
 from stewardlens.sources.scratch import materialize
 
 # The tag, and its value, that mark a schema as holding restricted data.
@@ -22,34 +27,21 @@ RESTRICTED = "restricted"
 def lineage_downstream_impact(table_lineage: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """For each Stale or Critical table, every table that derives from it and the fewest hops between them."""
     outdated = snapshots.outdated_tables(tables, as_of).select(table_full_name().alias("origin"))
-    paths = graph.shortest_paths(lineage.edges(table_lineage), outdated)
+    paths = shortest_paths(lineage.edges(table_lineage), outdated)
     return paths.toDF("stale_table", "downstream_table", "hops")
 
 
 def lineage_root_sources(table_lineage: DataFrame) -> DataFrame:
     """For each derived table: how many tables it comes from, how many are originals, and the nearest one."""
-    paths = graph.shortest_paths(lineage.edges(table_lineage))
-    derived = paths.where("hops = 1").selectExpr("node AS origin", "true AS derived").distinct()
-    from_root = F.col("derived").isNull()
-    nearest = F.min(F.when(from_root, F.struct("hops", "origin")))
-    return (
-        splittable_join(paths, derived, ["origin"], "left")
-        .groupBy(F.col("node").alias("table_full_name"))
-        .agg(
-            F.count("*").alias("ancestor_count"),
-            F.count_if(from_root).alias("root_count"),
-            nearest["origin"].alias("nearest_root"),
-            nearest["hops"].alias("root_hops"),
-        )
-    )
+    return ancestries(lineage.edges(table_lineage)).withColumnsRenamed({"node": "table_full_name"})
 
 
 def lineage_rebuild_order(table_lineage: DataFrame) -> DataFrame:
     """Each table's rebuild wave, which follows those of all its sources; null if a cycle is in the way."""
     edges = materialize(lineage.edges(table_lineage))
     return (
-        graph.degrees(edges)
-        .join(graph.longest_paths(edges), "node")
+        degrees(edges)
+        .join(longest_paths(edges), "node")
         .selectExpr("node AS table_full_name", "in_degree AS source_count", "depth AS wave")
     )
 
@@ -64,18 +56,17 @@ def _groups(members: DataFrame, kind: str) -> DataFrame:
 
 def lineage_cycles(table_lineage: DataFrame) -> DataFrame:
     """The groups of tables that depend on one another in a circle."""
-    return _groups(graph.strong_components(lineage.edges(table_lineage)), "cycle")
+    return _groups(strong_components(lineage.edges(table_lineage)), "cycle")
 
 
 def lineage_components(table_lineage: DataFrame) -> DataFrame:
     """The groups of tables that share no lineage with any other, and so can be moved or handed over alone."""
-    return _groups(graph.connected_components(lineage.edges(table_lineage)), "component")
+    return _groups(connected_components(lineage.edges(table_lineage)), "component")
 
 
 def table_importance(table_lineage: DataFrame, iterations: int = 20) -> DataFrame:
     """How much of the catalog depends on each table: PageRank flowing from tables to their sources."""
-    upstream = materialize(lineage.edges(table_lineage).toDF("target", "source"))
-    ranked = graph.page_rank(upstream, iterations)
+    ranked = page_rank(reversed_edges(lineage.edges(table_lineage)), iterations)
     return ranked.selectExpr("node AS table_full_name", "in_degree AS dependent_count", "score AS importance")
 
 
@@ -96,7 +87,7 @@ def restricted_data_spread(table_lineage: DataFrame, schema_tags: DataFrame) ->
         .select(*flow, F.col("tag_name").isNotNull().alias("leak"))
     )
     leaks = into_open_tables.where("leak").groupBy("target").agg(F.min("time")).toDF("node", "since")
-    exposed = graph.earliest_arrivals(into_open_tables.where("NOT leak"), leaks)
+    exposed = earliest_arrivals(into_open_tables.where("NOT leak"), leaks)
     return exposed.toDF("table_full_name", "exposed_since")
 
 

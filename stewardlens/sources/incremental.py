@@ -6,12 +6,14 @@ that it touches, and a batch that is delivered again changes nothing. Each table
 
 import json
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stewardlens.sources import files
 from stewardlens.sources.relations import ddl
+from stewardlens.sources.scratch import cached
 
 KEY_BUCKETS = 16
 
@@ -93,33 +95,44 @@ class EventLedger(PartitionedTable):
         return self.append(new, batch_id)
 
 
+class Progress(NamedTuple):
+    """The last batch that a table has merged, if any, and how far the input had been loaded with it."""
+
+    batch_id: int | None = None
+    position: str | None = None
+
+    @property
+    def next_batch(self) -> int:
+        """The number for a further batch, counting from 1."""
+        return (self.batch_id or 0) + 1
+
+
 class MergedTable(PartitionedTable):
     """A table whose rows are combined with those of each batch, exactly once.
 
     Replacing partitions is not atomic, and a merge needs the rows that it replaces. So the merged partitions
     are first written aside and noted in `_progress/<batch>.staged`. They are then copied into place, and
-    `_progress/<batch>.merged` closes the batch. A copy that was interrupted is repeated when the table is
-    next opened, so a stop at any point neither loses rows nor counts them twice.
+    `_progress/<batch>.merged` closes the batch. The next writer repeats a copy that was interrupted, so a stop
+    at any point neither loses rows nor counts them twice.
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: dict[str, str], partition: str):
         super().__init__(spark, location, columns, partition)
-        markers = files.list_names(spark, files.join(location, "_progress"))
-        merged = [int(name.removesuffix(".merged")) for name in markers if name.endswith(".merged")]
-        staged = [int(name.removesuffix(".staged")) for name in markers if name.endswith(".staged")]
-        self.last_batch: int | None = max(merged, default=None)
-        for batch_id in sorted(set(staged) - set(merged)):
-            self._publish(batch_id)
-
-    @property
-    def position(self) -> str | None:
-        """How far the input has been loaded, as given with the last batch."""
-        return None if self.last_batch is None else self._read_marker(self.last_batch, "merged")["position"]
-
-    @property
-    def next_batch(self) -> int:
-        """The number for a further batch, counting from 1."""
-        return (self.last_batch or 0) + 1
+        self._progress: Progress | None = None
+
+    def resume(self) -> Progress:
+        """Finish an interrupted merge, if there is one, and say where the table stands. Only for its writer."""
+        if self._progress is None:
+            markers = files.list_names(self.spark, files.join(self.location, "_progress"))
+            merged, staged = (
+                {int(name.removesuffix(state)) for name in markers if name.endswith(state)}
+                for state in (".merged", ".staged")
+            )
+            last = max(merged | staged, default=None)
+            if last in staged - merged:
+                self._publish(last)
+            self._progress = Progress(last, None if last is None else self._read_marker(last, "merged")["position"])
+        return self._progress
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int, position: str | None = None) -> None:
         """Replace the partitions that `changes` touch with `combine(their stored rows, changes)`.
@@ -127,26 +140,28 @@ class MergedTable(PartitionedTable):
         The first batch is stored as it is. Batch numbers must rise: one that does not is taken for a repeat
         and skipped.
         """
-        if self.last_batch is None:
+        last = self.resume().batch_id
+        if last is not None and batch_id <= last:
+            return
+        self._progress = None
+        if last is None:
             self.replace(changes)
-            self._close(batch_id, position)
-        elif batch_id > self.last_batch:
+            self._write_marker(batch_id, "merged", position=position)
+        else:
             staging = files.WorkFolder(self.spark, self.location, "_staging")
-            merged = combine(self.read(self.partitions_of(changes)), changes)
-            self._as_declared(merged).write.parquet(staging.path)
+            with cached(changes):
+                merged = combine(self.read(self.partitions_of(changes)), changes)
+                self._as_declared(merged).write.parquet(staging.path)
             self._write_marker(batch_id, "staged", folder=staging.name, position=position)
             self._publish(batch_id)
             staging.remove()
+        self._progress = Progress(batch_id, position)
 
     def _publish(self, batch_id: int) -> None:
         staged = self._read_marker(batch_id, "staged")
         reader = self.spark.read.schema(ddl(self.columns))
         self.replace(reader.parquet(files.join(self.location, staged["folder"])))
-        self._close(batch_id, staged["position"])
-
-    def _close(self, batch_id: int, position: str | None) -> None:
-        self._write_marker(batch_id, "merged", position=position)
-        self.last_batch = batch_id
+        self._write_marker(batch_id, "merged", position=staged["position"])
 
     def _marker(self, batch_id: int, state: str) -> str:
         return files.join(self.location, "_progress", f"{batch_id}.{state}")

@@ -244,7 +244,7 @@ class GrantFirstUse(Feed):
         grants = around.where(F.col("grant_event_id").isNotNull() & F.col("day").isin(*grant_days))
         reads = around.where(F.col("grant_event_id").isNull())
         relevant = splittable_join(reads, grants.select(HOLDER_KEY).distinct(), HOLDER_KEY, "left_semi")
-        with cached(stack(grants.distinct(), relevant)) as timeline:
+        with cached(stack(grants, relevant).distinct()) as timeline:
             self.uses.replace(_first_uses(timeline))
 
     def read(self) -> DataFrame:

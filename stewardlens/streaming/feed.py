@@ -11,7 +11,6 @@ from stewardlens.sources import files
 from stewardlens.sources.incremental import MergedTable
 from stewardlens.sources.reader import locate, read_stream
 from stewardlens.sources.relations import Relation
-from stewardlens.sources.scratch import cached
 
 # A backlog is worked off in batches of about this much input, so a failure loses little work.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -77,5 +76,4 @@ class TotalsFeed(Feed):
         """Reduce rows that have the stored columns to one per key."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.totals(batch)) as changes:
-            self.table.merge(changes, lambda stored, new: self.totals(stored.unionByName(new)), batch_id)
+        self.table.merge(self.totals(batch), lambda stored, new: self.totals(stored.unionByName(new)), batch_id)

@@ -33,6 +33,8 @@ def _tangle() -> set[tuple[str, str]]:
         (layers[0], layers[-1]),
         *product(_names("spoke_in", 15), ["main.hub.～"]),
         *product(["main.hub.～", "main.hub.😀"], _names("spoke_out", 15)),
+        *product([*mesh[:12], "main.spoke_out.t000"], ["main.mesh.hub"]),
+        *product(["main.mesh.hub"], mesh[8:22]),
     }
 
 
@@ -121,9 +123,9 @@ def test_importance(log, iterations):
 def test_cycle_between_two_long_chains_is_found_without_walking_them(table):
     chain = _names("chain", 600)
     log = table(TABLE_LINEAGE, flow(chain[301], chain[300]), *(flow(*edge) for edge in pairwise(chain)))
-    with patch.object(scratch, "save", wraps=scratch.save) as save:
+    with patch.object(scratch, "Saved", wraps=scratch.Saved) as saved:
         assert_rows(dependencies.lineage_cycles(log), [(chain[300], chain[300], 2), (chain[301], chain[300], 2)])
-    assert save.call_count <= 30
+    assert saved.call_count <= 30
 
 
 @pytest.mark.parametrize(
@@ -131,9 +133,25 @@ def test_cycle_between_two_long_chains_is_found_without_walking_them(table):
 )
 def test_long_chain_takes_few_iterations(table, report):
     chain = table(TABLE_LINEAGE, *(flow(*edge) for edge in pairwise(_names("chain", 500))))
-    with patch.object(scratch, "save", wraps=scratch.save) as save:
+    with patch.object(scratch, "Saved", wraps=scratch.Saved) as saved:
         assert report(chain).count() >= 499
-    assert save.call_count <= 12
+    assert saved.call_count <= 12
+
+
+def test_hub_inside_a_large_cycle_does_not_pair_all_its_neighbours(spark, table):
+    """Listing every pair of these tables would take ten billion rows."""
+    spokes = 100_000
+    log = spark.range(spokes).selectExpr(
+        """stack(4, 'main.s.hub', 'spoke' || id, 'spoke' || id, 'main.s.hub', 'spoke' || id, 'leaf' || id,
+                    'main.s.root', 'spoke0') AS (source_table_full_name, target_table_full_name)"""
+    )
+    traced = dependencies.lineage_root_sources(log)
+    assert_rows(
+        traced.groupBy("ancestor_count", "root_count", "nearest_root").count(),
+        [(spokes + 1, 1, "main.s.root", spokes + 1), (spokes + 2, 1, "main.s.root", spokes)],
+    )
+    impact = dependencies.lineage_downstream_impact(log, table(CATALOG_TABLES, listed("main.s.root", None)), NOW)
+    assert_rows(impact.groupBy("hops").count(), [(1, 1), (2, 2), (3, spokes - 1), (4, spokes - 1)])
 
 
 def test_restricted_data_spreads_only_forward_in_time(table):

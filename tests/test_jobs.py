@@ -155,5 +155,5 @@ def test_correction_reaches_an_old_day_and_no_record_counts_twice(spark, table,
     for through in (january, february, february, january):
         stored = DailyConsumption(spark, str(tmp_path))
         stored.load(billing, through)
-    assert stored.loaded_through == february
+    assert stored.table.resume().position == february.isoformat()
     assert_rows(stored.read(), [(january, None, None, 0, 2, 2), (february, None, None, None, 1, 2)])

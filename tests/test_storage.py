@@ -82,7 +82,7 @@ def test_merge_rewrites_only_touched_partitions_and_skips_repeats(spark, amounts
 
     assert_rows(spark.read.parquet(str(tmp_path)), [("a", 1, MONDAY), ("a", 12, TUESDAY), (None, 5, TUESDAY)])
     assert set((tmp_path / f"day={MONDAY}").iterdir()) == monday_files
-    assert (reopened.position, reopened.next_batch) == ("so far", 2)
+    assert reopened.resume() == (1, "so far")
     assert not list(tmp_path.glob("_staging*"))
 
 
@@ -115,7 +115,8 @@ def test_partition_lost_in_the_middle_of_its_replacement_is_restored(spark, amou
         table.merge(amounts(("a", 10, MONDAY)), add_up, 1)
     for lost in (tmp_path / f"day={MONDAY}").iterdir():
         lost.unlink()
-    assert_rows(MergedTable(spark, str(tmp_path), COLUMNS, "day").read(), [("a", 11, MONDAY), ("b", 2, MONDAY)])
+    table.merge(amounts(("a", 100, MONDAY)), add_up, 2)
+    assert_rows(table.read(), [("a", 111, MONDAY), ("b", 2, MONDAY)])
 
 
 def test_iteration_keeps_only_its_last_state_in_the_configured_folder(spark):

@@ -103,5 +103,5 @@ def test_running_feed_picks_up_new_files_in_small_batches(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert feed.table.last_batch == 2
+    assert feed.table.resume().batch_id == 2
     assert_rows(feed.read(), [("a", "b", 3, NOW - DAY, NOW, "JOB")])
