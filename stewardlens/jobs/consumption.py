@@ -5,20 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardlens.functions.frames import stack
 from stewardlens.functions.times import month_start
 from stewardlens.operators.usage import CONSUMPTION_KEY
 from stewardlens.sources import files
 from stewardlens.sources.incremental import MergedTable
 from stewardlens.sources.relations import text
-from stewardlens.sources.scratch import cached
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*CONSUMPTION_KEY, "usage_month").agg(
+def _totals(*parts: DataFrame) -> DataFrame:
+    return stack(*parts).groupBy(*CONSUMPTION_KEY, "usage_month").agg(
         F.sum("total_dbus").alias("total_dbus"),
         F.sum("record_count").alias("record_count"),
         F.max("last_run").alias("last_run"),
-        F.max("last_ingested").alias("last_ingested"),
     )
 
 
@@ -31,7 +30,6 @@ class DailyConsumption:
         "total_dbus": "decimal(38,6)",
         "record_count": "bigint",
         "last_run": "int",
-        "last_ingested": "date",
         "usage_month": "date",
     }
 
@@ -45,20 +43,21 @@ class DailyConsumption:
         that turn up under an ingestion date that was already loaded are missed, so pass the last complete day.
         """
         progress = self.table.resume()
-        run, loaded = progress.next_batch, progress.position and date.fromisoformat(progress.position)
-        arrived = billing_usage.where(F.col("ingestion_date") > loaded) if loaded else billing_usage
-        records = (arrived.where(F.col("ingestion_date") <= through) if through else arrived).select(
+        ingested, arrived = F.col("ingestion_date"), billing_usage
+        if progress.position:
+            arrived = arrived.where(ingested > date.fromisoformat(progress.position))
+        if through:
+            arrived = arrived.where(ingested <= through)
+        reached = arrived.agg(F.max(ingested).cast("string")).first()[0] or progress.position
+
+        records = arrived.select(
             *CONSUMPTION_KEY,
             month_start(F.col("usage_date")).alias("usage_month"),
             F.col("usage_quantity").alias("total_dbus"),
             F.lit(1).alias("record_count"),
-            F.lit(run).alias("last_run"),
-            F.col("ingestion_date").alias("last_ingested"),
+            F.lit(progress.next_batch).alias("last_run"),
         )
-        with cached(_totals(records)) as changes:
-            reached = changes.agg(F.max("last_ingested")).first()[0] or loaded
-            position = reached.isoformat() if reached else None
-            self.table.merge(changes, lambda stored, new: _totals(stored.unionByName(new)), run, position)
+        self.table.merge(_totals(records), _totals, progress.next_batch, reached)
 
     def read(self) -> DataFrame:
         """The table as stored now. `last_run` is the latest run that brought a group a record."""

@@ -1,8 +1,7 @@
 """Setting up a sample catalog with owners, grants and lineage, to try the reports on."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,6 +24,7 @@ from stewardlens.jobs.marts import (
 from stewardlens.operators import lineage, marts, quality, samples, snapshots
 from stewardlens.operators.events import GRANT_KEY
 from stewardlens.operators.permissions import ALL_PRIVILEGES, SELECT, USE_SCHEMA
+from stewardlens.session import in_parallel
 from stewardlens.sources.catalog import METADATA_SCHEMA, Catalog
 from stewardlens.sources.relations import CATALOG_TABLES, SCHEMA_TAGS, SCHEMATA, TABLE_LINEAGE, text
 
@@ -57,32 +57,28 @@ GRANTS: tuple[Grant, ...] = (
 )
 
 
-@dataclass
-class Step:
-    """The outcome of one step of the setup."""
-
-    name: str
-    outcome: str = "done"
-
-
 @dataclass(frozen=True)
 class Setup:
-    """What a setup did, and an inventory of the catalog as it was read back."""
+    """The outcome of each step of a setup, and an inventory of the catalog as it was read back."""
 
-    steps: list[Step]
+    outcomes: dict[str, str]
     inventory: DataFrame
 
 
-@contextmanager
-def _reported(steps: list[Step], name: str) -> Iterator[Step]:
-    step = Step(name)
-    try:
-        yield step
-    except Exception:
-        log.error("%s: failed", name)
-        raise
-    steps.append(step)
-    log.info("%s: %s", name, step.outcome)
+def _run_steps(catalog: Catalog, outcomes: dict[str, str], **steps: Callable) -> list:
+    """Run independent steps side by side, report how each ends, and return their results."""
+
+    def reported(name: str):
+        try:
+            result = steps[name]()
+        except Exception:
+            log.error("%s: failed", name)
+            raise
+        log.info("%s: done", name)
+        outcomes[name] = "done"
+        return result
+
+    return in_parallel(catalog.spark, reported, steps)
 
 
 def _create_schemas(catalog: Catalog, as_of: datetime) -> DataFrame:
@@ -151,24 +147,28 @@ def setup_sample_catalog(catalog: Catalog, size: int, as_of: datetime, grants: t
     if size < 1:
         raise ValueError("the size must be at least 1")
     as_of = as_utc(as_of)
-    steps: list[Step] = []
-    with _reported(steps, "create schemas"):
-        schemata = _create_schemas(catalog, as_of)
-    with _reported(steps, "tag owners"):
-        tags = _tag_owners(catalog)
-    with _reported(steps, "fill tables"):
-        tables = [
-            Table(schema, name, samples.sample_table(catalog.spark, name, size))
-            for schema, names in TABLES.items()
-            for name in names
-        ]
-        stored = store_tables(catalog, tables)
-    with _reported(steps, "grant access") as step:
-        granted = _grant_access(catalog, schemata, grants)
-        if granted.failure_count:
-            step.outcome = f"done, but {granted.failure_count} grants failed"
-    with _reported(steps, "derive marts"):
-        derived = _derived_tables(stored)
-        tables += derived
-        stored |= store_derived_tables(catalog, [*derived, _table_listing(catalog, tables, as_of)], as_of)
-    return Setup(steps, _inventory(stored, [table.name for table in tables], tags, granted.privileges))
+    outcomes: dict[str, str] = {}
+    raw = [
+        Table(schema, name, samples.sample_table(catalog.spark, name, size))
+        for schema, names in TABLES.items()
+        for name in names
+    ]
+    schemata, tags, stored = _run_steps(
+        catalog,
+        outcomes,
+        create_schemas=lambda: _create_schemas(catalog, as_of),
+        tag_owners=lambda: _tag_owners(catalog),
+        fill_tables=lambda: store_tables(catalog, raw),
+    )
+    derived = _derived_tables(stored)
+    listing = _table_listing(catalog, raw + derived, as_of)
+    granted, stored_marts = _run_steps(
+        catalog,
+        outcomes,
+        grant_access=lambda: _grant_access(catalog, schemata, grants),
+        derive_marts=lambda: store_derived_tables(catalog, [*derived, listing], as_of),
+    )
+    if granted.failure_count:
+        outcomes["grant_access"] = f"done, but {granted.failure_count} grants failed"
+    names = [table.name for table in raw + derived]
+    return Setup(outcomes, _inventory(stored | stored_marts, names, tags, granted.privileges))

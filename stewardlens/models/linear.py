@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardlens.sources.scratch import cached
+from stewardlens.sources.scratch import temporary
 
 # A light ridge penalty keeps the fit finite when features repeat one another or separate the classes.
 RIDGE = 1e-4
@@ -54,6 +54,6 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column, wei
     features = _numeric(features)
     prior = _examples(rows.sparkSession.range(2, numPartitions=1), [F.lit(0.0)] * len(features), F.col("id"), F.lit(1))
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=RIDGE, tol=1e-3)
-    with cached(_examples(rows, features, label, F.lit(1) if weight is None else weight).union(prior)) as examples:
+    with temporary(_examples(rows, features, label, F.lit(1) if weight is None else weight).union(prior)) as examples:
         model = regression.fit(examples)
     return 1 / (1 + F.exp(-clipped(_weighted_sum(model, features), -MAX_LOG_ODDS, MAX_LOG_ODDS)))

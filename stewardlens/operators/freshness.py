@@ -32,7 +32,7 @@ def table_freshness(
             "freshness_status",
             "business_owner",
         )
-        .orderBy(F.desc_nulls_last("last_altered"))
+        .orderBy(F.desc_nulls_last("last_altered"), *TABLE_KEY)
     )
 
 

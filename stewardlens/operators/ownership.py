@@ -149,8 +149,8 @@ def ownership_history(audit: DataFrame) -> DataFrame:
     comparing every read of a schema with every one of its periods. The handovers are saved when called.
     """
     handovers = materialize(_handovers(audit))
-    reads = events.reads(audit).select("event_id", *schema_of("object_accessed"), "event_time")
-    relevant = splittable_join(reads, handovers.select(SCHEMA_KEY).distinct(), SCHEMA_KEY, "left_semi").distinct()
+    reads = events.once(events.reads(audit), *schema_of("object_accessed"), "event_time")
+    relevant = splittable_join(reads, handovers.select(SCHEMA_KEY).distinct(), SCHEMA_KEY, "left_semi")
     timeline = stack(handovers.withColumn("opens", F.lit(1)), relevant.withColumn("opens", F.lit(0)))
     numbered = with_running(
         timeline,

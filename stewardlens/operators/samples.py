@@ -36,11 +36,13 @@ DEPARTMENTS = ("Engineering", "Sales", "Marketing", "Finance", "HR")
 LEVELS = ("Senior", "Mid", "Junior")
 EMPLOYEE_STATUSES = ("inactive",) + ("active",) * 9
 
-ROWS_PER_TASK = 10_000_000
+# Between these sizes, a table is generated by as many tasks as there are cores.
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 10_000_000
 
 
 def _table(spark: SparkSession, n: int, key: str, **columns: Column) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, n // ROWS_PER_TASK)
+    tasks = max(min(spark.sparkContext.defaultParallelism, n // MIN_ROWS_PER_TASK), n // MAX_ROWS_PER_TASK, 1)
     named = (column.alias(name) for name, column in columns.items())
     return spark.range(n, numPartitions=tasks).select(F.col("id").alias(key), *named)
 

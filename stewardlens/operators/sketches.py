@@ -73,17 +73,15 @@ def hot_objects(audit: DataFrame, one_in: int = 1000) -> DataFrame:
     threshold, so an object just below the threshold may be listed too.
     """
     tracked = 4 * OVERCOUNT_FACTOR * one_in
-    objects = _catalog_requests(audit).select("object_accessed").where(F.col("object_accessed").isNotNull())
-    # Spark cannot merge zero sketches, so one null row makes sure that an empty log still has one.
-    padded = objects.union(audit.sparkSession.sql("SELECT CAST(NULL AS string)"))
     return (
-        padded.groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.expr(f"approx_top_k_accumulate(object_accessed, {tracked})").alias("sketch"),
-            F.count("object_accessed").alias("requests"),
-        )
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("requests").alias("requests"))
+        _catalog_requests(audit)
+        .where(F.col("object_accessed").isNotNull())
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(object_accessed, {tracked}) AS sketch"), F.count("*").alias("requests"))
+        # One constant group instead of a global aggregate, which fails in a task that has no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("requests").alias("requests"))
         .selectExpr("requests", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
-        .where(F.col("item").isNotNull() & (F.col("count") * one_in >= F.col("requests")))
+        .where(F.col("count") * one_in >= F.col("requests"))
         .selectExpr("item AS object_accessed", "count AS estimated_count")
     )

@@ -25,7 +25,7 @@ def consumption(billing_usage: DataFrame, as_of: datetime, days: int = LOOKBACK_
         billing_usage.where(F.col("usage_date") >= cutoff(as_of, days))
         .groupBy(CONSUMPTION_KEY)
         .agg(F.sum("usage_quantity").alias("total_dbus"))
-        .orderBy(F.desc("usage_date"))
+        .orderBy(F.desc("usage_date"), "sku_name", PRODUCT)
     )
 
 

@@ -80,7 +80,7 @@ def query_activity(
 ) -> DataFrame:
     """Queries, run time and rows read per user and day, for statements that mention a catalog; newest first."""
     totals = daily_totals(statement_activity(recent(query_history, as_of, days), catalog, literal))
-    return activity_report(totals).orderBy(F.desc("query_date"))
+    return activity_report(totals).orderBy(F.desc("query_date"), "user_name")
 
 
 def queries_per_user(activity: DataFrame) -> DataFrame:

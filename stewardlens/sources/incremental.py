@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stewardlens.sources import files
 from stewardlens.sources.relations import ddl
-from stewardlens.sources.scratch import cached
+from stewardlens.sources.scratch import temporary
 
 KEY_BUCKETS = 16
 
@@ -149,8 +149,8 @@ class MergedTable(PartitionedTable):
             self._write_marker(batch_id, "merged", position=position)
         else:
             staging = files.WorkFolder(self.spark, self.location, "_staging")
-            with cached(changes):
-                merged = combine(self.read(self.partitions_of(changes)), changes)
+            with temporary(changes) as new:
+                merged = combine(self.read(self.partitions_of(new)), new)
                 self._as_declared(merged).write.parquet(staging.path)
             self._write_marker(batch_id, "staged", folder=staging.name, position=position)
             self._publish(batch_id)

@@ -67,8 +67,13 @@ def read_tables(spark: SparkSession, source: str, *relations: Relation) -> list[
 def read_stream(
     spark: SparkSession, relation: Relation, path: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the files that arrive at `path`, with the relation's declared schema."""
+    """Stream the files that arrive at `path`, with the relation's declared schema.
+
+    A stream would read a missing column as nulls, so the Parquet files that are already there are checked.
+    """
     file_format = _file_format(path)
+    if file_format == "parquet" and any(name[0] not in "._" for name in files.list_names(spark, path)):
+        read_table(spark, relation, path)
     options = dict(READ_OPTIONS.get(file_format, {}))
     if max_batch_bytes:
         options["maxBytesPerTrigger"] = str(max_batch_bytes)

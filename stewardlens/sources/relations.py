@@ -17,8 +17,13 @@ class Relation:
 
     @property
     def columns(self) -> dict[str, str]:
+        """All declared columns."""
         return {**self.required, **self.optional}
 
+    def requiring(self, *names: str) -> "Relation":
+        """The same relation for a job that cannot do without some of the optional columns."""
+        return Relation(self.name, self.required | {name: self.optional[name] for name in names}, self.optional)
+
 
 def text(*names: str) -> dict[str, str]:
     """Declare several string columns."""

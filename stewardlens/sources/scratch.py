@@ -89,9 +89,10 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], while_any:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. Lost parts are recomputed from its plan."""
+def temporary(frame: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block, so that a job that runs for ever leaves nothing behind."""
+    folder = _step_folder(frame.sparkSession)
     try:
-        yield frame.persist()
+        yield _store(frame, folder)
     finally:
-        frame.unpersist()
+        folder.remove()

@@ -14,9 +14,10 @@ from stewardlens.session import in_parallel
 from stewardlens.sources import files
 from stewardlens.sources.incremental import EventLedger, PartitionedTable, key_bucket
 from stewardlens.sources.relations import AUDIT_LOG, text
-from stewardlens.sources.scratch import cached
+from stewardlens.sources.scratch import temporary
 from stewardlens.streaming.feed import Feed, TotalsFeed
 
+AUDIT_EVENTS = AUDIT_LOG.requiring("event_id")
 EVENT = {"event_id": "bigint", "event_time": "timestamp_ntz"}
 
 
@@ -27,7 +28,7 @@ class AuditArchive(Feed):
     """
 
     name = "audit_archive"
-    log = AUDIT_LOG
+    log = AUDIT_EVENTS
     columns = {
         **EVENT,
         "event_date": "date",
@@ -63,7 +64,7 @@ class OwnerActivity(TotalsFeed):
     """
 
     name = "owner_activity"
-    log = AUDIT_LOG
+    log = AUDIT_EVENTS
     columns = {
         "business_owner": "string",
         "hour_start": "timestamp_ntz",
@@ -110,7 +111,7 @@ class DeniedAccessAlerts(Feed):
     """
 
     name = "denied_access_alerts"
-    log = AUDIT_LOG
+    log = AUDIT_EVENTS
     window = {"windowDuration": "10 minutes", "slideDuration": "5 minutes"}
     key = {"user_email": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "day": "date"}
 
@@ -151,7 +152,7 @@ class LastAccess(TotalsFeed):
     """
 
     name = "last_access"
-    log = AUDIT_LOG
+    log = AUDIT_EVENTS
     columns = {
         "object_accessed": "string",
         "first_read": "timestamp_ntz",
@@ -215,7 +216,7 @@ class GrantFirstUse(Feed):
     """
 
     name = "grant_first_use"
-    log = AUDIT_LOG
+    log = AUDIT_EVENTS
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -240,11 +241,11 @@ class GrantFirstUse(Feed):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = set(self.seen.append(batch, batch_id))
         grant_days = days | {day - DAY for day in days}
-        around = self.seen.read(grant_days | {day + DAY for day in days}).drop("batch_id")
+        around = self.seen.read(grant_days | {day + DAY for day in days}).drop("batch_id").distinct()
         grants = around.where(F.col("grant_event_id").isNotNull() & F.col("day").isin(*grant_days))
         reads = around.where(F.col("grant_event_id").isNull())
         relevant = splittable_join(reads, grants.select(HOLDER_KEY).distinct(), HOLDER_KEY, "left_semi")
-        with cached(stack(grants, relevant).distinct()) as timeline:
+        with temporary(stack(grants, relevant)) as timeline:
             self.uses.replace(_first_uses(timeline))
 
     def read(self) -> DataFrame:

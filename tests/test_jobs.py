@@ -34,10 +34,11 @@ def test_sample_catalog_recovers_from_a_stop_and_describes_itself(spark, tmp_pat
     grants = (*sample_catalog.GRANTS, ("no_such_schema", "interns", "SELECT"))
     with stop_at(sample_catalog, "store_derived_tables"), pytest.raises(Stopped):
         sample_catalog.setup_sample_catalog(catalog, 1, NOW, grants)
-    assert "derive marts: failed" in caplog.text
+    assert "derive_marts: failed" in caplog.text
 
     setup = sample_catalog.setup_sample_catalog(catalog, 2, NOW, grants)
-    assert [step.outcome for step in setup.steps] == ["done", "done", "done", "done, but 2 grants failed", "done"]
+    clean_steps = dict.fromkeys(["create_schemas", "tag_owners", "fill_tables", "derive_marts"], "done")
+    assert setup.outcomes == clean_steps | {"grant_access": "done, but 2 grants failed"}
     assert_rows(setup.inventory.selectExpr("count(*)", "sum(source_count)", "max(row_count)"), [(11, 7, 20000)])
     assert spark.table("demo__sales_data.customer_ltv").count() == 1000
 

@@ -10,6 +10,7 @@ from stewardlens.plans.fragments import AUDIT, SINCE
 from stewardlens.sources.reader import read_tables
 from stewardlens.sources.relations import AUDIT_LOG
 from tests.comparing import connect
+from tests.rows import event
 
 
 @pytest.fixture(params=["large_company", "awkward_company"])
@@ -55,7 +56,8 @@ def test_latency_quantiles_are_real_durations_near_their_position(spark, source)
 
 
 @pytest.mark.parametrize("one_in", [100, 1000])
-def test_hot_objects_miss_nothing_and_overcount_little(spark, source, one_in):
+def test_hot_objects_miss_nothing_and_overcount_little(spark, configure, source, one_in):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     counts = exact(
         source,
         f"""WITH {AUDIT} SELECT object_accessed, count(*) FROM deliveries
@@ -68,3 +70,14 @@ def test_hot_objects_miss_nothing_and_overcount_little(spark, source, one_in):
     assert estimated.keys() >= {name for name, count in counts.items() if count >= threshold} != set()
     for name, estimate in estimated.items():
         assert 0.75 * threshold <= counts[name] <= estimate <= counts[name] + 0.25 * threshold
+
+
+def test_hot_objects_stand_out_among_far_more_objects_than_the_sketch_holds(spark, table):
+    requests = spark.range(1_000_000).selectExpr(
+        "map('name', string(CASE WHEN id % 1000 < 3 THEN id % 1000 WHEN id % 2000 = 7 THEN 7 ELSE id END)) AS params"
+    )
+    template = table(AUDIT_LOG, event()).selectExpr("struct(*)").scalar()
+    audit = requests.select(template.withField("request_params", requests.params).alias("row")).select("row.*")
+    estimated = dict(sketches.hot_objects(audit).collect())
+    assert estimated.keys() == {"0", "1", "2"}
+    assert all(1000 <= count <= 1250 for count in estimated.values())

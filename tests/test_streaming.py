@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from stewardlens.functions.times import DAY, MICROSECOND
 from stewardlens.plans import streams
 from stewardlens.sources.incremental import PartitionedTable
+from stewardlens.sources.reader import InputError
 from stewardlens.sources.relations import AUDIT_LOG, QUERY_HISTORY, SCHEMA_TAGS, TABLE_LINEAGE
 from stewardlens.streaming.audit import AuditArchive, DeniedAccessAlerts, GrantFirstUse
 from stewardlens.streaming.lineage import LineageEdges
@@ -67,6 +68,20 @@ def test_archive_is_divided_by_date_and_unusable_events_are_quarantined_once(spa
     )
 
 
+def test_feed_refuses_a_log_without_event_ids(spark, table, tmp_path):
+    table(AUDIT_LOG, event()).drop("event_id").write.parquet(f"{tmp_path}/in/audit_log")
+    with pytest.raises(InputError, match="audit_log lacks required column event_id"):
+        AuditArchive(spark, f"{tmp_path}/out").run(f"{tmp_path}/in")
+
+
+def test_feed_starts_on_an_empty_folder_and_reads_a_log_divided_by_date(spark, table, tmp_path):
+    (tmp_path / "in/audit_log").mkdir(parents=True)
+    feed = AuditArchive(spark, f"{tmp_path}/out")
+    assert feed.run(f"{tmp_path}/in").isEmpty()
+    table(AUDIT_LOG, event()).write.parquet(f"{tmp_path}/in/audit_log", "append", partitionBy="event_date")
+    assert_rows(feed.run(f"{tmp_path}/in").select("event_date"), [(NOW.date(),)])
+
+
 def test_very_late_refusal_completes_an_alert_across_midnight(spark, tmp_path):
     midnight, minute = datetime(2025, 3, 5), timedelta(minutes=1)
     refusals = [event(midnight + offset * minute, status=403) for offset in (-5, -1, 0, 1, 4)]
