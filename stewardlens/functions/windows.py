@@ -26,7 +26,7 @@ def newest(rows: DataFrame, time: str, limit: int, ties: Sequence[str]) -> DataF
 
 
 def with_rank(groups: DataFrame, count: str, rank: str) -> DataFrame:
-    """Add `rank`: 1 plus the number of rows with a greater `count`, which must be a positive whole number.
+    """Add, and sort by, `rank`: 1 plus the number of rows with a greater `count`, a positive whole number.
 
     Only the distinct counts are ranked. They are banded by bit length, and every row is also tallied at the
     head of each lower band, so the bands can be ranked independently. Counts that add up to N take at most
@@ -40,7 +40,7 @@ def with_rank(groups: DataFrame, count: str, rank: str) -> DataFrame:
     )
     ahead = F.sum("tally").over(rows_before(["band"], F.desc_nulls_first(count)))
     ranks = tallies.select(count, (F.coalesce(ahead, F.lit(0)) + 1).alias(rank))
-    return groups.join(F.broadcast(ranks), count).select(*groups.columns, rank)
+    return groups.join(F.broadcast(ranks), count).select(*groups.columns, rank).orderBy(rank, *groups.columns)
 
 
 def with_running(

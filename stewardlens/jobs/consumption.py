@@ -39,25 +39,25 @@ class DailyConsumption:
     def load(self, billing_usage: DataFrame, through: date | None = None) -> None:
         """Merge, as the next run, the records ingested since the last run and up to `through`, if given.
 
-        Only the months that receive records are rewritten, and a repeated run finds nothing to load. Records
-        that turn up under an ingestion date that was already loaded are missed, so pass the last complete day.
+        Only the months that receive records are rewritten. A repeat of an earlier run is skipped. Records that
+        turn up under an ingestion date that was already loaded are missed, so pass the last complete day.
         """
         progress = self.table.resume()
-        ingested, arrived = F.col("ingestion_date"), billing_usage
-        if progress.position:
-            arrived = arrived.where(ingested > date.fromisoformat(progress.position))
-        if through:
-            arrived = arrived.where(ingested <= through)
-        reached = arrived.agg(F.max(ingested).cast("string")).first()[0] or progress.position
+        loaded = date.fromisoformat(progress.position) if progress.position else None
+        ingested = F.col("ingestion_date")
+        through = through or billing_usage.agg(F.max(ingested)).first()[0]
+        if through is None or (loaded and through <= loaded):
+            return
 
-        records = arrived.select(
+        unloaded = billing_usage.where(ingested > loaded) if loaded else billing_usage
+        records = unloaded.where(ingested <= through).select(
             *CONSUMPTION_KEY,
             month_start(F.col("usage_date")).alias("usage_month"),
             F.col("usage_quantity").alias("total_dbus"),
             F.lit(1).alias("record_count"),
             F.lit(progress.next_batch).alias("last_run"),
         )
-        self.table.merge(_totals(records), _totals, progress.next_batch, reached)
+        self.table.merge(_totals(records), _totals, progress.next_batch, through.isoformat())
 
     def read(self) -> DataFrame:
         """The table as stored now. `last_run` is the latest run that brought a group a record."""

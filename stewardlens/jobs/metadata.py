@@ -1,4 +1,4 @@
-"""Keeping stored tag, privilege and lineage tables current. The reports can read each of them."""
+"""Keeping stored schema, tag, privilege and lineage tables current. The reports can read each of them."""
 
 import logging
 import time
@@ -11,7 +11,7 @@ from stewardlens.operators import lineage, metadata, workload
 from stewardlens.sources import files
 from stewardlens.sources.catalog import write_folders
 from stewardlens.sources.incremental import Combine, EventLedger, MergedTable, key_bucket
-from stewardlens.sources.relations import SCHEMA_PRIVILEGES, SCHEMA_TAGS, TABLE_LINEAGE, Relation
+from stewardlens.sources.relations import SCHEMA_PRIVILEGES, SCHEMA_TAGS, SCHEMATA, TABLE_LINEAGE, Relation
 from stewardlens.sources.scratch import materialize, save
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,11 @@ def _upsert(
     return table.read().drop("bucket")
 
 
+def register_schemas(schemas: DataFrame, output: str) -> DataFrame:
+    """Add the schemas that `<output>/schemata` lacks, leave the others as they are, and return it as stored."""
+    return _upsert(output, SCHEMATA, None, schemas, metadata.add_schemas)
+
+
 def apply_schema_tags(updates: DataFrame, output: str, snapshot: DataFrame | None = None) -> DataFrame:
     """Upsert tag updates into `<output>/schema_tags`, which starts from `snapshot`; return it as stored."""
     return _upsert(output, SCHEMA_TAGS, snapshot, materialize(updates), metadata.apply_schema_tags)

@@ -85,8 +85,8 @@ def _create_schemas(catalog: Catalog, as_of: datetime) -> DataFrame:
     for schema in OWNERS:
         catalog.create_schema(schema, SCHEMA_COMMENTS[schema])
     rows = [(catalog.name, schema, SCHEMA_COMMENTS[schema], as_of) for schema in OWNERS]
-    listing = Table(METADATA_SCHEMA, SCHEMATA.name, literal_rows(catalog.spark, rows, SCHEMATA.required))
-    return store_tables(catalog, [listing])[SCHEMATA.name]
+    schemas = literal_rows(catalog.spark, rows, SCHEMATA.required)
+    return metadata.register_schemas(schemas, catalog.folder(METADATA_SCHEMA))
 
 
 def _tag_owners(catalog: Catalog) -> DataFrame:

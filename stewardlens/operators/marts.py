@@ -59,7 +59,7 @@ def customer_ltv(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         customers.select("customer_id", "name", "segment", "region")
         .join(per_customer, "customer_id", "left")
-        .fillna({"total_orders": 0, "lifetime_value": 0})
+        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("total_orders", "lifetime_value")})
     )
 
 

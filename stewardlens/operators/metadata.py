@@ -12,6 +12,11 @@ from stewardlens.operators.events import GRANT_KEY, TAG_KEY
 from stewardlens.operators.permissions import DIRECT
 
 
+def add_schemas(schemata: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The schema list with the given schemas added where missing."""
+    return schemata.select(schemas.columns).unionByName(schemas.join(schemata, SCHEMA_KEY, "left_anti"))
+
+
 def apply_schema_tags(schema_tags: DataFrame, updates: DataFrame) -> DataFrame:
     """The tag table after the updates. The last update of a tag wins, even if it sets a null value."""
     latest = updates.groupBy(TAG_KEY).agg(F.max(F.struct("seq", "tag_value"))["tag_value"].alias("tag_value"))

@@ -50,7 +50,8 @@ def grants_by_grantee(permissions: DataFrame) -> DataFrame:
     """`grants_per_privilege` with each grantee's total and their rank by it; ties share a rank."""
     counts = grants_per_privilege(permissions)
     totals = counts.groupBy("grantee").agg(F.sum("grant_count").alias("grantee_total"))
-    return counts.join(with_rank(totals, "grantee_total", "grantee_rank"), "grantee")
+    ranked = counts.join(with_rank(totals, "grantee_total", "grantee_rank"), "grantee")
+    return ranked.orderBy("grantee_rank", "grantee", "privilege_type")
 
 
 def _holds(privilege: str) -> Column:

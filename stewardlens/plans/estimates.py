@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stewardlens.models import anomalies, durations, forecast, leads, owners, profiles
 from stewardlens.operators import affinity, sketches
@@ -98,7 +99,8 @@ def user_access_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 def unusual_access_detection(spark: SparkSession, source: str) -> DataFrame:
     """Flag the days on which a user's volume, hours, addresses, objects or refusals broke with their past."""
-    return anomalies.unusual_access(*read_tables(spark, source, AUDIT_LOG))
+    scored = anomalies.unusual_access(*read_tables(spark, source, AUDIT_LOG))
+    return scored.orderBy(F.desc_nulls_last("anomaly_score"), "user_email", "activity_date")
 
 
 def suggest_schema_owners(spark: SparkSession, source: str) -> DataFrame:

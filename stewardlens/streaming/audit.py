@@ -242,11 +242,11 @@ class GrantFirstUse(Feed):
         days = set(self.seen.append(batch, batch_id))
         grant_days = days | {day - DAY for day in days}
         around = self.seen.read(grant_days | {day + DAY for day in days}).drop("batch_id").distinct()
-        grants = around.where(F.col("grant_event_id").isNotNull() & F.col("day").isin(*grant_days))
-        reads = around.where(F.col("grant_event_id").isNull())
-        relevant = splittable_join(reads, grants.select(HOLDER_KEY).distinct(), HOLDER_KEY, "left_semi")
-        with temporary(stack(grants, relevant)) as timeline:
-            self.uses.replace(_first_uses(timeline))
+        is_read = F.col("grant_event_id").isNull()
+        with temporary(around.where(~is_read & F.col("day").isin(*grant_days))) as grants:
+            holders = grants.select(HOLDER_KEY).distinct()
+            with temporary(splittable_join(around.where(is_read), holders, HOLDER_KEY, "left_semi")) as reads:
+                self.uses.replace(_first_uses(stack(grants, reads)))
 
     def read(self) -> DataFrame:
         return self.uses.read().drop("day")

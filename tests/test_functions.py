@@ -51,7 +51,8 @@ def test_rank_matches_counting_the_greater_rows(spark):
     dice = Random(0)
     counts = [1, 2, 3, 4, 7, 8, 2**62, 2**62, *(dice.randrange(1, 2 ** dice.randrange(1, 12)) for _ in range(300))]
     ranked = with_rank(literal_rows(spark, enumerate(counts), {"id": "int", "n": "bigint"}), "n", "place")
-    assert_rows(ranked, [(index, n, 1 + sum(other > n for other in counts)) for index, n in enumerate(counts)])
+    expected = [(index, n, 1 + sum(other > n for other in counts)) for index, n in enumerate(counts)]
+    assert ranked.collect() == sorted(expected, key=lambda row: row[2])
 
 
 @pytest.mark.parametrize("backward", [False, True])

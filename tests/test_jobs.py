@@ -36,11 +36,12 @@ def test_sample_catalog_recovers_from_a_stop_and_describes_itself(spark, tmp_pat
         sample_catalog.setup_sample_catalog(catalog, 1, NOW, grants)
     assert "derive_marts: failed" in caplog.text
 
-    setup = sample_catalog.setup_sample_catalog(catalog, 2, NOW, grants)
+    setup = sample_catalog.setup_sample_catalog(catalog, 2, NOW + DAY, grants)
     clean_steps = dict.fromkeys(["create_schemas", "tag_owners", "fill_tables", "derive_marts"], "done")
     assert setup.outcomes == clean_steps | {"grant_access": "done, but 2 grants failed"}
     assert_rows(setup.inventory.selectExpr("count(*)", "sum(source_count)", "max(row_count)"), [(11, 7, 20000)])
     assert spark.table("demo__sales_data.customer_ltv").count() == 1000
+    assert_rows(spark.read.parquet(catalog.folder(METADATA_SCHEMA, "schemata")).select("created"), [(NOW,)] * 4)
 
     page = dashboard.ownership_page(spark, catalog.folder(METADATA_SCHEMA), f"{tmp_path}/page", NOW)
     assert_rows(
@@ -153,7 +154,7 @@ def test_correction_reaches_an_old_day_and_no_record_counts_twice(spark, table,
             for used, arrived, units in records
         ),
     )
-    for through in (january, february, february, january):
+    for through in (january, january, february, None, february, january):
         stored = DailyConsumption(spark, str(tmp_path))
         stored.load(billing, through)
     assert stored.table.resume().position == february.isoformat()
