@@ -1,8 +1,11 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A many-to-many join pairs about this many left rows of a key with its right rows in one task.
+BLOCK_ROWS = 32
+
 
 def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """`rows.join(other, keys, how)`, in a form whose hot keys adaptive execution can split over many tasks.
@@ -13,3 +16,21 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str
     """
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, other))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def blocked_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A many-to-many inner join that spreads the pairs of a large key over many tasks.
+
+    Adaptive execution sizes tasks by their input, so it misses a key whose few rows make many pairs. Here the
+    left rows of such a key are dealt into blocks by their hash, so they should be distinct, and its right rows
+    are sent to each block.
+    """
+    large = left.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks")).where("_blocks > 1")
+
+    def placed(side: DataFrame, block: Column) -> DataFrame:
+        sized = splittable_join(side, large, keys, "left").fillna({"_blocks": 1})
+        return sized.withColumn("_block", block).drop("_blocks")
+
+    dealt = placed(left, F.pmod(F.hash(*left.columns), "_blocks"))
+    copied = placed(right, F.expr("explode(sequence(0, _blocks - 1))"))
+    return dealt.join(copied.hint("merge"), [*keys, "_block"]).drop("_block")

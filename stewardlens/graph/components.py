@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stewardlens.functions.frames import stack
 from stewardlens.functions.joins import splittable_join
-from stewardlens.graph.basics import grouped, reversed_edges
+from stewardlens.graph.basics import grouped
 from stewardlens.graph.paths import longest_paths
 from stewardlens.sources.scratch import Saved, iterate, save
 
@@ -46,16 +46,18 @@ def _trimmed(edges: DataFrame) -> Saved:
         graph.folder.remove()
         return kept
 
-    def below_cycles(rows: DataFrame) -> DataFrame:
-        return longest_paths(rows).where("depth IS NULL").select("node")
-
     graph, count_before = save(edges.select("source", "target")), None
     for _ in range(PEELED_LAYERS):
         if graph.count in (0, count_before):
             return graph
         count_before = graph.count
         graph = keep(graph, graph.rows.select("target").distinct(), graph.rows.select("source").distinct())
-    return keep(graph, below_cycles(graph.rows), below_cycles(reversed_edges(graph.rows)))
+
+    # What is left of the loose ends is long. One search over a forward and a backward copy finds where they stop.
+    both_ways = graph.rows.selectExpr("stack(2, '>' || source, '>' || target, '<' || target, '<' || source)")
+    past_a_cycle = longest_paths(both_ways.toDF("source", "target")).where("depth IS NULL")
+    below, above = (past_a_cycle.where(f"node LIKE '{way}%'").selectExpr("substring(node, 2)") for way in "><")
+    return keep(graph, below, above)
 
 
 def _extreme_labels(edges: DataFrame) -> DataFrame:

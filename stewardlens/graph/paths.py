@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
-from stewardlens.functions.joins import splittable_join
+from stewardlens.functions.joins import blocked_join, splittable_join
 from stewardlens.graph.basics import grouped
-from stewardlens.sources.scratch import iterate, save
+from stewardlens.sources.scratch import iterate, save, temporary
 
 # Paths are doubled only while that produces at most this many rows per known path, or few rows in all.
 MAX_GROWTH = 4
@@ -35,12 +35,12 @@ def _doubled(paths: DataFrame) -> DataFrame:
 
 def _finished_hop_by_hop(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search onward from the longest of the known paths. It tries each edge once per origin."""
-    frontier = paths.where("jump")
+    pair, frontier = ["origin", "node"], paths.where("jump")
     while True:
-        onward = splittable_join(edges, frontier.select("node").distinct(), ["node"], "left_semi")
-        seen = splittable_join(paths, onward.selectExpr("target AS node").distinct(), ["node"], "left_semi")
-        reached = frontier.join(edges, "node").selectExpr("origin", "target AS node", "hops + 1 AS hops")
-        new = save(reached.where("origin != node").distinct().join(seen, ["origin", "node"], "left_anti"))
+        onward = blocked_join(frontier, edges, ["node"]).selectExpr("origin", "target AS node", "hops + 1 AS hops")
+        with temporary(onward.where("origin != node").distinct()) as reached:
+            # Once few pairs are reached, Spark broadcasts them, and the known paths need no shuffle.
+            new = save(reached.join(paths.join(reached, pair, "left_semi"), pair, "left_anti"))
         if not new.count:
             return paths
         paths, frontier = stack(paths, new.rows), new.rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
-from stewardlens.functions.joins import splittable_join
+from stewardlens.functions.joins import blocked_join, splittable_join
 from stewardlens.operators import events, workload
 from stewardlens.sources.scratch import materialize, save
 
@@ -38,15 +38,13 @@ def _pairs_by_joins(long_lists: DataFrame, short_pairs: DataFrame, min_statement
     rated = splittable_join(members, frequent_names, ["name"])
     firsts = rated.withColumnsRenamed({"name": "table_a", "frequent": "frequent_a"})
     seconds = rated.selectExpr("list_id", "name AS table_b", "frequent AS frequent_b").distinct()
-    both_frequent = firsts.where("frequent_a").join(seconds.where("frequent_b"), "list_id").where("table_a < table_b")
+    both_frequent = blocked_join(firsts.where("frequent_a"), seconds.where("frequent_b"), ["list_id"])
     others = (
-        short_pairs.select(PAIR)
-        .distinct()
-        .join(firsts, "table_a")
+        blocked_join(firsts, short_pairs.select(PAIR).distinct(), ["table_a"])
         .join(seconds, ["list_id", "table_b"])
         .where("NOT (frequent_a AND frequent_b)")
     )
-    return stack(both_frequent, others).select(short_pairs.columns)
+    return stack(both_frequent.where("table_a < table_b"), others).select(short_pairs.columns)
 
 
 def tables_read_together(query_history: DataFrame, min_statements: int = 3) -> DataFrame:
@@ -100,9 +98,10 @@ def _candidates(members: DataFrame, threshold: float, min_size: int) -> DataFram
     rare = splittable_join(members, rare_levels, ["owner", "popularity"])
     rare = materialize(rare.select("item", "owner", "size", "room"))
     rarest = rare.where(F.col("room") >= 2 * overlap_share * F.col("size"))
+    smaller = rarest.toDF("item", "small", "small_size", "small_room")
+    larger = rare.toDF("item", "large", "large_size", "large_room")
     return (
-        rarest.toDF("item", "small", "small_size", "small_room")
-        .join(rare.toDF("item", "large", "large_size", "large_room"), "item")
+        blocked_join(smaller, larger, ["item"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.least("small_room", "large_room") >= overlap_share * F.expr("small_size + large_size"))
         .selectExpr("small", "large", "small_size + large_size AS sizes")

@@ -95,9 +95,11 @@ given AS (
     SELECT event_id AS grant_event_id, params['catalog_name'] AS catalog_name, params['schema_name'] AS schema_name,
            params['grantee'] AS grantee, event_time AS granted_at
     FROM happenings WHERE succeeded AND action_name = 'updatePermissions' AND params['change'] = 'add')
-SELECT given.*, min(event_time) FILTER (event_time BETWEEN granted_at AND granted_at + INTERVAL 1 DAY) AS first_read
-FROM given NATURAL LEFT JOIN (SELECT *, user_email AS grantee FROM deliveries WHERE is_read)
-WHERE catalog_name || schema_name || grantee IS NOT NULL GROUP BY ALL
+SELECT given.*, if(event_time <= granted_at + INTERVAL 1 DAY, event_time, NULL) AS first_read
+FROM given ASOF LEFT JOIN (FROM deliveries WHERE is_read) seen
+    ON seen.catalog_name = given.catalog_name AND seen.schema_name = given.schema_name AND user_email = grantee
+    AND granted_at <= event_time
+WHERE given.catalog_name || given.schema_name || grantee IS NOT NULL
 """
 
 

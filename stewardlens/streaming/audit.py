@@ -227,16 +227,11 @@ class GrantFirstUse(Feed):
         self.uses = PartitionedTable(spark, files.join(self.folder, "current"), uses, "day")
 
     def select(self, rows: DataFrame) -> DataFrame:
-        is_read = F.col("action_name").isin(*events.READ_ACTIONS)
-        reader = F.struct(*schema_of("object_accessed"), F.col("user_email").alias("grantee"))
-        return (
-            events.accesses(rows, actions=[*events.READ_ACTIONS, "updatePermissions"])
-            .where((F.col("status_code") == events.SUCCESS) & (is_read | F.expr("request_params['change'] = 'add'")))
-            .withColumn("holder", F.when(is_read, reader).otherwise(F.struct(*events.parameters(*HOLDER_KEY))))
-            .withColumn("grant_event_id", F.when(~is_read, F.col("event_id")))
-            .selectExpr("grant_event_id", "holder.*", "event_time", "date(event_time) AS day")
-            .dropna(subset=HOLDER_KEY)
-        )
+        additions = events.permission_changes(rows).where(F.col("change") == "add")
+        grants = additions.selectExpr("event_id AS grant_event_id", *HOLDER_KEY, "event_time")
+        reads = events.reads(rows).select(*schema_of("object_accessed"), "user_email", "event_time")
+        both = stack(grants, reads.withColumnsRenamed({"user_email": "grantee"}))
+        return both.dropna(subset=HOLDER_KEY).withColumn("day", F.col("event_time").cast("date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = set(self.seen.append(batch, batch_id))

@@ -14,6 +14,7 @@ from tests import awkward, rows
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session far from UTC, in a zone with daylight saving, since no result may depend on the zone."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

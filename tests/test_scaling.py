@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stewardlens.functions.joins import splittable_join
+from stewardlens.functions.joins import blocked_join, splittable_join
 from stewardlens.plans import audit, lineage, usage
 from tests.comparing import physical_plan
 
@@ -68,3 +68,11 @@ def test_hot_key_is_split_where_a_plain_join_would_send_it_to_one_task(spark, co
 
     assert "skew=true" not in executed_plan(totals(facts.join(sizes, "key")))
     assert "skew=true" in executed_plan(totals(splittable_join(facts, sizes, ["key"])))
+
+
+def test_pairs_of_one_large_key_are_made_by_many_tasks_and_none_is_lost(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    left, right = (spark.range(size).selectExpr("id", "greatest(id, 7900) AS key") for size in (8000, 50))
+    per_task = blocked_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 7901 * 50
+    assert max(row["count"] for row in per_task) < 7901 * 50 / 3
