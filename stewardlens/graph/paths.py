@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stewardlens.functions.frames import stack
 from stewardlens.functions.joins import blocked_join, splittable_join
 from stewardlens.graph.basics import grouped
-from stewardlens.sources.scratch import iterate, save, temporary
+from stewardlens.sources.scratch import iterate, materialize, save, temporary
 
 # Paths are doubled only while that produces at most this many rows per known path, or few rows in all.
 MAX_GROWTH = 4
@@ -113,7 +113,8 @@ def earliest_arrivals(flows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
 
     def relax(reached: DataFrame) -> DataFrame:
-        improved = reached.where("active").selectExpr("node AS source", "since")
+        # Saved on their own, a few improved nodes are broadcast, and the flows need no shuffle.
+        improved = materialize(reached.where("active").selectExpr("node AS source", "since"))
         offers = flows.join(improved, "source").where("time >= since").selectExpr("target AS node", "time AS since")
         both = stack(reached.selectExpr("node", "since", "since AS held"), offers)
         return grouped(both, ["node"], "min(since) AS since", "min(since) IS DISTINCT FROM min(held) AS active")

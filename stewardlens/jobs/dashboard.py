@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from stewardlens.functions.frames import decimals_as_doubles, stack
 from stewardlens.functions.times import DateRange, within
 from stewardlens.operators import audit, freshness, lineage, ownership, permissions, usage, workload
-from stewardlens.session import in_parallel
-from stewardlens.sources.catalog import write_folders
+from stewardlens.sources.catalog import write_folder, write_folders
 from stewardlens.sources.reader import read_tables
 from stewardlens.sources.relations import (
     AUDIT_LOG,
@@ -81,9 +80,16 @@ def ownership_page(
 ) -> DataFrame:
     """Store the ownership page and its three detail tables below `output`, and return its figures.
 
-    Selecting an `owner` narrows the schema count and the schema list, and nothing else.
+    Selecting an `owner` narrows the schema count and the schema list, and nothing else. The figures on grants
+    and tables are counted from the stored details, so the two always agree.
     """
-    schemas, grants, tables = _ownership_datasets(spark, source, as_of).values()
+    schemas, all_grants, all_tables = _ownership_datasets(spark, source, as_of).values()
+    details = {
+        "schema_details": ownership.schema_details(schemas, owner),
+        "permission_details": permissions.permission_details(all_grants),
+        "freshness_details": freshness.freshness_details(all_tables),
+    }
+    _, grants, tables = write_folders(spark, output, details).values()
     widget = Layout({"label": "string", "series": "string", "value": "bigint"}).widget
     figures = stack(
         widget("owner_facet", ownership.owner_facet(schemas), label="business_owner", value="match_count"),
@@ -105,13 +111,7 @@ def ownership_page(
             value="table_count",
         ),
     )
-    page = {
-        "ownership_page": figures,
-        "schema_details": ownership.schema_details(schemas, owner),
-        "permission_details": permissions.permission_details(grants),
-        "freshness_details": freshness.freshness_details(tables),
-    }
-    return write_folders(spark, output, page)["ownership_page"]
+    return write_folder(figures, output, "ownership_page")
 
 
 def access_page(
@@ -144,17 +144,17 @@ def access_page(
             value="event_count",
         ),
     )
-    page = {"access_page": figures, "audit_details": audit.audit_details(trail, dates)}
-    return write_folders(spark, output, page)["access_page"]
+    write_folder(audit.audit_details(trail, dates), output, "audit_details")
+    return write_folder(figures, output, "access_page")
 
 
 def lineage_usage_page(spark: SparkSession, source: str, output: str, catalog: str, as_of: datetime) -> DataFrame:
     """Store the lineage and usage page and its detail table below `output`, and return its figures.
 
-    The newest lineage events are picked once, so all lineage widgets agree.
+    The lineage widgets count the stored detail table, so they all see the same newest events.
     """
     newest_events, activity, consumption = _activity_datasets(spark, source, catalog, as_of).values()
-    events, activity = in_parallel(spark, materialize, [newest_events, activity])
+    events = write_folder(lineage.lineage_details(newest_events), output, "lineage_details")
     widget = Layout({"figure_date": "date", "label": "string", "value": "double"}).widget
     figures = stack(
         widget("most_derived_tables", lineage.events_per_target(events), label=lineage.TARGET, value="edge_count"),
@@ -173,5 +173,4 @@ def lineage_usage_page(spark: SparkSession, source: str, output: str, catalog: s
             "daily_query_volume", workload.daily_query_volume(activity), figure_date="query_date", value="query_count"
         ),
     )
-    page = {"lineage_usage_page": figures, "lineage_details": lineage.lineage_details(events)}
-    return write_folders(spark, output, page)["lineage_usage_page"]
+    return write_folder(figures, output, "lineage_usage_page")

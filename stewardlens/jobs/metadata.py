@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stewardlens.functions.names import SCHEMA_KEY
 from stewardlens.operators import lineage, metadata, workload
 from stewardlens.sources import files
-from stewardlens.sources.catalog import write_folders
+from stewardlens.sources.catalog import write_folder
 from stewardlens.sources.incremental import Combine, EventLedger, MergedTable, key_bucket
 from stewardlens.sources.relations import SCHEMA_PRIVILEGES, SCHEMA_TAGS, SCHEMATA, TABLE_LINEAGE, Relation
 from stewardlens.sources.scratch import materialize, save
@@ -61,8 +61,7 @@ def apply_grants(
     A request that cannot be granted does not stop the run. It goes to `<output>/failed_grants`.
     """
     checked = save(metadata.check_grants(requests, schemata), counting="failure IS NOT NULL")
-    report = {"failed_grants": checked.rows.where("failure IS NOT NULL").drop("seq")}
-    failures = write_folders(requests.sparkSession, output, report)["failed_grants"]
+    failures = write_folder(checked.rows.where("failure IS NOT NULL").drop("seq"), output, "failed_grants")
     if checked.count:
         log.warning("%d grant requests failed; see %s", checked.count, files.join(output, "failed_grants"))
     granted = checked.rows.where("failure IS NULL")

@@ -75,12 +75,14 @@ class Catalog:
         return self.spark.table(registered)
 
 
-def write_folders(spark: SparkSession, output: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Create or replace one Parquet folder per named table below `output`, and return them as stored."""
+def write_folder(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Create or replace the Parquet folder `<output>/<name>`, and return it as stored."""
+    spark = rows.sparkSession
+    path = _replaceable(spark, files.join(output, _storable(name)))
+    rows.write.parquet(path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path)
 
-    def write(name: str) -> DataFrame:
-        path = _replaceable(spark, files.join(output, _storable(name)))
-        tables[name].write.parquet(path, mode="overwrite")
-        return spark.read.schema(tables[name].schema).parquet(path)
 
-    return dict(zip(tables, in_parallel(spark, write, tables), strict=True))
+def write_folders(spark: SparkSession, output: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """`write_folder` for several named tables, side by side."""
+    return dict(in_parallel(spark, lambda name: (name, write_folder(tables[name], output, name)), tables))
