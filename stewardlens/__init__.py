@@ -3,5 +3,3 @@
 Given catalog snapshots and activity logs as ordinary tables, the library reports who owns what, who may
 read it, who did, what derives from it and what it costs.
 """
-
-__version__ = "0.1.0"

@@ -61,4 +61,4 @@ class DailyConsumption:
 
     def read(self) -> DataFrame:
         """The table as stored now. `last_run` is the latest run that brought a group a record."""
-        return self.table.read().drop("usage_month", "last_ingested")
+        return self.table.read().drop("usage_month")

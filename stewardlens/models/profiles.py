@@ -1,7 +1,5 @@
 """Grouping users by their mix of catalog actions."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +10,7 @@ from stewardlens.operators.events import ACCESS_ACTIONS
 from stewardlens.sources.scratch import materialize
 
 MAX_ITERATIONS = 200
+MAX_ATTEMPTS = 20
 
 # The centres count as settled once none moves further than this.
 TOLERANCE = 1e-5
@@ -45,7 +44,7 @@ def user_access_profiles(audit: DataFrame, profiles: int = 4, min_events: int =
     mean_mix = F.array(*(F.avg(F.col("mix")[index]) for index in range(len(ACCESS_ACTIONS))))
 
     # The starting centres are drawn at random and can leave a cluster empty; each retry draws more of them.
-    for attempt in count():
+    for attempt in range(MAX_ATTEMPTS):
         if wanted < 2:
             assigned = points.withColumn("prediction", F.lit(0))
         else:
@@ -54,6 +53,8 @@ def user_access_profiles(audit: DataFrame, profiles: int = 4, min_events: int =
         clusters = assigned.groupBy("prediction").agg(F.count("*").alias("users"), mean_mix.alias("mean")).collect()
         if len(clusters) == wanted:
             break
+    else:
+        raise RuntimeError(f"k-means left one of {wanted} profiles empty in each of {MAX_ATTEMPTS} attempts")
 
     clusters.sort(key=lambda cluster: (-cluster.users, cluster.mean))
     labels = F.lit([cluster.prediction for cluster in clusters]).cast("array<int>")

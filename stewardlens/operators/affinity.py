@@ -30,21 +30,25 @@ def _pairs_in_place(lists: DataFrame) -> DataFrame:
 def _pairs_by_joins(long_lists: DataFrame, short_pairs: DataFrame, min_statements: int) -> DataFrame:
     """What long lists add to the pairs that can reach the threshold.
 
-    Such a pair occurs in some short list, or else both its tables reach the threshold in long lists alone.
+    A table is frequent if it reaches the threshold in long lists alone. Only those are paired within a list.
+    Any other pair also needs a short list, and is looked up from its rare table, which few long lists hold.
     """
     named_lists = long_lists.withColumn("list_id", F.unhex(F.sha2(F.to_json("tables"), 256)))
     members = materialize(named_lists.selectExpr("list_id", "explode(tables) AS name", "executed_by", "statements"))
     frequent_names = members.groupBy("name").agg((F.sum("statements") >= min_statements).alias("frequent"))
     rated = splittable_join(members, frequent_names, ["name"])
-    firsts = rated.withColumnsRenamed({"name": "table_a", "frequent": "frequent_a"})
-    seconds = rated.selectExpr("list_id", "name AS table_b", "frequent AS frequent_b").distinct()
-    both_frequent = blocked_join(firsts.where("frequent_a"), seconds.where("frequent_b"), ["list_id"])
-    others = (
-        blocked_join(firsts, short_pairs.select(PAIR).distinct(), ["table_a"])
-        .join(seconds, ["list_id", "table_b"])
-        .where("NOT (frequent_a AND frequent_b)")
+    partners = rated.selectExpr("list_id", "name AS partner", "frequent AS frequent_partner").distinct()
+    both_frequent = blocked_join(rated.where("frequent"), partners.where("frequent_partner"), ["list_id"])
+    looked_up = (
+        short_pairs.selectExpr("stack(2, table_a, table_b, table_b, table_a) AS (name, partner)")
+        .distinct()
+        .join(rated.where("NOT frequent"), "name")
+        .join(partners, ["list_id", "partner"])
+        .where("frequent_partner OR name < partner")
+    )
+    return stack(both_frequent.where("name < partner"), looked_up).selectExpr(
+        "least(name, partner) AS table_a", "greatest(name, partner) AS table_b", "executed_by", "statements"
     )
-    return stack(both_frequent.where("table_a < table_b"), others).select(short_pairs.columns)
 
 
 def tables_read_together(query_history: DataFrame, min_statements: int = 3) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Questions about the whole lineage graph. These run Spark jobs when called; see `graph`.
+"""Questions about the whole lineage graph. These run Spark jobs when called; see `stewardlens.graph`.
 
 The graph has one edge for each pair of different tables that the log ever shows as source and target. It may
 have cycles, and there is no limit on depth.

@@ -17,7 +17,7 @@ from stewardlens.sources.files import WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folder of intermediate results of each Spark application that this process has run.
+# For each shared folder, the folder that this process has made in it for intermediate results.
 _intermediates: dict[str, WorkFolder] = {}
 
 
@@ -39,13 +39,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
 
 
 def _step_folder(spark: SparkSession) -> WorkFolder:
-    parent = _intermediates.setdefault(spark.sparkContext.applicationId, scratch_folder(spark, "steps"))
+    parent = _intermediates.setdefault(shared_folder(spark), scratch_folder(spark, "steps"))
     return WorkFolder(spark, parent.path, "step")
 
 
 def release_intermediates(spark: SparkSession) -> None:
     """Delete the intermediate results that this process saved. DataFrames that rest on them become unusable."""
-    if folder := _intermediates.pop(spark.sparkContext.applicationId, None):
+    if folder := _intermediates.pop(shared_folder(spark), None):
         folder.remove()
 
 

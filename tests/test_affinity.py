@@ -16,7 +16,8 @@ def test_tables_read_together_matches_brute_force_for_short_and_long_lists(table
     names = [f"t{number}" for number in range(60)]
     lists = [dice.choices([*names[:14], None], k=dice.randrange(5)) for _ in range(120)]
     lists += [dice.sample(names, size) for size in (16, 17, 25, 30, 40)]
-    lists += [lists[-2], lists[-2][::-1], [f"rare{number}" for number in range(20_000)] + names[:2]]
+    lists += [names[55:57], names[55:57], [*names[55:57], *(f"filler{number}" for number in range(20))]]
+    lists += [lists[-5], lists[-5][::-1], [f"rare{number}" for number in range(20_000)] + names[:2]]
     runs = [(dice.choice(["ann", "bob", None]), sources) for sources in lists]
 
     read_sets = [(user, set(sources) - {None}) for user, sources in runs if any(sources)]

@@ -37,6 +37,15 @@ def test_writing_a_table_replaces_its_rows_and_columns_but_not_its_schema(spark,
     assert spark.catalog.getDatabase("replacing__books").description == "The owner's \\ first comment"
 
 
+def test_table_can_be_written_elsewhere_after_its_old_folder_is_gone(spark, amounts, tmp_path):
+    first = files.WorkFolder(spark, str(tmp_path), "first")
+    Catalog(spark, "moving", first.path).write_table(amounts(("a", 1, MONDAY)), "books", "entries")
+    first.remove()
+    moved = Catalog(spark, "moving", f"{tmp_path}/new home").write_table(amounts(("b", 2, MONDAY)), "books", "entries")
+    assert_rows(moved, [("b", 2, MONDAY)])
+    assert list((tmp_path / "new home/moving/books/entries").glob("*.parquet"))
+
+
 def test_table_without_rows_exists(spark, amounts, tmp_path):
     stored = Catalog(spark, "hollow", str(tmp_path)).write_table(amounts(), "books", "entries")
     assert (stored.columns, stored.count()) == (list(COLUMNS), 0)
