@@ -64,24 +64,22 @@ def read_tables(spark: SparkSession, source: str, *relations: Relation) -> list[
     return in_parallel(spark, lambda one: read_table(spark, one, locate(spark, source, one)), relations)
 
 
-def read_stream(
-    spark: SparkSession, relation: Relation, path: str, max_batch_bytes: int | None = None
-) -> DataFrame:
-    """Stream the files that arrive at `path`, with the relation's declared schema.
+def read_stream(spark: SparkSession, relation: Relation, location: str, max_batch_bytes: int) -> DataFrame:
+    """Stream the files that arrive at a path, with the relation's declared schema, or those of a stored table.
 
     A stream would read a missing column as nulls, so the Parquet files that are already there are checked.
     """
-    file_format = _file_format(path)
-    if file_format == "parquet" and any(name[0] not in "._" for name in files.list_names(spark, path)):
-        read_table(spark, relation, path)
-    options = dict(READ_OPTIONS.get(file_format, {}))
-    if max_batch_bytes:
-        options["maxBytesPerTrigger"] = str(max_batch_bytes)
-    if files.is_file(spark, path):
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    if not _is_path(location):
+        return conform(reader.table(location), relation)
+    file_format = _file_format(location)
+    if file_format == "parquet" and any(name[0] not in "._" for name in files.list_names(spark, location)):
+        read_table(spark, relation, location)
+    if files.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches it.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return spark.readStream.load(path, file_format, ddl(relation.columns), **options)
+        folder, _, name = location.rpartition("/")
+        location = f"{folder}/{{{name}}}"
+    return reader.load(location, file_format, ddl(relation.columns), **READ_OPTIONS.get(file_format, {}))
 
 
 def conform(frame: DataFrame, relation: Relation) -> DataFrame:

@@ -45,7 +45,7 @@ class Feed(ABC):
     def start(
         self, source: str, every: timedelta | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> StreamingQuery:
-        """Follow the log's files in the folder `source` at an interval or, without one, until none is new."""
+        """Follow the log's files in `source` at an interval or, without one, until none is new."""
         arriving = read_stream(self.spark, self.log, locate(self.spark, source, self.log), max_batch_bytes)
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.select(arriving).writeStream.foreachBatch(self.store).trigger(**trigger)

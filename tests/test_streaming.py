@@ -82,6 +82,17 @@ def test_feed_starts_on_an_empty_folder_and_reads_a_log_divided_by_date(spark, t
     assert_rows(feed.run(f"{tmp_path}/in").select("event_date"), [(NOW.date(),)])
 
 
+def test_feed_follows_json_files_and_stored_tables_alike(spark, table, tmp_path):
+    log = table(AUDIT_LOG, event(), event(user_identity=None, params={"name": "orders"}))
+    log.write.json(f"{tmp_path}/in/audit_log.json")
+    spark.sql("CREATE SCHEMA arriving")
+    log.write.saveAsTable("arriving.audit_log")
+
+    from_files = AuditArchive(spark, f"{tmp_path}/from_files").run(f"{tmp_path}/in")
+    assert from_files.count() == 2
+    assert_rows(AuditArchive(spark, f"{tmp_path}/from_table").run("arriving"), from_files)
+
+
 def test_very_late_refusal_completes_an_alert_across_midnight(spark, tmp_path):
     midnight, minute = datetime(2025, 3, 5), timedelta(minutes=1)
     refusals = [event(midnight + offset * minute, status=403) for offset in (-5, -1, 0, 1, 4)]
