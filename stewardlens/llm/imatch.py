@@ -17,13 +17,16 @@ from stewardlens.sources.scratch import save
 
 # ln(documents / documents with the term): from one document in 20 to one in 500.
 IDF_BAND = (math.log(20), math.log(500))
-# The share of the lexicon in each random subset. Dense subsets survive small edits and sparse ones large edits,
-# so the number of equal signatures falls gradually as two texts drift apart.
-SUBSET_SHARES = tuple(share for share in (1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 32, 1 / 64) for _ in range(4))
+# The random subsets hold 1/2, 1/4 and so on of the lexicon. Dense ones survive small edits and sparse ones large
+# edits, so the number of equal signatures falls gradually as two texts drift apart.
+SUBSETS_PER_SHARE = 6
+SUBSET_SHARES = tuple(2.0**-halvings for halvings in range(1, 10) for _ in range(SUBSETS_PER_SHARE))
 # With fewer lexicon terms than this, unrelated texts would collide, so the main signature takes all of their terms.
 MIN_TERMS = 5
 MAX_BROADCAST_TERMS = 1_000_000
 
+_HASH_SEED = 42
+
 
 def _terms() -> Column:
     """The distinct lower-case words of a text. The first element is always the empty string."""
@@ -46,19 +49,13 @@ def _subset_signature(number: int, share: float) -> Column:
     """A hash of the terms in one random subset, or the empty string if the text has none of them."""
     limit = round(share * 2**32) - 2**31
     subset = F.filter("terms", lambda term: F.hash(term, F.lit(number)) < limit)
-    return F.transform(F.array(subset), lambda kept: F.when(F.size(kept) > 0, _digest(kept)).otherwise(""))[0]
-
-
-def _digest(terms: Column) -> Column:
-    return F.lower(F.hex(F.xxhash64(terms)))
+    # The hash of an empty array is the seed, so subtracting that leaves no digits.
+    digits = F.hex((F.hash(subset).cast("long") - _HASH_SEED).bitwiseAND(0xFFFFFFFF))
+    return F.ltrim(digits, F.lit("0"))
 
 
 def fingerprints(
-    docs: DataFrame,
-    lexicon: DataFrame,
-    keys: Sequence[str] = ("doc_id",),
-    carried: Sequence[str] = (),
-    subset_shares: Sequence[float] = SUBSET_SHARES,
+    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), carried: Sequence[str] = ()
 ) -> DataFrame:
     """The `keys` and `carried` columns of each row, and the `fingerprint` of its text: signatures joined by colons.
 
@@ -84,15 +81,19 @@ def fingerprints(
         F.first("_carried", ignorenulls=True).alias("_carried"),
         F.count("_carried").alias("_copies"),
     )
-    main = F.when(F.size("terms") >= MIN_TERMS, _digest(F.col("terms"))).otherwise(_digest(F.col("_all_terms")))
-    fingerprint = F.concat_ws(":", main, *(_subset_signature(*subset) for subset in enumerate(subset_shares)))
+    main = F.hex(F.when(F.size("terms") >= MIN_TERMS, F.xxhash64("terms")).otherwise(F.col("_all_terms")))
+    fingerprint = F.lower(F.concat_ws(":", main, *(_subset_signature(*subset) for subset in enumerate(SUBSET_SHARES))))
     signed = rows.select(*keys, "_carried.*", fingerprint.alias("fingerprint"), "_copies")
     return signed.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of two fingerprints' signatures that are equal, from 0 to 1. Those empty in both do not count."""
+    """An estimate, from 0 to 1, of the share of their lexicon terms that two fingerprinted texts have in common.
+
+    Each time the differing terms halve, the subsets of one more share come to agree. Equal fingerprints give 1.
+    """
     compared = F.zip_with(
         F.split(left, ":"), F.split(right, ":"), lambda one, other: F.when(F.concat(one, other) != "", one == other)
     )
-    return F.size(F.filter(compared, lambda equal: equal)) / F.size(F.array_compact(compared))
+    agreeing, filled = F.size(F.filter(compared, lambda equal: equal)), F.size(F.array_compact(compared))
+    return (1 - F.pow(0.5, agreeing / SUBSETS_PER_SHARE)) / (1 - F.pow(0.5, filled / SUBSETS_PER_SHARE))

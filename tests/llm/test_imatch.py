@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,11 +34,13 @@ def test_order_case_and_terms_outside_the_band_do_not_matter(spark, lexicon):
     assert likeness_to_first(spark, lexicon, text, reordered, f"{text} {text} unheardof ka lo") == [1, 1, 1]
 
 
-def test_likeness_falls_as_edits_grow(spark, lexicon):
-    text = CORPUS[0][1]
-    edited = [with_changed_words(text, changes, seed=1) for changes in (15, 75)]
-    same, slightly, heavily, unrelated = likeness_to_first(spark, lexicon, text, *edited, CORPUS[1][1])
-    assert same == 1 > slightly > heavily > unrelated == 0
+@pytest.mark.parametrize("changes", [15, 75, 150])
+def test_likeness_estimates_the_share_of_common_lexicon_terms(spark, lexicon, changes):
+    text, terms = prose(0, 600), {row.term for row in lexicon.collect()}
+    edited = [with_changed_words(text, 4 * changes, seed) for seed in range(30)]
+    shares = [len(terms.intersection(copy.split())) / len(terms.intersection(text.split())) for copy in edited]
+    same, *estimates = likeness_to_first(spark, lexicon, text, *edited)
+    assert same == 1 and mean(estimates) == pytest.approx(mean(shares), abs=0.15)
 
 
 def test_texts_without_lexicon_terms_are_still_told_apart(spark, lexicon):
