@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A many-to-many join pairs about this many left rows of a key with its right rows in one task.
-BLOCK_ROWS = 32
+# A many-to-many join pairs about this many rows from each side of a key in one tile.
+BLOCK_ROWS = 128
+PAIRS_PER_TASK = 5_000_000
 
 
 def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -18,19 +19,29 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def blocked_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def blocked_join(left: DataFrame, right: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
     """A many-to-many inner join that spreads the pairs of a large key over many tasks.
 
-    Adaptive execution sizes tasks by their input, so it misses a key whose few rows make many pairs. Here the
-    left rows of such a key are dealt into blocks by their hash, so they should be distinct, and its right rows
-    are sent to each block.
+    Adaptive execution sizes tasks by their input, so it misses a key whose few rows make many pairs. Here each
+    side of such a key is dealt into blocks by the rows' hash, so they should be distinct, and every two blocks
+    meet in a tile of their own. The number of `tasks` is fixed, which keeps Spark from merging the tiles again.
+    Unless it is given, the pairs are counted first to choose it.
     """
-    large = left.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks")).where("_blocks > 1")
-
-    def placed(side: DataFrame, block: Column) -> DataFrame:
-        sized = splittable_join(side, large, keys, "left").fillna({"_blocks": 1})
-        return sized.withColumn("_block", block).drop("_blocks")
-
-    dealt = placed(left, F.pmod(F.hash(*left.columns), "_blocks"))
-    copied = placed(right, F.expr("explode(sequence(0, _blocks - 1))"))
-    return dealt.join(copied.hint("merge"), [*keys, "_block"]).drop("_block")
+    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
+    sizes = sides.groupBy(keys).agg(F.expr("count_if(_left) AS _row"), F.expr("count_if(NOT _left) AS _column"))
+    if tasks is None:
+        pairs = sizes.selectExpr("coalesce(sum(1D * _row * _column), 0)").first()[0]
+        tasks = max(left.sparkSession.sparkContext.defaultParallelism, int(pairs // PAIRS_PER_TASK))
+    large = sizes.where(f"least(_row, _column) > 0 AND greatest(_row, _column) > {BLOCK_ROWS}")
+    grids = large.select(*keys, *(F.ceil(F.col(axis) / BLOCK_ROWS).alias(f"{axis}s") for axis in ("_row", "_column")))
+
+    def tiled(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        sized = splittable_join(side, grids, keys, "left").fillna({"_rows": 1, "_columns": 1})
+        return sized.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), f"{dealt}s").alias(dealt),
+            F.expr(f"explode(sequence(0, {copied}s - 1))").alias(copied),
+        ).repartition(tasks, *tile)
+
+    tile = [*keys, "_row", "_column"]
+    return tiled(left, "_row", "_column").join(tiled(right, "_column", "_row").hint("merge"), tile).drop(*tile[-2:])

@@ -127,9 +127,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     members = materialize(splittable_join(distinct, popularity, ["item"]))
 
     shareable = members.where("popularity > 1").select("owner", "item")
+    candidates = materialize(_candidates(members, threshold, min_size))
     return (
-        _candidates(members, threshold, min_size)
-        .join(shareable.toDF("small", "item"), "small")
+        blocked_join(candidates, shareable.toDF("small", "item"), ["small"])
         .join(shareable.toDF("large", "item"), ["large", "item"])
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("shared"))
