@@ -1,52 +1,72 @@
-"""Counting the ancestors of every node exactly.
+"""Counting the ancestors of every node exactly, while listing as few of them as possible.
 
-That takes listing the pairs of ancestor and descendant, and a hub pairs everything above it with everything
-below it. So the largest hubs are set aside and each gets a bit. A node is marked with the hubs that it `feeds`
-and is `fed_by`; one node reaches another through a hub exactly if those marks overlap, which can be counted per
-mark. Only the pairs that are linked without any hub are listed.
+A node with one source inherits that source's figures, so ancestors are searched for only from *heads*: the nodes
+where paths begin or merge. A head's search stops at *hubs*, the nodes with many targets. What lies above hubs is
+listed once for each set of hubs that some head meets, however many heads meet that set.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stewardlens.functions.frames import literal_rows, stack
+from stewardlens.functions.frames import stack
+from stewardlens.functions.joins import blocked_join, splittable_join
 from stewardlens.graph.basics import degrees, grouped, reversed_edges
-from stewardlens.graph.paths import shortest_paths
-from stewardlens.sources.scratch import materialize, save
-
-# A hub joins at least this many pairs of neighbours, and at least this many per node of the graph.
-HUB_PAIRS = 100
-HUB_PAIRS_PER_NODE = 0.25
-
-# Further hubs stay in the graph like any other node. This bounds the number of marks at 1024.
-MAX_HUBS = 10
-
-
-def _marked_by_hubs(edges: DataFrame, nodes: DataFrame, hubs: list[str]) -> DataFrame:
-    """Each node's marks, and the `ancestors`, `roots` and `nearest` root that reach it through a hub."""
-    numbered = [(hub, 1 << place) for place, hub in enumerate(hubs)]
-    bits = literal_rows(edges.sparkSession, numbered, {"origin": "string", "bit": "int"})
-    themselves = bits.selectExpr("origin", "origin AS node", "0 AS hops")
-    above, below = (stack(shortest_paths(way, bits), themselves) for way in (reversed_edges(edges), edges))
-
-    roots_above = above.join(nodes.where("is_root"), "node")
-    per_hub = bits.join(grouped(roots_above, ["origin"], "min(struct(hops, node AS root)) AS best"), "origin", "left")
-    feeding = grouped(above.join(F.broadcast(bits), "origin"), ["node"], "bit_or(bit) AS feeds")
-    fed = grouped(
-        below.join(F.broadcast(per_hub), "origin"),
-        ["node"],
-        "bit_or(bit) AS fed_by",
-        "min(struct(best.hops + hops AS hops, best.root)) FILTER (WHERE best IS NOT NULL) AS nearest",
-    )
-    marked = materialize(nodes.join(feeding, "node", "left").join(fed, "node", "left").fillna(0))
-    tallies = grouped(marked, ["feeds"], "count(*) AS ancestors", "count_if(is_root) AS roots").collect()
+from stewardlens.graph.paths import climb, shortest_paths
+from stewardlens.session import in_parallel
+from stewardlens.sources.scratch import materialize
+
+HUB_TARGETS = 32
+
+
+def _heads(nodes: DataFrame, single_links: DataFrame) -> DataFrame:
+    """Every `node` with the head that it inherits from, as `origin`, and the `steps` up to it.
+
+    In a ring that nothing leads into, the least node is made the head.
+    """
+    climbed = climb(single_links)
+    heads, heirs = nodes.where("in_degree != 1").select("node"), climbed.rows.where("NOT climbing")
+    if climbed.count:
+        circling = climbed.rows.where("climbing")
+        on_rings = circling.join(circling.selectExpr("top AS node").distinct(), "node")
+        ring_heads = on_rings.selectExpr("least AS node").distinct()
+        opened = single_links.join(circling, "node", "left_semi").join(ring_heads, "node", "left_anti")
+        heads, heirs = stack(heads, ring_heads), stack(heirs, climb(opened).rows)
+    themselves = heads.selectExpr("node", "node AS origin", "0L AS steps")
+    return materialize(stack(themselves, heirs.selectExpr("node", "top AS origin", "steps")))
+
+
+def _upward(edges: DataFrame, origins: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `origin` with itself and each of its ancestors as `node`, the `hops` between, and what kind that is."""
+    paths = shortest_paths(reversed_edges(edges), origins)
+    both = stack(paths, origins.selectExpr("origin", "origin AS node", "0 AS hops"))
+    return materialize(splittable_join(both, nodes.select("node", "is_root", "is_hub"), ["node"]))
+
 
-    def reaching(kind: str) -> Column:
-        per_mark = [sum(tally[kind] for tally in tallies if tally.feeds & mark) for mark in range(1 << len(hubs))]
-        return F.get(F.lit(per_mark).cast("array<bigint>"), "fed_by")
+def _beyond_hubs(own: DataFrame, above_hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each `origin` a digest of the `hubs` that it meets; and for each digest, every `node` at or above those."""
+    met = own.where("is_hub")
+    digest = "struct(bit_xor(xxhash64(1, node)) AS one, bit_xor(xxhash64(2, node)) AS other) AS hubs"
+    groups = materialize(grouped(met, ["origin"], digest))
+    members = splittable_join(met, groups, ["origin"]).selectExpr("hubs", "node AS origin").distinct()
+    shared = blocked_join(members, above_hubs, ["origin"]).select("hubs", "node", "is_root").distinct()
+    return groups, materialize(shared)
 
-    counted_itself = F.expr("int(feeds & fed_by != 0)")
-    return marked.withColumns({"ancestors": reaching("ancestors") - counted_itself, "roots": reaching("roots")})
+
+def _nearest_roots(own: DataFrame, above_hubs: DataFrame) -> DataFrame:
+    def nearest(paths: DataFrame) -> DataFrame:
+        return grouped(paths, ["origin"], "min(struct(hops, node)) AS nearest")
+
+    of_hubs = nearest(above_hubs.where("is_root")).withColumnRenamed("origin", "node")
+    through_hubs = splittable_join(own.where("is_hub"), of_hubs, ["node"])
+    through_hubs = through_hubs.selectExpr("origin", "nearest.node", "hops + nearest.hops AS hops")
+    return nearest(stack(own.where("is_root"), through_hubs))
+
+
+def _new_steps(heads: DataFrame, returning: DataFrame, single_links: DataFrame) -> DataFrame:
+    """Add `added`: how many nodes on the way down from the head are not `returning`, that is, its ancestors too."""
+    affected = splittable_join(heads.where("steps > 0"), returning.select("origin").distinct(), ["origin"], "left_semi")
+    leaving = single_links.join(affected, "node", "left_semi").join(returning, "node", "left_anti")
+    known = stack(returning.selectExpr("node", "0L AS added"), climb(leaving).rows.selectExpr("node", "steps AS added"))
+    return heads.join(known, "node", "left").selectExpr("node", "origin", "steps", "coalesce(added, steps) AS added")
 
 
 def ancestries(edges: DataFrame) -> DataFrame:
@@ -55,30 +75,36 @@ def ancestries(edges: DataFrame) -> DataFrame:
     A root has no incoming edge. Of equally near roots, the least is named.
     """
     edges = materialize(edges)
-    graph = save(degrees(edges).selectExpr("node", "in_degree = 0 AS is_root", "1D * in_degree * out_degree AS pairs"))
-    large = graph.rows.where(F.col("pairs") >= max(HUB_PAIRS, HUB_PAIRS_PER_NODE * graph.count))
-    hubs = [row.node for row in large.orderBy(F.desc("pairs"), "node").take(MAX_HUBS)]
-    nodes = _marked_by_hubs(edges, graph.rows, hubs) if hubs else graph.rows.selectExpr("*", "0 AS feeds")
-
-    paths = shortest_paths(edges.where(~F.col("source").isin(hubs) & ~F.col("target").isin(hubs)))
-    found = grouped(
-        paths.join(nodes.selectExpr("node AS origin", "is_root", "feeds AS origin_feeds"), "origin"),
-        ["node", "origin_feeds"],
-        "count(*) AS ancestors",
-        "count_if(is_root) AS roots",
-        "min(struct(hops, origin AS root)) FILTER (WHERE is_root) AS nearest",
+    is_hub = f"in_degree > 0 AND out_degree >= {HUB_TARGETS} AS is_hub"
+    nodes = materialize(degrees(edges).selectExpr("node", "in_degree", "in_degree = 0 AS is_root", is_hub))
+    links = edges.selectExpr("target AS node", "source AS parent")
+    single_links = splittable_join(links, nodes.where("in_degree = 1"), ["node"], "left_semi")
+    heads, hubs = _heads(nodes, single_links), nodes.where("is_hub").selectExpr("node AS origin")
+
+    below_hubs = splittable_join(edges, hubs.toDF("target"), ["target"], "left_anti")
+    searches = [(below_hubs, heads.where("steps = 0").select("origin")), (edges, hubs)]
+    own, above_hubs = in_parallel(edges.sparkSession, lambda search: _upward(*search, nodes), searches)
+    groups, shared = _beyond_hubs(own, above_hubs)
+
+    def with_hubs(pairs: DataFrame, how: str) -> DataFrame:
+        return splittable_join(splittable_join(pairs, groups, ["origin"], "left"), shared, ["hubs", "node"], how)
+
+    tallies = ("count(*) AS members", "count_if(is_root) AS roots")
+    parts = stack(
+        grouped(with_hubs(own, "left_anti"), ["origin"], *tallies),
+        splittable_join(groups, grouped(shared, ["hubs"], *tallies), ["hubs"]),
+        _nearest_roots(own, above_hubs),
     )
-    if hubs:
-        is_new = "int(origin_feeds & fed_by = 0)"
-        beside_hubs = found.join(nodes.select("node", "fed_by"), "node").selectExpr(
-            "node", f"ancestors * {is_new} AS ancestors", f"roots * {is_new} AS roots", "nearest"
-        )
-        found = stack(beside_hubs, nodes.where("NOT is_root"))
-    return grouped(
-        found,
-        ["node"],
-        "sum(ancestors) AS ancestor_count",
-        "sum(roots) AS root_count",
-        "min(nearest).root AS nearest_root",
-        "min(nearest).hops AS root_hops",
+    figures = grouped(parts, ["origin"], "sum(members) AS members", "sum(roots) AS roots", "min(nearest) AS nearest")
+
+    heirs = heads.where("steps > 0")
+    returning = stack(heirs.join(own, ["origin", "node"], "left_semi"), with_hubs(heirs, "left_semi"))
+    placed = _new_steps(heads, materialize(returning.select("origin", "node").distinct()), single_links)
+    inherited = splittable_join(placed, figures, ["origin"]).selectExpr(
+        "node",
+        "members + added - 1 AS ancestor_count",
+        "roots AS root_count",
+        "nearest.node AS nearest_root",
+        "CAST(nearest.hops + steps AS int) AS root_hops",
     )
+    return inherited.where("ancestor_count > 0")

@@ -1,73 +1,82 @@
 """Shortest, longest and time-respecting paths."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
 from stewardlens.functions.joins import blocked_join, splittable_join
 from stewardlens.graph.basics import grouped
-from stewardlens.sources.scratch import iterate, materialize, save, temporary
+from stewardlens.session import in_parallel
+from stewardlens.sources.scratch import Pile, Saved, iterate, save, temporary
 
-# Paths are doubled only while that produces at most this many rows per known path, or few rows in all.
-MAX_GROWTH = 4
-FEW_ROWS = 1_000_000
 
+def _fewest_hops(paths: DataFrame) -> DataFrame:
+    return grouped(paths, ["origin", "node"], "min(hops) AS hops")
 
-def _cheap_to_double(paths: DataFrame) -> bool:
-    ends = paths.selectExpr("stack(2, node, 1D, 0D, origin, 0D, double(jump)) AS (node, arriving, leaving)")
-    meetings = grouped(ends, ["node"], "sum(arriving) AS known", "sum(arriving) * sum(leaving) AS produced")
-    return meetings.agg(F.sum("produced") <= MAX_GROWTH * F.sum("known") + FEW_ROWS).first()[0]
 
+def _improvements(offers: DataFrame, known: DataFrame, key: list[str], cost: str) -> DataFrame:
+    """The least offer for each key, where it beats all that is known."""
+    both = stack(offers, known.withColumnRenamed(cost, "held"))
+    best = grouped(both, key, f"min({cost}) AS {cost}", "min(held) AS held")
+    return best.where(f"held IS NULL OR {cost} < held").drop("held")
 
-def _doubled(paths: DataFrame) -> DataFrame:
-    """Extend every path with every jump: a path of exactly the length covered so far.
-
-    Nodes whose paths are not wanted keep only their jumps.
-    """
-    jumps = paths.where("jump").selectExpr("origin AS node", "node AS landing", "hops AS span")
-    longer = paths.join(jumps, "node").where("origin != landing")
-    candidates = stack(
-        paths.where("wanted").withColumn("jump", F.lit(False)),
-        longer.selectExpr("origin", "wanted", "landing AS node", "hops + span AS hops", "jump"),
-    )
-    return grouped(candidates, ["origin", "wanted", "node"], "min(hops) AS hops", "every(jump) AS jump")
 
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Jumps twice as long, through the nodes that only one jump arrives at. So there are never more than before."""
+    arrivals = grouped(jumps, ["target"], "count(*) AS ways", "min(node) AS start").where("ways = 1")
+    through = splittable_join(jumps, arrivals.selectExpr("target AS node", "start"), ["node"])
+    return through.where("start != target").selectExpr("start AS node", "target", "2 * span AS span").distinct()
 
-def _finished_hop_by_hop(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Breadth-first search onward from the longest of the known paths. It tries each edge once per origin."""
-    pair, frontier = ["origin", "node"], paths.where("jump")
-    while True:
-        onward = blocked_join(frontier, edges, ["node"]).selectExpr("origin", "target AS node", "hops + 1 AS hops")
-        with temporary(onward.where("origin != node").distinct()) as reached:
-            # Once few pairs are reached, Spark broadcasts them, and the known paths need no shuffle.
-            new = save(reached.join(paths.join(reached, pair, "left_semi"), pair, "left_anti"))
-        if not new.count:
-            return paths
-        paths, frontier = stack(paths, new.rows), new.rows
 
+def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """`origin`, `node` and `hops` for every other node that an `origin` reaches.
 
-def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
-    """`origin`, `node` and `hops` for every other node that an `origin` reaches. By default all are origins.
-
-    Doubling the length covered finishes a sparse graph in a logarithmic number of iterations. Around a hub or
-    in a dense cycle it would find the same pairs over and over, so its cost is counted before each step, and
-    the search goes on one hop at a time once that is too high.
+    The search spreads from the origins only, and each step writes only the paths that it shortened. Alongside,
+    ever longer jumps are laid over the stretches where no paths merge, so a chain is crossed in a logarithmic
+    number of steps wherever it lies, and a hub never pairs its sources with its targets.
+    """
+    spark = edges.sparkSession
+    start = edges.join(origins.selectExpr("origin AS source"), "source", "left_semi")
+    first_hops = start.selectExpr("source AS origin", "target AS node", "1 AS hops")
+    frontier, *jumps = in_parallel(spark, save, [first_hops, edges.selectExpr("source AS node", "target", "1 AS span")])
+    known = Pile(frontier, _fewest_hops)
+    while frontier.count:
+        routes = stack(*(level.rows for level in jumps))
+        onward = blocked_join(frontier.rows, routes, ["node"], spark.sparkContext.defaultParallelism)
+        offers = onward.where("origin != target").selectExpr("origin", "target AS node", "hops + span AS hops")
+        steps = [_improvements(offers, known.rows, ["origin", "node"], "hops")]
+        if jumps[-1].count and 2 ** len(jumps) < jumps[0].count:
+            steps.append(_doubled(jumps[-1].rows))
+        frontier, *longer = in_parallel(spark, save, steps)
+        known.add(frontier)
+        jumps += longer
+    for level in jumps:
+        level.folder.remove()
+    return _fewest_hops(known.rows)
+
+
+def climb(links: DataFrame) -> Saved:
+    """Follow each `node`'s single `parent` up to the `top`, which has none, and count the `steps`.
+
+    A node on or below a ring stays `climbing`, and these are counted. Its `top` is then some node on the ring, and
+    for a node on the ring `least` names the ring's least node. Every iteration goes four times as far.
     """
-    start = edges.selectExpr("source AS origin", "target AS node", "1 AS hops", "true AS jump")
-    if origins is None:
-        start = start.withColumn("wanted", F.lit(True))
-    else:
-        wanted = origins.selectExpr("origin", "true AS wanted").distinct()
-        start = splittable_join(start, wanted, ["origin"], "left").fillna({"wanted": False})
-
-    unfinished = "wanted AND jump"
-    known = single_hops = save(start, unfinished)
-    while known.count and _cheap_to_double(known.rows):
-        known = save(_doubled(known.rows), unfinished)
-    paths = known.rows.where("wanted")
-    if known.count:
-        paths = _finished_hop_by_hop(paths, single_hops.rows.selectExpr("origin AS node", "node AS target"))
-    return paths.select("origin", "node", "hops")
+    inner = links.selectExpr("node AS parent", "true AS climbing")
+    start = splittable_join(links, inner, ["parent"], "left").fillna({"climbing": False})
+    state = save(start.selectExpr("node", "parent AS top", "1L AS steps", "node AS least", "climbing"), "climbing")
+    span, longest = 1, state.count + 1
+    while state.count and span <= longest:
+        above, further = state.rows.toDF("top", "higher", "more", "lesser", "unfinished"), state.rows
+        for _ in range(3):
+            further = splittable_join(further, above, ["top"], "left").selectExpr(
+                "node",
+                "coalesce(higher, top) AS top",
+                "steps + coalesce(more, 0) AS steps",
+                "least(least, lesser) AS least",
+                "unfinished IS TRUE AS climbing",
+            )
+        previous, state, span = state, save(further, "climbing"), 4 * span
+        previous.folder.remove()
+    return state
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -109,14 +118,29 @@ def earliest_arrivals(flows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Every `node` that is reached from `arrivals`, with the earliest time `since` which it has been.
 
     `arrivals` has one `since` per `node`. `flows` are edges with a `time`, and one carries something onward
-    only if that had arrived at its source by then. Each iteration takes one hop from the nodes that improved.
+    only if that had arrived at its source by then. Each step takes one hop from the nodes that improved, and
+    writes only those that it improves. Whenever the number of steps has doubled, the flows that can no longer
+    improve their target are dropped.
     """
 
-    def relax(reached: DataFrame) -> DataFrame:
-        # Saved on their own, a few improved nodes are broadcast, and the flows need no shuffle.
-        improved = materialize(reached.where("active").selectExpr("node AS source", "since"))
-        offers = flows.join(improved, "source").where("time >= since").selectExpr("target AS node", "time AS since")
-        both = stack(reached.selectExpr("node", "since", "since AS held"), offers)
-        return grouped(both, ["node"], "min(since) AS since", "min(since) IS DISTINCT FROM min(held) AS active")
-
-    return iterate(arrivals.withColumn("active", F.lit(True)), relax).select("node", "since")
+    def earliest(reached: DataFrame) -> DataFrame:
+        return grouped(reached, ["node"], "min(since) AS since")
+
+    frontier, pruned, hops = save(arrivals), None, 0
+    known = Pile(frontier, earliest)
+    while frontier.count:
+        hops += 1
+        if hops >= 4 and hops.bit_count() == 1:
+            useful = splittable_join(flows, earliest(known.rows).toDF("target", "held"), ["target"], "left")
+            previous, pruned = pruned, save(useful.where("held IS NULL OR time < held").drop("held"))
+            flows = pruned.rows
+            if previous:
+                previous.folder.remove()
+        carried = flows.join(frontier.rows.withColumnRenamed("node", "source"), "source").where("time >= since")
+        with temporary(earliest(carried.selectExpr("target AS node", "time AS since"))) as offers:
+            # Saved on their own, a few offers are broadcast, and what is known needs no shuffle.
+            frontier = save(_improvements(offers, known.rows.join(offers, "node", "left_semi"), ["node"], "since"))
+        known.add(frontier)
+    if pruned:
+        pruned.folder.remove()
+    return known.finish()

@@ -17,7 +17,7 @@ from stewardlens.graph.components import connected_components, strong_components
 from stewardlens.graph.page_rank import page_rank
 from stewardlens.graph.paths import earliest_arrivals, longest_paths, shortest_paths
 from stewardlens.operators import events, lineage, snapshots
-from stewardlens.sources.scratch import materialize
+from stewardlens.sources.scratch import materialize, temporary
 
 # The tag, and its value, that mark a schema as holding restricted data.
 SENSITIVITY_TAG = "sensitivity"
@@ -78,7 +78,7 @@ def restricted_data_spread(table_lineage: DataFrame, schema_tags: DataFrame) ->
     restricted = schema_tags.where((F.col("tag_name") == SENSITIVITY_TAG) & (F.col("tag_value") == RESTRICTED))
     flow = ["source", "target", "time"]
     flows = lineage.flows(table_lineage).select(lineage.SOURCE, lineage.TARGET, "event_time").toDF(*flow)
-    into_open_tables = materialize(
+    into_open_tables = (
         flows.distinct()
         .select(*flow, *schema_of("target"))
         .join(restricted, SCHEMA_KEY, "left_anti")
@@ -86,8 +86,9 @@ def restricted_data_spread(table_lineage: DataFrame, schema_tags: DataFrame) ->
         .join(restricted, SCHEMA_KEY, "left")
         .select(*flow, F.col("tag_name").isNotNull().alias("leak"))
     )
-    leaks = into_open_tables.where("leak").groupBy("target").agg(F.min("time")).toDF("node", "since")
-    exposed = earliest_arrivals(into_open_tables.where("NOT leak"), leaks)
+    with temporary(into_open_tables) as stored:
+        leaks = stored.where("leak").groupBy("target").agg(F.min("time")).toDF("node", "since")
+        exposed = earliest_arrivals(stored.where("NOT leak").select(flow), leaks)
     return exposed.toDF("table_full_name", "exposed_since")
 
 

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stewardlens.functions.frames import stack
 from stewardlens.sources.files import WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTS_PER_MERGE = 16
 
 # For each shared folder, the folder that this process has made in it for intermediate results.
 _intermediates: dict[str, WorkFolder] = {}
@@ -88,6 +90,42 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], while_any:
     return state.rows
 
 
+class Pile:
+    """The rows that a search finds step by step, where each step writes only what it adds.
+
+    `reduce` turns rows of several steps into one per key. Parts are merged like the digits of a counter, so the
+    number of folders, and of times that a row is rewritten, is logarithmic in the number of steps.
+    """
+
+    def __init__(self, first: Saved, reduce: Callable[[DataFrame], DataFrame]):
+        self._parts, self._reduce, self._added = [first], reduce, 1
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows so far, not yet reduced."""
+        return stack(*(part.rows for part in self._parts))
+
+    def add(self, part: Saved) -> None:
+        """Take over a step's result. It stays readable until the next one is added."""
+        steps = self._added
+        while steps % PARTS_PER_MERGE == 0:
+            self._merge(PARTS_PER_MERGE)
+            steps //= PARTS_PER_MERGE
+        self._parts.append(part)
+        self._added += 1
+
+    def finish(self) -> DataFrame:
+        """The reduced rows, in the one folder that remains."""
+        self._merge(len(self._parts))
+        return self.rows
+
+    def _merge(self, count: int) -> None:
+        merging = self._parts[-count:]
+        self._parts[-count:] = [save(self._reduce(stack(*(part.rows for part in merging))))]
+        for part in merging:
+            part.folder.remove()
+
+
 @contextmanager
 def temporary(frame: DataFrame) -> Iterator[DataFrame]:
     """Materialize a frame for the length of a block, so that a job that runs for ever leaves nothing behind."""

@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
 import pytest
 
 from stewardlens.functions.times import DAY, HOUR
+from stewardlens.graph import ancestry
 from stewardlens.operators import dependencies
 from stewardlens.sources import scratch
 from stewardlens.sources.relations import CATALOG_TABLES, SCHEMA_TAGS, TABLE_LINEAGE
@@ -27,6 +29,8 @@ def _tangle() -> set[tuple[str, str]]:
         *pairwise(_names("chain", 150)),
         *pairwise(["main.into.ring", *ring, ring[0], "main.after.ring"]),
         *(tuple(dice.sample(mesh, 2)) for _ in range(70)),
+        *pairwise([*_names("closed", 7), "main.closed.t000"]),
+        *pairwise(["main.closed.t003", *_names("below_closed", 20)]),
         *pairwise(beads),
         *zip(beads[1::3], beads[::3], strict=True),
         *(pair for top in range(0, 15, 3) for pair in product(layers[top : top + 3], layers[top + 3 : top + 6])),
@@ -38,6 +42,7 @@ def _tangle() -> set[tuple[str, str]]:
     }
 
 
+RESTRICTED_VAULT = tag("vault", "restricted", kind="sensitivity")
 EDGES = _tangle()
 NODES = sorted({name for edge in EDGES for name in edge})
 SOURCES = {node: [source for source, target in EDGES if target == node] for node in NODES}
@@ -75,7 +80,9 @@ def test_downstream_impact(table, log):
     assert_rows(dependencies.lineage_downstream_impact(log, tables, NOW), expected)
 
 
-def test_root_sources(log):
+@pytest.mark.parametrize("hub_targets", [ancestry.HUB_TARGETS, 2])
+def test_root_sources(log, monkeypatch, hub_targets):
+    monkeypatch.setattr(ancestry, "HUB_TARGETS", hub_targets)
     expected = []
     for node in filter(SOURCES.get, NODES):
         ancestors = [(HOPS[other][node], other) for other in NODES if HOPS[other].get(node)]
@@ -154,6 +161,42 @@ def test_hub_inside_a_large_cycle_does_not_pair_all_its_neighbours(spark, table)
     assert_rows(impact.groupBy("hops").count(), [(1, 1), (2, 2), (3, spokes - 1), (4, spokes - 1)])
 
 
+def test_long_chain_below_a_large_hub_takes_few_steps(table):
+    hub = [*product(_names("source", 1100), ["main.s.hub"]), *product(["main.s.hub"], _names("target", 1100))]
+    log = table(TABLE_LINEAGE, *(flow(*edge) for edge in [*hub, *pairwise(["main.s.hub", *_names("chain", 500)])]))
+    stale = table(CATALOG_TABLES, listed("main.source.t000", None))
+    with patch.object(scratch, "Saved", wraps=scratch.Saved) as saved:
+        impact = dependencies.lineage_downstream_impact(log, stale, NOW)
+        assert_rows(impact.selectExpr("count(*)", "max(hops)"), [(1601, 501)])
+        traced = dependencies.lineage_root_sources(log).where("table_full_name = 'main.chain.t499'")
+        assert_rows(traced, [("main.chain.t499", 1600, 1100, "main.source.t000", 501)])
+    assert saved.call_count <= 40
+
+
+def test_many_hubs_with_shared_sources_and_targets_save_rows_in_proportion_to_the_edges(spark):
+    """Every source has a second target and every target a second source. All pairs would be eight million rows."""
+    log = spark.range(50 * 400).selectExpr(
+        """stack(4, 'source' || id, 'hub' || id % 50, 'hub' || id % 50, 'target' || id, 'source' || id, 'aside' || id,
+                    'extra' || id, 'target' || id) AS (source_table_full_name, target_table_full_name)"""
+    )
+    with patch.object(scratch, "Saved", wraps=scratch.Saved) as saved:
+        traced = dependencies.lineage_root_sources(log).groupBy("ancestor_count", "root_count", "root_hops").count()
+        assert_rows(traced, [(1, 1, 1, 20_000), (400, 400, 1, 50), (402, 401, 1, 20_000)])
+    assert sum(call.args[1] for call in saved.call_args_list) < 5 * log.count()
+
+
+def test_spread_along_a_chain_writes_only_its_gains_and_leaves_one_folder(spark, table):
+    chain, spokes = _names("chain", 20), _names("spoke", 1000)
+    edges = [("main.vault.keys", chain[0]), *product(chain[:1], spokes), *pairwise(chain), (chain[-1], chain[5])]
+    log = table(TABLE_LINEAGE, *(flow(*edge, NOW + number * HOUR) for number, edge in enumerate(edges)))
+    scratch.release_intermediates(spark)
+    with patch.object(scratch, "Saved", wraps=scratch.Saved) as saved:
+        exposed = dependencies.restricted_data_spread(log, table(SCHEMA_TAGS, RESTRICTED_VAULT))
+    assert_rows(exposed, [(target, NOW + number * HOUR) for number, (_, target) in enumerate(edges[:-1])])
+    assert sum(call.args[1] for call in saved.call_args_list) < 4 * len(edges)
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("stewardlens-steps-*/step-*"))) == 1
+
+
 def test_restricted_data_spreads_only_forward_in_time(table):
     def at(hour: int):
         return NOW + hour * HOUR
@@ -171,7 +214,7 @@ def test_restricted_data_spreads_only_forward_in_time(table):
         flow("direct", "main.vault.archive", at(7)),
         flow("main.vault.keys", None, at(0)),
     )
-    tags = table(SCHEMA_TAGS, tag("vault", "restricted", kind="sensitivity"))
+    tags = table(SCHEMA_TAGS, RESTRICTED_VAULT)
     assert_rows(
         dependencies.restricted_data_spread(log, tags),
         [("detour", at(1)), ("further", at(1)), ("direct", at(2)), ("after_shortcut", at(3))],
