@@ -1,12 +1,16 @@
 """Storing whole tables, as Parquet folders or under `catalog.schema.table` names."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stewardlens.session import in_parallel
 from stewardlens.sources import files
+from stewardlens.sources.reader import InputError
 
 METADATA_SCHEMA = "information_schema"
 
@@ -24,12 +28,30 @@ def _quoted(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _replaceable(spark: SparkSession, folder: str) -> str:
-    """`folder`, after checking that it holds nothing but what an earlier write of a table would leave."""
-    foreign = [name for name in files.list_names(spark, folder) if not TABLE_ENTRY.fullmatch(name)]
-    if foreign:
+def _replace(rows: DataFrame, folder: str, overwrite: Callable[[DataFrame], None], registered: bool = False) -> None:
+    """Make `rows` the content of a table's folder, given a function that overwrites the table.
+
+    Spark's overwrite discards the old rows before it computes the new ones. So where there is something to lose,
+    the rows are first written in full beside the table. Only then is it emptied and the new files moved in.
+    """
+    spark = rows.sparkSession
+    present = files.list_names(spark, folder)
+    if foreign := [name for name in present if not TABLE_ENTRY.fullmatch(name)]:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of a stored table; not replacing it")
-    return folder
+    if not present and not registered:
+        overwrite(rows)
+        return
+    parent, _, name = folder.rpartition("/")
+    staging = files.WorkFolder(spark, parent, f"_new-{name}")
+    try:
+        rows.write.parquet(staging.path)
+    except Exception:
+        staging.remove()
+        raise
+    # From here on the staged files may be the only copy, so a failure leaves them where they are.
+    overwrite(spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]))
+    staging.hand_over(folder)
+    staging.remove()
 
 
 @dataclass(frozen=True)
@@ -66,21 +88,33 @@ class Catalog:
     def write_table(self, rows: DataFrame, schema: str, table: str, schema_comment: str = "") -> DataFrame:
         """Create a table, or replace all its rows and columns, and return it as stored.
 
-        The replacement is not atomic. If it is interrupted, running it again gives the complete table.
+        The old table stays as it is until the new rows are completely written, so `rows` may read it, and a query
+        that fails does it no harm. The switch itself is brief but not atomic.
         """
         self.create_schema(schema, schema_comment)
         registered = f"`{self.database(schema)}`.`{_storable(table)}`"
-        folder = _replaceable(self.spark, self.folder(schema, table))
-        rows.write.saveAsTable(registered, "parquet", "overwrite", path=folder)
+        folder = self.folder(schema, table)
+
+        def overwrite(content: DataFrame) -> None:
+            content.write.saveAsTable(registered, "parquet", "overwrite", path=folder)
+
+        _replace(rows, folder, overwrite, self.spark.catalog.tableExists(registered))
+        self.spark.catalog.refreshTable(registered)
         return self.spark.table(registered)
 
+    def read_table(self, schema: str, table: str) -> DataFrame:
+        """A table as its folder holds it now, whether or not this session has registered it."""
+        try:
+            return self.spark.read.parquet(self.folder(schema, table))
+        except AnalysisException as error:
+            raise InputError(f"{self.full_name(schema, table)} cannot be read from {self.location}") from error
+
 
 def write_folder(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Create or replace the Parquet folder `<output>/<name>`, and return it as stored."""
-    spark = rows.sparkSession
-    path = _replaceable(spark, files.join(output, _storable(name)))
-    rows.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+    """Create or replace the Parquet folder `<output>/<name>` as safely as a table, and return it as stored."""
+    path = files.join(output, _storable(name))
+    _replace(rows, path, lambda content: content.write.parquet(path, mode="overwrite"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_folders(spark: SparkSession, output: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

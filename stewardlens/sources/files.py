@@ -41,6 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in storage.listStatus(located)]
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    storage, located = _locate(spark, folder)
+    summary = storage.getContentSummary(located)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small text file."""
     storage, located = _locate(spark, path)
@@ -78,3 +85,22 @@ class WorkFolder:
         """Delete the folder with everything that was written to it."""
         storage, located = _locate(self._spark, self.path)
         storage.delete(located, True)
+
+    def hand_over(self, destination: str) -> None:
+        """Move the table files that were written here, with their partition folders, into `destination`.
+
+        Spark names its files uniquely, so none is replaced, and each appears whole or not at all.
+        """
+        storage, located = _locate(self._spark, self.path)
+
+        def move(folder, target: str) -> None:
+            storage.mkdirs(_locate(self._spark, target)[1])
+            for entry in storage.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    move(path, join(target, path.getName()))
+                elif (name := path.getName()).startswith("part-"):
+                    if not storage.rename(path, _locate(self._spark, join(target, name))[1]):
+                        raise OSError(f"could not move {name} from {self.path} to {target}")
+
+        move(located, destination)
