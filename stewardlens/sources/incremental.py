@@ -1,14 +1,14 @@
 """Partitioned Parquet tables that are kept current batch by batch.
 
-They are ordinary Parquet folders that any reader can open. A batch reads and rewrites only the partitions
-that it touches, and a batch that is delivered again changes nothing. Each table has one writer at a time.
+They are ordinary Parquet folders that any reader can open. A batch is either merged into the partitions that it
+touches or appended to them, and one that is delivered again changes nothing. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stewardlens.sources import files
@@ -17,6 +17,11 @@ from stewardlens.sources.scratch import temporary
 
 KEY_BUCKETS = 16
 
+# A ledger's partition is compacted once it has this many more files than its bytes would fill at this size. Each
+# appended file so pays for the rewriting of a fixed amount of data, however large the partition grows.
+SPARE_FILES = 24
+SMALL_FILE_BYTES = 8 << 20
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -33,7 +38,6 @@ class PartitionedTable:
         self.location = location
         self.columns = columns
         self.partition = partition
-        self._folder_levels = [partition]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in `rows`; the calendar or the bucket count bounds their number."""
@@ -53,48 +57,18 @@ class PartitionedTable:
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.location)
         return reader.parquet(*paths).select(*self.columns)
 
-    def replace(self, rows: DataFrame) -> list:
-        """Replace the partitions that occur in `rows`, and return their values.
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows`."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
 
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        """
-        written = Observation()
-        (
-            self._as_declared(rows)
-            .hint("rebalance", self.partition)
-            .observe(written, F.collect_set(self.partition).alias("partitions"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location, mode="overwrite", partitionBy=self._folder_levels)
-        )
-        return written.get["partitions"]
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return self._as_declared(rows).hint("rebalance", self.partition).write.partitionBy(self.partition)
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
 
-class EventLedger(PartitionedTable):
-    """An append-only table. Each batch has its own folder in a partition, which a repeat of it replaces."""
-
-    def __init__(self, spark: SparkSession, location: str, columns: dict[str, str], partition: str):
-        super().__init__(spark, location, {**columns, "batch_id": "bigint"}, partition)
-        self._folder_levels.append("batch_id")
-
-    def append(self, rows: DataFrame, batch_id: int) -> list:
-        """Store the rows of one batch, and return the partitions that received any."""
-        return self.replace(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def append_new(self, rows: DataFrame, batch_id: int, key: list[str]) -> list:
-        """Append, once each, the rows that no other batch has stored. Rows with equal keys must be copies.
-
-        Copies share a partition, so looking there finds them however far apart they were delivered.
-        """
-        new = rows.distinct()
-        if files.exists(self.spark, self.location):
-            earlier = self.read(self.partitions_of(rows)).where(F.col("batch_id") != batch_id)
-            new = new.join(earlier, key, "left_anti")
-        return self.append(new, batch_id)
-
-
 class Progress(NamedTuple):
     """The last batch that a table has merged, if any, and how far the input had been loaded with it."""
 
@@ -143,18 +117,21 @@ class MergedTable(PartitionedTable):
         last = self.resume().batch_id
         if last is not None and batch_id <= last:
             return
-        self._progress = None
         if last is None:
+            self._progress = None
             self.replace(changes)
             self._write_marker(batch_id, "merged", position=position)
         else:
-            staging = files.WorkFolder(self.spark, self.location, "_staging")
             with temporary(changes) as new:
-                merged = combine(self.read(self.partitions_of(new)), new)
-                self._as_declared(merged).write.parquet(staging.path)
-            self._write_marker(batch_id, "staged", folder=staging.name, position=position)
-            self._publish(batch_id)
-            staging.remove()
+                self._rewrite(combine(self.read(self.partitions_of(new)), new), batch_id, position)
+
+    def _rewrite(self, partitions: DataFrame, batch_id: int, position: str | None = None) -> None:
+        self._progress = None
+        staging = files.WorkFolder(self.spark, self.location, "_staging")
+        self._as_declared(partitions).write.parquet(staging.path)
+        self._write_marker(batch_id, "staged", folder=staging.name, position=position)
+        self._publish(batch_id)
+        staging.remove()
         self._progress = Progress(batch_id, position)
 
     def _publish(self, batch_id: int) -> None:
@@ -171,3 +148,80 @@ class MergedTable(PartitionedTable):
 
     def _write_marker(self, batch_id: int, state: str, **content: str | None) -> None:
         files.create_text(self.spark, self._marker(batch_id, state), json.dumps(content))
+
+
+class EventLedger(MergedTable):
+    """A table to which each batch only adds files, so that a batch costs what it brings, whatever is stored.
+
+    Rows carry their `batch_id`. A partition that has gathered many small files is rewritten like a merge, and
+    `reduce`, if given, then combines its rows. Only the latest batch may be repeated.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: dict[str, str],
+        partition: str,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        super().__init__(spark, location, {**columns, "batch_id": "bigint"}, partition)
+        self._reduce = reduce
+
+    def current(self) -> DataFrame:
+        """The stored rows without their batch numbers, and reduced."""
+        rows = self.read().drop("batch_id")
+        return self._reduce(rows) if self._reduce else rows
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch of distinct rows, apart from those that an interrupted attempt at it has stored."""
+        rows = self._as_declared(rows.withColumn("batch_id", F.lit(batch_id)))
+        if not files.exists(self.spark, self.location):
+            self._add_files(rows)
+            return
+        with temporary(rows) as batch:
+            stored = self._tidied(self.partitions_of(batch), batch_id)
+            self._add_files(batch.subtract(stored.where(F.col("batch_id") == batch_id)))
+
+    def append_new(self, rows: DataFrame, batch_id: int, key: list[str]) -> DataFrame:
+        """Append, once each, the rows whose key is not stored yet, and return all that this batch has stored.
+
+        Rows with equal keys must be copies. Copies share a partition, so looking there finds them however far apart
+        they were delivered. The range of the first key column lets the scan skip files, and since the batch is saved
+        first, a small one is broadcast and the stored rows are not shuffled.
+        """
+        rows = rows.distinct().withColumn("batch_id", F.lit(batch_id))
+        if not files.exists(self.spark, self.location):
+            self._add_files(rows)
+            return self.read()
+        with temporary(rows) as batch:
+            partitions, low, high = batch.agg(F.collect_set(self.partition), F.min(key[0]), F.max(key[0])).first()
+            stored = self._tidied(partitions, batch_id).where(F.col(key[0]).between(low, high))
+            self._add_files(batch.join(stored.join(batch, key, "left_semi"), key, "left_anti"))
+        return self.read(partitions).where(F.col("batch_id") == batch_id)
+
+    def _add_files(self, rows: DataFrame) -> None:
+        """Spark's append mode could also commit what a crashed job left behind, so the files are moved in instead."""
+        staging = files.WorkFolder(self.spark, self.location, "_staging")
+        try:
+            self._writer(rows).parquet(staging.path)
+            staging.hand_over(self.location)
+        finally:
+            staging.remove()
+
+    def _is_crowded(self, partition) -> bool:
+        folder = files.join(self.location, f"{self.partition}={partition}")
+        count, size = files.usage(self.spark, folder) if files.exists(self.spark, folder) else (0, 0)
+        return count > SPARE_FILES + size // SMALL_FILE_BYTES
+
+    def _tidied(self, partitions: list, batch_id: int) -> DataFrame:
+        """The rows of some partitions, after compacting the crowded ones. Rows of the open batch are not reduced."""
+        compactions = self.resume()
+        if crowded := list(filter(self._is_crowded, partitions)):
+            rows = self.read(crowded)
+            if self._reduce:
+                closed = self._reduce(rows.where(F.col("batch_id") != batch_id).drop("batch_id"))
+                closed = closed.withColumn("batch_id", F.lit(batch_id - 1))
+                rows = rows.where(F.col("batch_id") == batch_id).unionByName(closed)
+            self._rewrite(rows, compactions.next_batch)
+        return self.read(partitions)

@@ -2,5 +2,5 @@
 
 Log rows can be days late and can be delivered again at any time. A watermark would drop such rows, and
 Spark's state store without one would grow for ever. So the state of a feed lives in its stored tables, where
-a batch touches only the dates or buckets that it has rows for.
+a batch looks up only its own keys and appends only its own results.
 """

@@ -12,7 +12,7 @@ from stewardlens.operators import events, snapshots
 from stewardlens.operators.permissions import HOLDER_KEY
 from stewardlens.session import in_parallel
 from stewardlens.sources import files
-from stewardlens.sources.incremental import EventLedger, PartitionedTable, key_bucket
+from stewardlens.sources.incremental import EventLedger, key_bucket
 from stewardlens.sources.relations import AUDIT_LOG, text
 from stewardlens.sources.scratch import temporary
 from stewardlens.streaming.feed import Feed, TotalsFeed
@@ -53,7 +53,7 @@ class AuditArchive(Feed):
         in_parallel(self.spark, lambda ledger: ledger.append_new(shares[ledger], batch_id, ["event_id"]), shares)
 
     def read(self) -> DataFrame:
-        return self.archive.read().drop("batch_id")
+        return self.archive.current()
 
 
 class OwnerActivity(TotalsFeed):
@@ -77,7 +77,7 @@ class OwnerActivity(TotalsFeed):
     def __init__(self, spark: SparkSession, output: str, schema_tags: DataFrame):
         super().__init__(spark, output)
         self.owners = snapshots.named_owners(schema_tags)
-        seen = {**EVENT, **text(*SCHEMA_KEY), "denied": "boolean", "day": "date"}
+        seen = {**EVENT, "business_owner": "string", "denied": "boolean", "day": "date"}
         self.seen = EventLedger(spark, files.join(self.folder, "seen"), seen, "day")
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -91,37 +91,36 @@ class OwnerActivity(TotalsFeed):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        per_schema = (
-            self.seen.read(self.seen.append_new(batch, batch_id, ["event_id"]))
-            .where(F.col("batch_id") == batch_id)
-            .groupBy(*SCHEMA_KEY, hour_start(F.col("event_time")).alias("hour_start"), "day")
-            .agg(F.count("*").alias("access_count"), F.count_if("denied").alias("denied_count"))
+        owned = batch.join(self.owners, SCHEMA_KEY).drop(*SCHEMA_KEY)
+        counted = self.seen.append_new(owned, batch_id, ["event_id"]).withColumns(
+            {
+                "hour_start": hour_start(F.col("event_time")),
+                "access_count": F.lit(1),
+                "denied_count": F.col("denied").cast("int"),
+            }
         )
-        super().store(per_schema.join(self.owners, SCHEMA_KEY), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        super().store(counted, batch_id)
 
 
-class DeniedAccessAlerts(Feed):
+class DeniedAccessAlerts(TotalsFeed):
     """An alert for each user and sliding window in which they were refused at least `min_denials` times.
 
     A late refusal can complete an alert, so all refusals are kept, filed under the day on which each of their
-    windows starts. The alerts of the days that a batch adds to are worked out again from them.
+    windows starts. Only the windows of a user that a batch adds to are counted again, and the highest count stands.
     """
 
     name = "denied_access_alerts"
     log = AUDIT_EVENTS
     window = {"windowDuration": "10 minutes", "slideDuration": "5 minutes"}
     key = {"user_email": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "day": "date"}
+    columns = {**key, "denied_count": "bigint", "object_count": "bigint"}
+    partition = "day"
 
     def __init__(self, spark: SparkSession, output: str, min_denials: int = 5):
         super().__init__(spark, output)
         self.min_denials = min_denials
         denials = {**self.key, "event_id": "bigint", "object_accessed": "string"}
-        alerts = {**self.key, "denied_count": "bigint", "object_count": "bigint"}
         self.denials = EventLedger(spark, files.join(self.folder, "denials"), denials, "day")
-        self.alerts = PartitionedTable(spark, files.join(self.folder, "current"), alerts, "day")
 
     def select(self, rows: DataFrame) -> DataFrame:
         return (
@@ -132,17 +131,19 @@ class DeniedAccessAlerts(Feed):
             .drop("window")
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.denials.append_new(batch, batch_id, ["event_id", "window_start"])
-        self.alerts.replace(
-            self.denials.read(days)
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("denied_count"), F.count_distinct("object_accessed").alias("object_count"))
-            .where(F.col("denied_count") >= self.min_denials)
-        )
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*(F.max(name).alias(name) for name in ("denied_count", "object_count")))
 
-    def read(self) -> DataFrame:
-        return self.alerts.read().drop("day")
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.denials.append_new(batch, batch_id, ["event_id", "window_start"])
+        with temporary(new.select(*self.key).distinct()) as touched:
+            denials = self.denials.read(self.denials.partitions_of(touched))
+            counts = (
+                splittable_join(denials, touched, ["user_email", "window_start"], "left_semi")
+                .groupBy(*self.key)
+                .agg(F.count("*").alias("denied_count"), F.count_distinct("object_accessed").alias("object_count"))
+            )
+            self.table.append(counts.where(F.col("denied_count") >= self.min_denials), batch_id)
 
 
 class LastAccess(TotalsFeed):
@@ -183,7 +184,7 @@ class LastAccess(TotalsFeed):
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("last_event_id", "bucket")
+        return super().read().drop("last_event_id")
 
 
 def _first_uses(timeline: DataFrame) -> DataFrame:
@@ -208,23 +209,23 @@ def _first_uses(timeline: DataFrame) -> DataFrame:
     )
 
 
-class GrantFirstUse(Feed):
+class GrantFirstUse(TotalsFeed):
     """Each new grant, with the grantee's first read of that schema in the 24 hours after it.
 
-    Either can arrive first, so both are kept in a ledger by day. A batch can affect the grants of its own days
-    and of the days before them; those are matched again.
+    Either can arrive first, so both are kept in a ledger by day. A batch's reads are matched with the stored grants
+    of the same holders, and its grants with their stored reads. The earliest read found for a grant stands.
     """
 
     name = "grant_first_use"
     log = AUDIT_EVENTS
+    grant = {"grant_event_id": "bigint", **text(*HOLDER_KEY), "day": "date"}
+    columns = {**grant, "granted_at": "timestamp_ntz", "first_read": "timestamp_ntz"}
+    partition = "day"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        shared = {"grant_event_id": "bigint", **text(*HOLDER_KEY), "day": "date"}
-        seen = {**shared, "event_time": "timestamp_ntz"}
-        uses = {**shared, "granted_at": "timestamp_ntz", "first_read": "timestamp_ntz"}
+        seen = {**self.grant, "event_time": "timestamp_ntz"}
         self.seen = EventLedger(spark, files.join(self.folder, "seen"), seen, "day")
-        self.uses = PartitionedTable(spark, files.join(self.folder, "current"), uses, "day")
 
     def select(self, rows: DataFrame) -> DataFrame:
         additions = events.permission_changes(rows).where(F.col("change") == "add")
@@ -233,15 +234,15 @@ class GrantFirstUse(Feed):
         both = stack(grants, reads.withColumnsRenamed({"user_email": "grantee"}))
         return both.dropna(subset=HOLDER_KEY).withColumn("day", F.col("event_time").cast("date"))
 
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.grant, "granted_at").agg(F.min("first_read").alias("first_read"))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = set(self.seen.append(batch, batch_id))
-        grant_days = days | {day - DAY for day in days}
-        around = self.seen.read(grant_days | {day + DAY for day in days}).drop("batch_id").distinct()
         is_read = F.col("grant_event_id").isNull()
-        with temporary(around.where(~is_read & F.col("day").isin(*grant_days))) as grants:
-            holders = grants.select(HOLDER_KEY).distinct()
-            with temporary(splittable_join(around.where(is_read), holders, HOLDER_KEY, "left_semi")) as reads:
-                self.uses.replace(_first_uses(stack(grants, reads)))
-
-    def read(self) -> DataFrame:
-        return self.uses.read().drop("day")
+        with temporary(batch.distinct()) as new:
+            self.seen.append(new, batch_id)
+            days = {day + shift * DAY for day in self.seen.partitions_of(new) for shift in (-1, 0, 1)}
+            earlier = self.seen.read(days).where(F.col("batch_id") != batch_id).withColumn("is_read", is_read)
+            wanted = new.select(*HOLDER_KEY, (~is_read).alias("is_read")).distinct()
+            with temporary(stack(new, splittable_join(earlier, wanted, wanted.columns, "left_semi"))) as timeline:
+                super().store(_first_uses(timeline).where("batch_id IS NULL OR first_read IS NOT NULL"), batch_id)

@@ -1,4 +1,4 @@
-"""What all feeds share: reading arriving files, checkpointing, and merging totals exactly once."""
+"""What all feeds share: reading arriving files, checkpointing, and adding up totals exactly once."""
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stewardlens.sources import files
-from stewardlens.sources.incremental import MergedTable
+from stewardlens.sources.incremental import EventLedger
 from stewardlens.sources.reader import locate, read_stream
 from stewardlens.sources.relations import Relation
 
@@ -62,18 +62,24 @@ class Feed(ABC):
 
 
 class TotalsFeed(Feed):
-    """A feed whose result is an aggregate that can absorb more rows, such as sums, minima and maxima."""
+    """A feed whose result is an aggregate that can absorb more rows, such as sums, minima and maxima.
+
+    Each batch appends its own totals, which are combined with the earlier ones on reading and on compaction.
+    """
 
     columns: ClassVar[dict[str, str]]
     partition: ClassVar[str]
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = MergedTable(spark, files.join(self.folder, "current"), self.columns, self.partition)
+        self.table = EventLedger(spark, files.join(self.folder, "current"), self.columns, self.partition, self.totals)
 
     @abstractmethod
     def totals(self, rows: DataFrame) -> DataFrame:
         """Reduce rows that have the stored columns to one per key."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(self.totals(batch), lambda stored, new: self.totals(stored.unionByName(new)), batch_id)
+        self.table.append(self.totals(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.current().drop(self.partition)

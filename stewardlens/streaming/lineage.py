@@ -51,6 +51,3 @@ class LineageEdges(TotalsFeed):
             )
             .withColumn("bucket", key_bucket(SOURCE, TARGET))
         )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")

@@ -32,4 +32,4 @@ class QueryActivity(TotalsFeed):
         return workload.daily_totals(rows)
 
     def read(self) -> DataFrame:
-        return workload.activity_report(self.table.read())
+        return workload.activity_report(self.table.current())

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import literal_rows
-from stewardlens.sources import files, scratch
-from stewardlens.sources.catalog import Catalog, write_folders
+from stewardlens.sources import files, incremental, scratch
+from stewardlens.sources.catalog import Catalog, write_folder, write_folders
 from stewardlens.sources.incremental import EventLedger, MergedTable, PartitionedTable
 from tests.comparing import assert_rows
 from tests.stopping import Stopped, stop_at
@@ -37,6 +38,23 @@ def test_writing_a_table_replaces_its_rows_and_columns_but_not_its_schema(spark,
     assert spark.catalog.getDatabase("replacing__books").description == "The owner's \\ first comment"
 
 
+@pytest.mark.parametrize("registered", [True, False])
+def test_table_survives_a_failing_replacement_and_can_be_replaced_from_itself(spark, amounts, tmp_path, registered):
+    catalog = Catalog(spark, "careful", str(tmp_path))
+
+    def write(rows):
+        if registered:
+            return catalog.write_table(rows, "books", "t")
+        return write_folder(rows, catalog.folder("books"), "t")
+
+    stored = write(amounts(("a", 1, MONDAY), ("b", 0, MONDAY)))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        write(stored.selectExpr("1 / amount AS share"))
+    assert_rows(stored, [("a", 1, MONDAY), ("b", 0, MONDAY)])
+    assert_rows(write(stored.selectExpr("upper(name) AS shouted")), [("A",), ("B",)])
+    assert [path.name for path in (tmp_path / "careful/books").iterdir()] == ["t"]
+
+
 def test_table_can_be_written_elsewhere_after_its_old_folder_is_gone(spark, amounts, tmp_path):
     first = files.WorkFolder(spark, str(tmp_path), "first")
     Catalog(spark, "moving", first.path).write_table(amounts(("a", 1, MONDAY)), "books", "entries")
@@ -74,11 +92,46 @@ def test_relative_location_starts_from_the_working_directory(spark, amounts, tmp
 
 def test_ledger_stores_a_row_once_across_and_within_batches(spark, amounts, tmp_path):
     ledger = EventLedger(spark, f"{tmp_path}/ledger", COLUMNS, "day")
-    assert ledger.append_new(amounts(("a", 1, MONDAY), ("a", 1, MONDAY)), 0, ["name"]) == [MONDAY]
+    first, second = ("a", 1, MONDAY), ("b", 2, TUESDAY)
+    assert_rows(ledger.append_new(amounts(first, first), 0, ["name"]), [(*first, 0)])
     for _repeat in range(2):
-        assert ledger.append_new(amounts(("a", 1, MONDAY), ("b", 2, TUESDAY)), 1, ["name"]) == [TUESDAY]
-    assert ledger.append_new(amounts(("b", 2, TUESDAY)), 2, ["name"]) == []
-    assert_rows(ledger.read(), [("a", 1, MONDAY, 0), ("b", 2, TUESDAY, 1)])
+        assert_rows(ledger.append_new(amounts(first, second), 1, ["name"]), [(*second, 1)])
+    assert_rows(ledger.append_new(amounts(second), 2, ["name"]), [])
+    assert_rows(ledger.read(), [(*first, 0), (*second, 1)])
+
+
+def running_totals(spark, folder: Path) -> EventLedger:
+    return EventLedger(spark, f"{folder}/totals", COLUMNS, "day", lambda rows: add_up(rows, rows.limit(0)))
+
+
+def test_ledger_keeps_few_files_over_many_batches(spark, amounts, tmp_path):
+    ledger = running_totals(spark, tmp_path)
+    for batch_id in range(50):
+        ledger.append(amounts((None, 1, MONDAY)), batch_id)
+        assert len(list(tmp_path.rglob("part-*.parquet"))) <= incremental.SPARE_FILES + 1
+    assert_rows(ledger.current(), [(None, MONDAY, 50)])
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "call"),
+    [(files.WorkFolder, "hand_over", 2), (files, "create_text", 1), (PartitionedTable, "replace", 1)],
+)
+def test_ledger_counts_each_batch_once_across_stops_and_compactions(
+    spark, amounts, tmp_path, monkeypatch, owner, step, call
+):
+    monkeypatch.setattr(incremental, "SPARE_FILES", 1)
+    waiting = [0, 1, 2]
+
+    def load():
+        ledger = running_totals(spark, tmp_path)
+        while waiting:
+            ledger.append(amounts((None, 1, MONDAY)), waiting[0])
+            waiting.pop(0)
+        return ledger.current()
+
+    with stop_at(owner, step, call, after=True), pytest.raises(Stopped):
+        load()
+    assert_rows(load(), [(None, MONDAY, 3)])
 
 
 def test_merge_rewrites_only_touched_partitions_and_skips_repeats(spark, amounts, tmp_path):

@@ -1,13 +1,15 @@
 """Feeds must give the one-pass result whatever the order, batching and restarts."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stewardlens.functions.times import DAY, MICROSECOND
 from stewardlens.plans import streams
-from stewardlens.sources.incremental import PartitionedTable
+from stewardlens.sources.files import WorkFolder
 from stewardlens.sources.reader import InputError
 from stewardlens.sources.relations import AUDIT_LOG, QUERY_HISTORY, SCHEMA_TAGS, TABLE_LINEAGE
 from stewardlens.streaming.audit import AuditArchive, DeniedAccessAlerts, GrantFirstUse
@@ -39,7 +41,7 @@ def test_shuffled_deliveries_and_a_crash_give_the_one_pass_result(spark, tmp_pat
         return plan(spark, source, output=f"{tmp_path}/out")
 
     receive(0)
-    with stop_at(PartitionedTable, "replace", after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_at(WorkFolder, "hand_over", after=True), pytest.raises(StreamingQueryException, match="Stopped"):
         receive(1)
     assert_matches_sql(receive(2), getattr(streams, f"{name.upper()}_SQL"), source)
 
@@ -55,6 +57,35 @@ def test_batch_with_nothing_new_changes_nothing(spark, tmp_path, name):
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), source)
 
 
+def busy_day(log, numbers: range) -> list[dict]:
+    """Rows of one day, each with keys of its own."""
+    if log is TABLE_LINEAGE:
+        return [flow(f"source{number}", f"target{number}") for number in numbers]
+    return [
+        grant_change(grantee=f"user{number}")
+        if number % 3 == 0
+        else event(user=f"user{number}", target=f"main.sales.t{number}", status=200 if number % 3 == 1 else 403)
+        for number in numbers
+    ]
+
+
+@pytest.mark.parametrize("name", [name for name, log in FEEDS.items() if log is not QUERY_HISTORY])
+def test_small_batch_neither_shuffles_nor_rewrites_a_large_state(spark, tmp_path, name):
+    log, source = FEEDS[name], write_source(tmp_path / "in", [(SCHEMA_TAGS, [tag()])])
+    block_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def receive(numbers: range) -> tuple[set[Path], set[Path]]:
+        deliver(tmp_path / "in", log, busy_day(log, numbers))
+        getattr(streams, name)(spark, source, output=f"{tmp_path}/out")
+        shuffles = {path for folder in block_folders for path in Path(folder).rglob("shuffle_*.data")}
+        return set((tmp_path / "out").rglob("part-*.parquet")), shuffles
+
+    before, after = receive(range(60_000)), receive(range(60_000, 60_100))
+    assert before[0] < after[0]
+    assert sum(pq.read_metadata(path).num_rows for path in after[0] - before[0]) <= 200
+    assert sum(path.stat().st_size for path in after[1] - before[1] if path.exists()) < 100_000
+
+
 def test_archive_is_divided_by_date_and_unusable_events_are_quarantined_once(spark, tmp_path):
     unusable = [event(action=None), event(action=None, service_name=None)]
     feed = AuditArchive(spark, f"{tmp_path}/out")
@@ -129,5 +160,5 @@ def test_running_feed_picks_up_new_files_in_small_batches(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert feed.table.resume().batch_id == 2
+    assert_rows(feed.table.read().select("batch_id"), [(0,), (1,), (2,)])
     assert_rows(feed.read(), [("a", "b", 3, NOW - DAY, NOW, "JOB")])
