@@ -9,8 +9,10 @@ from stewardlens.functions.frames import stack
 from stewardlens.functions.times import month_start
 from stewardlens.operators.usage import CONSUMPTION_KEY
 from stewardlens.sources import files
-from stewardlens.sources.incremental import MergedTable
-from stewardlens.sources.relations import text
+from stewardlens.sources.incremental import EventLedger, MergedTable
+from stewardlens.sources.relations import BILLING_USAGE, text
+
+BILLING_RECORDS = BILLING_USAGE.requiring("record_id", "ingestion_date")
 
 
 def _totals(*parts: DataFrame) -> DataFrame:
@@ -35,29 +37,41 @@ class DailyConsumption:
 
     def __init__(self, spark: SparkSession, output: str):
         self.table = MergedTable(spark, files.join(output, "daily_consumption"), self.columns, "usage_month")
+        records = {**BILLING_RECORDS.required, "ingestion_month": "date"}
+        self.loaded = EventLedger(spark, files.join(output, "loaded_billing_records"), records, "ingestion_month")
+
+    def _changed_days(self, records: DataFrame, run: int) -> list[date]:
+        """The ingestion dates whose records are not just those that earlier runs loaded. Equal ids cancel out."""
+        both = stack(records, self.loaded.read().where(F.col("batch_id") < run))
+        digests = both.groupBy("ingestion_date").agg(F.expr("bit_xor(xxhash64(record_id)) AS digest"))
+        return [row.ingestion_date for row in digests.where("digest != 0").collect()]
 
     def load(self, billing_usage: DataFrame, through: date | None = None) -> None:
-        """Merge, as the next run, the records ingested since the last run and up to `through`, if given.
+        """Merge, as the next run, the records not loaded yet that were ingested up to `through`, if given.
 
-        Only the months that receive records are rewritten. A repeat of an earlier run is skipped. Records that
-        turn up under an ingestion date that was already loaded are missed, so pass the last complete day.
+        A ledger of the loaded records makes each count once, even if it turns up under a date that was loaded
+        before. Only the months that receive records are rewritten, and a repeat of an earlier run changes nothing.
         """
-        progress = self.table.resume()
-        loaded = date.fromisoformat(progress.position) if progress.position else None
-        ingested = F.col("ingestion_date")
-        through = through or billing_usage.agg(F.max(ingested)).first()[0]
-        if through is None or (loaded and through <= loaded):
+        progress, ingested = self.table.resume(), F.col("ingestion_date")
+        run, through = progress.next_batch, through or billing_usage.agg(F.max(ingested)).first()[0]
+        if through is None:
             return
+        self.loaded.resume()
+        records = billing_usage.where(ingested <= through).select(*BILLING_RECORDS.required)
+        records = records.where(ingested.isin(self._changed_days(records, run)))
+        self.loaded.append_new(records.withColumn("ingestion_month", month_start(ingested)), run, ["record_id"])
 
-        unloaded = billing_usage.where(ingested > loaded) if loaded else billing_usage
-        records = unloaded.where(ingested <= through).select(
+        # This includes whatever an interrupted attempt at the same run put into the ledger.
+        new = self.loaded.read().where(F.col("batch_id") == run).select(
             *CONSUMPTION_KEY,
             month_start(F.col("usage_date")).alias("usage_month"),
             F.col("usage_quantity").alias("total_dbus"),
             F.lit(1).alias("record_count"),
-            F.lit(progress.next_batch).alias("last_run"),
+            F.lit(run).alias("last_run"),
         )
-        self.table.merge(_totals(records), _totals, progress.next_batch, through.isoformat())
+        position = max(through.isoformat(), progress.position or "")
+        if position != progress.position or not new.isEmpty():
+            self.table.merge(_totals(new), _totals, run, position)
 
     def read(self) -> DataFrame:
         """The table as stored now. `last_run` is the latest run that brought a group a record."""

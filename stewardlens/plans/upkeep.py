@@ -14,7 +14,6 @@ from stewardlens.plans.presets import AS_OF, LOAD_DATES, output_folder
 from stewardlens.sources.reader import read_tables
 from stewardlens.sources.relations import (
     AUDIT_LOG,
-    BILLING_USAGE,
     QUERY_HISTORY,
     SCHEMA_PRIVILEGES,
     SCHEMA_TAGS,
@@ -128,7 +127,7 @@ def consumption_incremental_merge(
     spark: SparkSession, source: str, *, through: Sequence[date | None] = LOAD_DATES, output: str | None = None
 ) -> DataFrame:
     """Merge new billing records into the stored daily consumption, in one run up to each ingestion date."""
-    (billing,) = read_tables(spark, source, BILLING_USAGE)
+    (billing,) = read_tables(spark, source, consumption.BILLING_RECORDS)
     table = consumption.DailyConsumption(spark, output_folder(spark, output))
     for last_date in through:
         table.load(billing, last_date)

@@ -102,7 +102,7 @@ QUERY_HISTORY = Relation(
 BILLING_USAGE = Relation(
     "billing_usage",
     {"usage_date": "date", **text("sku_name", "billing_origin_product"), "usage_quantity": "decimal(18,6)"},
-    optional={"warehouse_id": "bigint", "record_type": "string", "ingestion_date": "date"},
+    optional={"record_id": "bigint", "warehouse_id": "bigint", "record_type": "string", "ingestion_date": "date"},
 )
 
 SYSTEM_TABLES = (
