@@ -34,6 +34,14 @@ CONTROL_TOTALS = {
     "budget_variance": "actual_spend",
 }
 
+# Each mart's schema and operator, and the tables of that schema that the operator takes.
+DERIVATIONS = (
+    (SALES, marts.order_summary, ("orders",)),
+    (SALES, marts.customer_ltv, ("customers", "orders")),
+    (MARKETING, marts.campaign_roi, ("campaigns", "leads")),
+    (FINANCE, marts.budget_variance, ("budgets", "transactions")),
+)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,6 +75,36 @@ def store_derived_tables(catalog: Catalog, tables: list[Table], as_of: datetime)
     return stored | store_tables(catalog, [edges])
 
 
+def derive_marts(stored: dict[str, DataFrame]) -> list[Table]:
+    """The four marts of a catalog's own tables, which are given by name."""
+    return [
+        Table(schema, derive.__name__, derive(*(stored[name] for name in sources)), sources)
+        for schema, derive, sources in DERIVATIONS
+    ]
+
+
+def _control_totals(stored: dict[str, DataFrame]) -> DataFrame:
+    return stack(
+        *(
+            stored[name].agg(F.lit(name).alias("mart"), F.count("*").alias("row_count"), total(column).alias("total"))
+            for name, column in CONTROL_TOTALS.items()
+        )
+    )
+
+
+def refresh_catalog_marts(catalog: Catalog, as_of: datetime) -> DataFrame:
+    """Replace the four marts, and their lineage, from what the catalog's own tables hold now. Nothing else changes.
+
+    Returns each stored mart's number of recorded sources, row count and control total. A source that is missing or
+    lacks a column stops the job before any mart is replaced.
+    """
+    schemas = {name: schema for schema, _, sources in DERIVATIONS for name in sources}
+    sources = in_parallel(catalog.spark, lambda name: (name, catalog.read_table(schemas[name], name)), schemas)
+    stored = store_derived_tables(catalog, derive_marts(dict(sources)), as_of)
+    per_mart = stored[TABLE_LINEAGE.name].groupBy(F.substring_index(lineage.TARGET, ".", -1).alias("mart"))
+    return per_mart.agg(F.count_distinct(lineage.SOURCE).alias("source_count")).join(_control_totals(stored), "mart")
+
+
 def rebuild_business_marts(catalog: Catalog, source: str, as_of: datetime) -> DataFrame:
     """Replace the four marts from the raw exports in `source`; return each one's row count and control total.
 
@@ -81,12 +119,5 @@ def rebuild_business_marts(catalog: Catalog, source: str, as_of: datetime) -> Da
         Table(MARKETING, "campaign_roi", marts.campaign_roi(campaigns, leads), (CAMPAIGNS.name, LEADS.name)),
         Table(FINANCE, "budget_variance", marts.budget_variance(budgets, ledger), (BUDGETS.name, LEDGER_TXNS.name)),
     ]
-    stored = store_derived_tables(catalog, tables, as_of)
-    return stack(
-        *(
-            stored[name].agg(
-                F.lit(name).alias("mart"), F.count("*").alias("row_count"), total(column).cast("double").alias("total")
-            )
-            for name, column in CONTROL_TOTALS.items()
-        )
-    )
+    totals = _control_totals(store_derived_tables(catalog, tables, as_of))
+    return totals.withColumn("total", F.col("total").cast("double"))

@@ -5,9 +5,12 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stewardlens.functions.frames import stack
 from stewardlens.functions.names import SCHEMA_KEY
 from stewardlens.operators import lineage, metadata, workload
+from stewardlens.operators.events import GRANT_KEY, TAG_KEY
 from stewardlens.sources import files
 from stewardlens.sources.catalog import write_folder
 from stewardlens.sources.incremental import Combine, EventLedger, MergedTable, key_bucket
@@ -16,6 +19,9 @@ from stewardlens.sources.scratch import materialize, save
 
 log = logging.getLogger(__name__)
 
+# The type in which stored tables keep the `seq` of a change.
+CHANGE_ORDER = "struct<event_time:timestamp_ntz,event_id:bigint>"
+
 
 @dataclass(frozen=True)
 class GrantOutcome:
@@ -26,37 +32,55 @@ class GrantOutcome:
     failure_count: int
 
 
-def _upsert(
-    output: str, relation: Relation, snapshot: DataFrame | None, changes: DataFrame, apply: Combine
-) -> DataFrame:
-    """Apply changes to the stored copy of a relation. The first run starts that copy from `snapshot`."""
+def _merge(location: str, columns: dict[str, str], new: DataFrame, combine: Combine) -> DataFrame:
+    """Combine rows with those of the table at `location`, and return it as stored."""
 
     def bucketed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", key_bucket(*SCHEMA_KEY))
 
-    location = files.join(output, relation.name)
-    table = MergedTable(changes.sparkSession, location, {**relation.required, "bucket": "int"}, "bucket")
+    table = MergedTable(new.sparkSession, location, {**columns, "bucket": "int"}, "bucket")
     progress = table.resume()
     if progress.batch_id is None:
-        changes = apply(table.read() if snapshot is None else snapshot, changes)
-    table.merge(bucketed(changes), lambda stored, new: bucketed(apply(stored, new)), progress.next_batch)
+        new = combine(table.read([]), new)
+    table.merge(bucketed(new), lambda stored, rows: bucketed(combine(stored, rows)), progress.next_batch)
     return table.read().drop("bucket")
 
 
+def _upsert(
+    output: str, relation: Relation, key: list[str], snapshot: DataFrame | None, changes: DataFrame, apply: Combine
+) -> DataFrame:
+    """Bring the stored copy of a relation up to date with a snapshot and with changes.
+
+    A stored row that came from a change keeps its `seq` and competes with later changes as a change. Other rows
+    give way to the snapshot's rows of the same key. So any split and order of the changes ends like one pass.
+    """
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        listed = new.where("seq IS NULL")
+        unchanged = stack(stored.where("seq IS NULL").join(listed, key, "left_anti"), listed)
+        return apply(unchanged, stack(stored, new).where("seq IS NOT NULL"))
+
+    new = changes.withColumn("seq", F.col("seq").cast(CHANGE_ORDER))
+    if snapshot is not None:
+        new = stack(new, snapshot.select(*relation.required))
+    columns = {**relation.required, "seq": CHANGE_ORDER}
+    return _merge(files.join(output, relation.name), columns, new, combine).drop("seq")
+
+
 def register_schemas(schemas: DataFrame, output: str) -> DataFrame:
     """Add the schemas that `<output>/schemata` lacks, leave the others as they are, and return it as stored."""
-    return _upsert(output, SCHEMATA, None, schemas, metadata.add_schemas)
+    return _merge(files.join(output, SCHEMATA.name), SCHEMATA.required, schemas, metadata.add_schemas)
 
 
 def apply_schema_tags(updates: DataFrame, output: str, snapshot: DataFrame | None = None) -> DataFrame:
-    """Upsert tag updates into `<output>/schema_tags`, which starts from `snapshot`; return it as stored."""
-    return _upsert(output, SCHEMA_TAGS, snapshot, materialize(updates), metadata.apply_schema_tags)
+    """Upsert `snapshot` and tag updates into `<output>/schema_tags`, and return it as stored."""
+    return _upsert(output, SCHEMA_TAGS, TAG_KEY, snapshot, materialize(updates), metadata.apply_schema_tags)
 
 
 def apply_grants(
     requests: DataFrame, schemata: DataFrame, output: str, snapshot: DataFrame | None = None
 ) -> GrantOutcome:
-    """Add requested grants to `<output>/schema_privileges`, which starts from `snapshot`.
+    """Add `snapshot` and the requested grants to `<output>/schema_privileges`.
 
     A request that cannot be granted does not stop the run. It goes to `<output>/failed_grants`.
     """
@@ -65,7 +89,7 @@ def apply_grants(
     if checked.count:
         log.warning("%d grant requests failed; see %s", checked.count, files.join(output, "failed_grants"))
     granted = checked.rows.where("failure IS NULL")
-    privileges = _upsert(output, SCHEMA_PRIVILEGES, snapshot, granted, metadata.apply_grants)
+    privileges = _upsert(output, SCHEMA_PRIVILEGES, GRANT_KEY, snapshot, granted, metadata.apply_grants)
     return GrantOutcome(privileges, failures, checked.count)
 
 
@@ -78,4 +102,4 @@ def record_lineage(query_history: DataFrame, output: str) -> DataFrame:
     ledger = EventLedger(query_history.sparkSession, files.join(output, TABLE_LINEAGE.name), columns, "event_date")
     rows = lineage.lineage_from_runs(workload.table_writing_runs(query_history))
     ledger.append_new(rows, batch_id=time.time_ns(), key=["statement_id", lineage.SOURCE])
-    return ledger.read().drop("batch_id")
+    return ledger.current()

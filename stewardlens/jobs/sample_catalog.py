@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import literal_rows
 from stewardlens.functions.names import SCHEMA_KEY, table_full_name
-from stewardlens.functions.times import as_utc
+from stewardlens.functions.times import as_utc, timestamp
 from stewardlens.jobs import metadata
 from stewardlens.jobs.marts import (
     FINANCE,
@@ -18,10 +19,11 @@ from stewardlens.jobs.marts import (
     SALES,
     SCHEMA_COMMENTS,
     Table,
+    derive_marts,
     store_derived_tables,
     store_tables,
 )
-from stewardlens.operators import lineage, marts, quality, samples, snapshots
+from stewardlens.operators import lineage, quality, samples, snapshots
 from stewardlens.operators.events import GRANT_KEY
 from stewardlens.operators.permissions import ALL_PRIVILEGES, SELECT, USE_SCHEMA
 from stewardlens.session import in_parallel
@@ -89,36 +91,29 @@ def _create_schemas(catalog: Catalog, as_of: datetime) -> DataFrame:
     return metadata.register_schemas(schemas, catalog.folder(METADATA_SCHEMA))
 
 
-def _tag_owners(catalog: Catalog) -> DataFrame:
-    rows = [(catalog.name, schema, snapshots.OWNER_TAG, owner, 0) for schema, owner in OWNERS.items()]
-    updates = literal_rows(catalog.spark, rows, {**SCHEMA_TAGS.required, "seq": "int"})
+def _changes(catalog: Catalog, rows: list[tuple], columns: dict[str, str], as_of: datetime) -> DataFrame:
+    return literal_rows(catalog.spark, rows, columns).withColumn("seq", F.struct(timestamp(as_of), F.lit(0)))
+
+
+def _tag_owners(catalog: Catalog, as_of: datetime) -> DataFrame:
+    rows = [(catalog.name, schema, snapshots.OWNER_TAG, owner) for schema, owner in OWNERS.items()]
+    updates = _changes(catalog, rows, SCHEMA_TAGS.required, as_of)
     return metadata.apply_schema_tags(updates, catalog.folder(METADATA_SCHEMA))
 
 
-def _grant_access(catalog: Catalog, schemata: DataFrame, grants: tuple[Grant, ...]) -> metadata.GrantOutcome:
+def _grant_access(
+    catalog: Catalog, schemata: DataFrame, grants: tuple[Grant, ...], as_of: datetime
+) -> metadata.GrantOutcome:
     """Make each grant, together with the USE SCHEMA that it needs, in the name of the schema's owner."""
     rows = [
-        (catalog.name, schema, grantee, privilege, OWNERS.get(schema), 0)
+        (catalog.name, schema, grantee, privilege, OWNERS.get(schema))
         for schema, grantee, granted in grants
         for privilege in (USE_SCHEMA, granted)
     ]
-    requests = literal_rows(catalog.spark, rows, {**text(*GRANT_KEY, "grantor"), "seq": "int"})
+    requests = _changes(catalog, rows, text(*GRANT_KEY, "grantor"), as_of)
     return metadata.apply_grants(requests, schemata, catalog.folder(METADATA_SCHEMA))
 
 
-def _derived_tables(stored: dict[str, DataFrame]) -> list[Table]:
-    derivations = [
-        (SALES, marts.order_summary, ("orders",)),
-        (SALES, marts.customer_ltv, ("customers", "orders")),
-        (MARKETING, marts.campaign_roi, ("campaigns", "leads")),
-        (FINANCE, marts.budget_variance, ("budgets", "transactions")),
-    ]
-    return [
-        Table(schema, derive.__name__, derive(*(stored[name] for name in sources)), sources)
-        for schema, derive, sources in derivations
-    ]
-
-
 def _table_listing(catalog: Catalog, tables: list[Table], as_of: datetime) -> Table:
     rows = [(catalog.name, table.schema, table.name, "EXTERNAL", as_of, OWNERS[table.schema]) for table in tables]
     return Table(METADATA_SCHEMA, CATALOG_TABLES.name, literal_rows(catalog.spark, rows, CATALOG_TABLES.required))
@@ -157,15 +152,15 @@ def setup_sample_catalog(catalog: Catalog, size: int, as_of: datetime, grants: t
         catalog,
         outcomes,
         create_schemas=lambda: _create_schemas(catalog, as_of),
-        tag_owners=lambda: _tag_owners(catalog),
+        tag_owners=lambda: _tag_owners(catalog, as_of),
         fill_tables=lambda: store_tables(catalog, raw),
     )
-    derived = _derived_tables(stored)
+    derived = derive_marts(stored)
     listing = _table_listing(catalog, raw + derived, as_of)
     granted, stored_marts = _run_steps(
         catalog,
         outcomes,
-        grant_access=lambda: _grant_access(catalog, schemata, grants),
+        grant_access=lambda: _grant_access(catalog, schemata, grants, as_of),
         derive_marts=lambda: store_derived_tables(catalog, [*derived, listing], as_of),
     )
     if granted.failure_count:

@@ -95,3 +95,8 @@ def budget_variance(budgets: DataFrame, transactions: DataFrame) -> DataFrame:
         .fillna({"actual_spend": 0})
         .withColumns({"variance": allocated - actual, "utilization_pct": rounded_ratio(actual * 100, allocated, 1)})
     )
+
+
+def collapse_lead_imports(leads: DataFrame) -> DataFrame:
+    """Each lead once, with the number of times that it was imported. Rows with the same `lead_id` are copies."""
+    return leads.groupBy(leads.columns).agg(F.count("*").alias("import_count"))

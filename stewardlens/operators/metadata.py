@@ -1,6 +1,7 @@
 """Applying tag changes and grants to the catalog snapshots. Access is recorded, not enforced.
 
-Changes carry a column `seq`, of any orderable type, that says which came first.
+Changes carry a column `seq`, of any orderable type, that says which came first. A table that has this column too
+keeps in it the `seq` of the change behind each row.
 """
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,9 @@ def add_schemas(schemata: DataFrame, schemas: DataFrame) -> DataFrame:
 
 def apply_schema_tags(schema_tags: DataFrame, updates: DataFrame) -> DataFrame:
     """The tag table after the updates. The last update of a tag wins, even if it sets a null value."""
-    latest = updates.groupBy(TAG_KEY).agg(F.max(F.struct("seq", "tag_value"))["tag_value"].alias("tag_value"))
-    untouched = schema_tags.select(latest.columns).join(latest, TAG_KEY, "left_anti")
-    return untouched.unionByName(latest)
+    latest = updates.groupBy(TAG_KEY).agg(F.max(F.struct("seq", "tag_value")).alias("last")).select(*TAG_KEY, "last.*")
+    columns = [name for name in schema_tags.columns if name in latest.columns]
+    return schema_tags.join(latest, TAG_KEY, "left_anti").select(columns).union(latest.select(columns))
 
 
 def grant_requests(audit: DataFrame) -> DataFrame:
@@ -45,8 +46,10 @@ def apply_grants(schema_privileges: DataFrame, grants: DataFrame) -> DataFrame:
     """
     added = (
         grants.groupBy(GRANT_KEY)
-        .agg(F.min(F.struct("seq", "grantor"))["grantor"].alias("grantor"))
+        .agg(F.min(F.struct("seq", "grantor")).alias("first"))
+        .select(*GRANT_KEY, "first.*")
         .join(schema_privileges, GRANT_KEY, "left_anti")
         .withColumns({"is_grantable": F.lit("NO"), "inherited_from": F.lit(DIRECT)})
     )
-    return schema_privileges.select(added.columns).unionByName(added)
+    columns = [name for name in schema_privileges.columns if name in added.columns]
+    return schema_privileges.select(columns).union(added.select(columns))

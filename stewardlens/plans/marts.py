@@ -95,3 +95,10 @@ UNION ALL SELECT 'customer_ltv', count(*), ifnull(fsum(lifetime_value), 0) FROM
 UNION ALL SELECT 'campaign_roi', count(*), ifnull(fsum(total_leads), 0) FROM ({CAMPAIGN_ROI_SQL})
 UNION ALL SELECT 'budget_variance', count(*), ifnull(fsum(actual_spend), 0) FROM ({BUDGET_VARIANCE_SQL})
 """
+
+
+def refresh_catalog_marts(
+    spark: SparkSession, source: str, *, catalog: str = "sample", as_of: datetime = AS_OF
+) -> DataFrame:
+    """Rebuild the four marts of a catalog, stored below the source folder, from what its own tables hold now."""
+    return mart_jobs.refresh_catalog_marts(Catalog(spark, catalog, source), as_of)

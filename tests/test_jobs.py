@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stewardlens.functions.times import DAY
 from stewardlens.jobs import dashboard, marts, metadata, sample_catalog
@@ -13,6 +14,7 @@ from stewardlens.operators import events
 from stewardlens.operators.metadata import grant_requests
 from stewardlens.plans import audit, freshness, lineage, ownership, permissions, usage
 from stewardlens.sources.catalog import METADATA_SCHEMA, Catalog
+from stewardlens.sources.incremental import MergedTable
 from stewardlens.sources.reader import InputError, read_tables
 from stewardlens.sources.relations import (
     AUDIT_LOG,
@@ -65,6 +67,20 @@ def test_rebuilt_marts_replace_the_old_ones_and_record_each_source_once(spark, c
     )
 
 
+def test_marts_follow_a_catalogs_own_tables_and_leave_those_alone(spark, tmp_path):
+    catalog = Catalog(spark, "edited", str(tmp_path))
+    sample_catalog.setup_sample_catalog(catalog, 1, NOW)
+    catalog.write_table(catalog.read_table(marts.SALES, "orders").withColumn("amount", F.lit(2)), marts.SALES, "orders")
+    before = set(tmp_path.rglob("part-*"))
+    with stop_at(Catalog, "write_table", call=3), pytest.raises(Stopped):
+        marts.refresh_catalog_marts(catalog, NOW)
+
+    figures = {row.mart: row[1:] for row in marts.refresh_catalog_marts(catalog, NOW).collect()}
+    assert (figures["order_summary"], figures["customer_ltv"]) == ((1, 225, 10_000), (2, 500, 10_000))
+    assert catalog.read_table(METADATA_SCHEMA, TABLE_LINEAGE.name).count() == 7
+    assert {path.parent.name for path in before if not path.exists()} == {*figures, TABLE_LINEAGE.name}
+
+
 def test_nothing_is_replaced_when_an_input_is_missing(spark, tmp_path):
     kept = [table for table in awkward.tables(seed=1) if table[0].name not in ("budgets", "billing_usage")]
     source, output = write_source(tmp_path / "in", kept), tmp_path / "out"
@@ -72,6 +88,8 @@ def test_nothing_is_replaced_when_an_input_is_missing(spark, tmp_path):
         marts.rebuild_business_marts(Catalog(spark, "unbuilt", str(output)), source, NOW)
     with pytest.raises(InputError, match="billing_usage"):
         dashboard.refresh_dashboard(spark, source, str(output), "core_prod", NOW)
+    with pytest.raises(InputError, match="unbuilt.sales_data.orders"):
+        marts.refresh_catalog_marts(Catalog(spark, "unbuilt", str(output)), NOW)
     assert not output.exists()
 
 
@@ -115,6 +133,30 @@ def test_tag_changes_build_on_the_stored_copy(table, tmp_path):
         assert_rows(apply(*second), [("sales", None), ("sales", "42"), ("hr", "newest"), ("unlisted", "")])
 
 
+def test_late_tag_change_loses_and_a_newer_snapshot_is_followed(table, tmp_path):
+    def apply(change: dict, *snapshot: dict):
+        updates = events.tag_changes(table(AUDIT_LOG, change))
+        return metadata.apply_schema_tags(updates, str(tmp_path), table(SCHEMA_TAGS, *snapshot))
+
+    apply(tag_change(NOW, "newest"), tag("sales", "listed"), tag("hr", "listed"))
+    stored = apply(tag_change(NOW - DAY, "late"), tag("sales", "listed"), tag("hr", "relisted"), tag("ops", "added"))
+    assert_rows(stored.select("schema_name", "tag_value"), [("sales", "newest"), ("hr", "relisted"), ("ops", "added")])
+
+
+def test_grants_over_several_runs_equal_one_pass(table, tmp_path):
+    def apply(requests: list[dict], *snapshot: dict):
+        asked, listed = grant_requests(table(AUDIT_LOG, *requests)), table(SCHEMA_PRIVILEGES, *snapshot)
+        return metadata.apply_grants(asked, table(SCHEMATA, schema()), str(tmp_path), listed).privileges
+
+    heir = [grant("heir", "SELECT", inherited_from=origin) for origin in ("CATALOG", "NONE")]
+    apply([grant_change(NOW, by="second", grantee="new"), grant_change(grantee="listed later")], heir[0])
+    stored = apply([grant_change(NOW - DAY, by="first", grantee="new")], *heir, grant("listed later", "SELECT"))
+    assert_rows(
+        stored.select("grantee", "grantor", "inherited_from"),
+        [("heir", None, "CATALOG"), ("heir", None, "NONE"), ("new", "first", "NONE"), ("listed later", None, None)],
+    )
+
+
 def test_grants_are_added_once_and_failures_reported(table, tmp_path, caplog):
     snapshot = table(SCHEMA_PRIVILEGES, grant("heir", "SELECT", inherited_from="CATALOG"))
     log = table(
@@ -144,16 +186,29 @@ def test_overlapping_histories_give_a_lineage_log_that_the_reports_can_read(spar
     assert_rows(lineage.most_derived_tables(spark, str(tmp_path)), [("core_prod.s.out", 3, 1)])
 
 
+def billed(record_id: int, used: date, arrived: date, units: str | None) -> dict:
+    quantity = units and Decimal(units)
+    return {"record_id": record_id, "usage_date": used, "ingestion_date": arrived, "usage_quantity": quantity}
+
+
+@pytest.mark.parametrize("step", ["merge", "replace"])
+def test_records_that_arrive_under_loaded_days_count_once_despite_a_stop(spark, table, tmp_path, step):
+    monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
+    early = [billed(1, monday, monday, "1"), billed(2, monday, tuesday, "10")]
+    everything = table(BILLING_USAGE, *early, billed(3, monday, tuesday, "100"), billed(4, monday, monday, "1000"))
+    DailyConsumption(spark, str(tmp_path)).load(table(BILLING_USAGE, *early))
+    with stop_at(MergedTable, step), pytest.raises(Stopped):
+        DailyConsumption(spark, str(tmp_path)).load(everything)
+    for _repeat in range(2):
+        stored = DailyConsumption(spark, str(tmp_path))
+        stored.load(everything)
+        assert_rows(stored.read(), [(monday, None, None, 1111, 4, 2)])
+
+
 def test_correction_reaches_an_old_day_and_no_record_counts_twice(spark, table, tmp_path):
     january, february = date(2025, 1, 9), date(2025, 2, 9)
     records = [(january, january, "0.1"), (january, february, "-0.1"), (february, february, None)]
-    billing = table(
-        BILLING_USAGE,
-        *(
-            {"usage_date": used, "ingestion_date": arrived, "usage_quantity": units and Decimal(units)}
-            for used, arrived, units in records
-        ),
-    )
+    billing = table(BILLING_USAGE, *(billed(number, *record) for number, record in enumerate(records)))
     for through in (january, january, february, None, february, january):
         stored = DailyConsumption(spark, str(tmp_path))
         stored.load(billing, through)
