@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardlens.functions.frames import decimals_as_doubles
-from stewardlens.operators import affinity, usage, workload
+from stewardlens.operators import affinity, statements, usage, workload
 from stewardlens.plans.fragments import CATALOG_STATEMENTS, OWNERS, SINCE
 from stewardlens.plans.presets import AS_OF, CATALOG
 from stewardlens.sources.reader import read_tables
@@ -172,3 +172,57 @@ claims AS (
 SELECT catalog_name, schema_name, business_owner, count(*) AS write_count, sum(units * portion) AS charged_dbus
 FROM pools NATURAL JOIN claims NATURAL LEFT JOIN owners WHERE schema_name IS NOT NULL GROUP BY ALL
 """
+
+
+def recurring_query_patterns(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Group the last 30 days of statements that differ only in literals, comments and layout."""
+    return statements.recurring_query_patterns(*read_tables(spark, source, QUERY_HISTORY), as_of)
+
+
+RECURRING_QUERY_PATTERNS_SQL = rf"""
+WITH lexed AS (
+    SELECT *, regexp_extract_all(
+        statement_text, $$(?s)--[^\n]*|/\*.*?(?:\*/|\z)|'(?:[^']|'')*'?|(?:\w|[^\x00-\x7f])+|.$$) AS tokens
+    FROM query_history
+    WHERE execution_status = 'FINISHED' AND start_time >= {SINCE} AND statement_text != '<redacted>'),
+masked AS (
+    SELECT *, [CASE WHEN token[:2] IN ('--', '/*') THEN ' '
+                    WHEN regexp_matches(token, $$^'|^[0-9]+\z$$) THEN '?'
+                    ELSE translate(token, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END
+               FOR token IN tokens] AS kept
+    FROM lexed)
+SELECT trim(regexp_replace(array_to_string(kept || [' '], ''), '[ \t\r\n]+', ' ', 'g'), ' ') AS pattern,
+       count(*) AS query_count, count(DISTINCT executed_by) AS user_count,
+       sum(total_duration_ms)::BIGINT AS total_duration_ms, sum(read_rows)::BIGINT AS total_rows_read,
+       max(start_time) AS last_run
+FROM masked GROUP BY 1 HAVING query_count >= 2
+"""
+
+
+def refresh_failure_incidents(spark: SparkSession, source: str) -> DataFrame:
+    """Show each spell in which writes to a table kept failing, its end, and how often the table was read meanwhile."""
+    return statements.refresh_failure_incidents(*read_tables(spark, source, QUERY_HISTORY, SCHEMA_TAGS))
+
+
+REFRESH_FAILURE_INCIDENTS_SQL = f"""
+WITH {OWNERS},
+writes AS (
+    SELECT target_table, statement_id, start_time, execution_status = 'FAILED' AS failed,
+           count(*) FILTER (NOT failed) OVER onward AS successes_ahead,
+           min(start_time) FILTER (NOT failed) OVER onward AS recovered_at
+    FROM query_history WHERE target_table IS NOT NULL AND execution_status IN ('FINISHED', 'FAILED')
+    WINDOW onward AS (PARTITION BY target_table ORDER BY start_time DESC, statement_id DESC)),
+spells AS (
+    SELECT target_table AS name, recovered_at, min(start_time) AS failed_since, count(*) AS failure_count,
+           first(statement_id ORDER BY start_time, statement_id) AS first_statement_id
+    FROM writes WHERE failed GROUP BY target_table, successes_ahead, recovered_at),
+reads AS (
+    SELECT unnest(list_distinct(source_tables)) AS read, start_time
+    FROM query_history WHERE execution_status = 'FINISHED')
+SELECT first_statement_id, name AS table_full_name, business_owner, failed_since, recovered_at, failure_count,
+       (SELECT count(*) FROM reads
+        WHERE read = name AND start_time >= failed_since AND (start_time < recovered_at) IS NOT FALSE
+       ) AS reads_meanwhile
+FROM spells LEFT JOIN owners
+    ON catalog_name = string_split(name, '.')[1] AND schema_name = string_split(name, '.')[2]
+"""
