@@ -69,26 +69,30 @@ def access_sessions(audit: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     from one row per user and slot. Even a service account that never pauses brings only 48 rows a day to its
     window, and its events are aggregated by many tasks.
     """
-    slotted = (
-        events.flatten(audit)
-        .where(F.col("user_email").isNotNull())
-        .withColumn("slot", slot_number(F.col("event_time"), gap))
-    )
+    attributed = events.flatten(audit).where("user_email IS NOT NULL AND event_time IS NOT NULL")
+    slot = slot_number(F.col("event_time"), gap).alias("slot")
+    # Both uses below read the shuffle that removes the copies, so the log is scanned once.
+    slotted = events.once(attributed, "user_email", slot, "event_time", "denied", "object_accessed")
+    slotted = slotted.where("slot IS NOT NULL")
     in_order = Window.partitionBy("user_email").orderBy("slot")
     pause = F.col("first_event") - F.lag("last_event").over(in_order)
     session_of_slot = (
         slotted.groupBy("user_email", "slot")
-        .agg(F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
+        .agg(
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+            F.count("*").alias("events"),
+        )
         .withColumn("opening", F.when(pause.isNull() | (pause > F.lit(gap)), F.col("first_event")))
-        .select("user_email", "slot", F.max("opening").over(in_order).alias("session_start"))
+        .select("user_email", "slot", "events", F.max("opening").over(in_order).alias("session_start"))
+        .withColumn("events", F.sum("events").over(Window.partitionBy("user_email", "session_start")))
     )
     return (
-        events.once(slotted, "user_email", "slot", "event_time", "denied", "object_accessed")
-        .join(session_of_slot, ["user_email", "slot"])
+        slotted.join(session_of_slot, ["user_email", "slot"])
         .groupBy("user_email", "session_start")
         .agg(
             F.max("event_time").alias("session_end"),
-            F.count("*").alias("event_count"),
+            F.max("events").alias("event_count"),
             F.count_if("denied").alias("denied_count"),
             F.count_distinct("object_accessed").alias("object_count"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
 from stewardlens.functions.names import SCHEMA_KEY, TABLE_KEY, table_full_name, table_name_piece
-from stewardlens.functions.times import HOUR, LOOKBACK_DAYS, cutoff, timestamp
+from stewardlens.functions.times import DAY, HOUR, LOOKBACK_DAYS, cutoff, timestamp
 from stewardlens.operators import events, snapshots, workload
 from stewardlens.operators.snapshots import FRESH_HOURS, STALE_HOURS
 
@@ -65,9 +65,15 @@ def _with_owner(tables: DataFrame, schema_tags: DataFrame) -> DataFrame:
 def last_uses(
     audit: DataFrame, table_lineage: DataFrame, query_history: DataFrame, since: date | None = None
 ) -> DataFrame:
-    """`last_used` for every `full_name` that any of the three logs shows being read, on `since` or later."""
+    """`last_used` for every `full_name` that any of the three logs shows being read, on `since` or later.
+
+    An event is filed no earlier than its own day, in any time zone, so older date folders are skipped.
+    """
+    filed = since and since - DAY
+    if filed:
+        table_lineage = table_lineage.where(F.col("event_date") >= filed)
     uses = stack(
-        events.reads(audit).selectExpr("object_accessed AS full_name", "event_time"),
+        events.reads(audit, filed).selectExpr("object_accessed AS full_name", "event_time"),
         table_lineage.selectExpr("source_table_full_name AS full_name", "event_time"),
         workload.finished(query_history).selectExpr(
             "explode(source_tables) AS full_name", "start_time AS event_time"

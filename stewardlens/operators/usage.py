@@ -8,8 +8,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardlens.functions.frames import stack
-from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.names import SCHEMA_KEY, schema_of
 from stewardlens.functions.numbers import total
 from stewardlens.functions.times import LOOKBACK_DAYS, cutoff, month_start
@@ -77,7 +75,8 @@ def _charges(
 ) -> DataFrame:
     """Split each warehouse's daily `units` by query time among the groups of queries that `payer` names.
 
-    Units that no query accounts for come with null payer columns, so the charges add up to the bill.
+    Units that no query accounts for come with null payer columns, so the charges add up to the bill. The window
+    sees one row per payer of a warehouse and day, not one per query.
     """
     pool = ["warehouse_id", "usage_date"]
     pools = (
@@ -90,10 +89,12 @@ def _charges(
         .where("warehouse_id IS NOT NULL AND total_duration_ms > 0")
         .withColumn("usage_date", F.col("start_time").cast("date"))
     )
-    timed_pools = pools.join(queries.groupBy(pool).agg(F.sum("total_duration_ms").alias("pool_ms")), pool, "left")
-    claims = queries.groupBy(*pool, *payer).agg(F.count("*").alias("queries"), F.sum("total_duration_ms").alias("ms"))
-    charged = splittable_join(claims, timed_pools, pool).withColumn("units", F.expr("units * (ms / pool_ms)"))
-    return stack(charged, timed_pools.where(F.col("pool_ms").isNull()))
+    claims = (
+        queries.groupBy(*pool, *payer)
+        .agg(F.count("*").alias("queries"), F.sum("total_duration_ms").alias("ms"))
+        .withColumn("share", F.col("ms") / F.sum("ms").over(Window.partitionBy(pool)))
+    )
+    return pools.join(claims, pool, "left").withColumn("units", F.expr("units * coalesce(share, 1)"))
 
 
 def usage_chargeback(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.joins import blocked_join, splittable_join
-from stewardlens.plans import audit, lineage, usage
+from stewardlens.operators import affinity
+from stewardlens.plans import audit, freshness, lineage, usage
 from tests.comparing import physical_plan
 
 
@@ -29,6 +30,9 @@ def unabridged_plans(configure):
         (lineage.most_derived_tables, "event_date"),
         (usage.query_activity, "start_time"),
         (usage.consumption, "usage_date"),
+        (usage.usage_chargeback, "start_time"),
+        (usage.schema_upkeep_cost, "start_time"),
+        (usage.recurring_query_patterns, "start_time"),
     ],
 )
 def test_lookback_reaches_a_single_scan_of_the_log(spark, company, plan, column):
@@ -36,6 +40,14 @@ def test_lookback_reaches_a_single_scan_of_the_log(spark, company, plan, column)
     assert sum(f"GreaterThanOrEqual({column},2025-02-03" in filters for filters in pushed) == 1
 
 
+def test_sessions_scan_the_log_once(spark, company):
+    assert executed_plan(audit.access_sessions(spark, company)).count("FileScan") == 1
+
+
+def test_unlisted_tables_skip_the_old_dates_of_both_logs(spark, company):
+    assert physical_plan(freshness.unlisted_tables(spark, company)).count("GreaterThanOrEqual(event_date,") == 2
+
+
 def test_counting_users_reads_neither_parameters_nor_responses(spark, company):
     (read,) = re.findall(r"ReadSchema: (.*)", physical_plan(audit.audit_unique_users(spark, company)))
     assert "user_identity" in read and "request_params" not in read and "response" not in read
@@ -70,9 +82,27 @@ def test_hot_key_is_split_where_a_plain_join_would_send_it_to_one_task(spark, co
     assert "skew=true" in executed_plan(totals(splittable_join(facts, sizes, ["key"])))
 
 
-def test_pairs_of_one_large_key_are_made_by_many_tasks_and_none_is_lost(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    left, right = (spark.range(size).selectExpr("id", "greatest(id, 7900) AS key") for size in (8000, 50))
-    per_task = blocked_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
-    assert sum(row["count"] for row in per_task) == 7901 * 50
-    assert max(row["count"] for row in per_task) < 7901 * 50 / 3
+def pairs_per_task(pairs: DataFrame) -> list[int]:
+    return [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("sizes", [(7901, 50), (50, 7901), (2000, 2000)])
+def test_pairs_of_one_large_key_are_made_by_many_tasks_and_none_is_lost(spark, sizes):
+    left, right = (spark.range(-99, size).selectExpr("id", "least(id, 0) AS key") for size in sizes)
+    per_task = pairs_per_task(blocked_join(left, right, ["key"]))
+    assert sum(per_task) == sizes[0] * sizes[1] + 99
+    assert max(per_task) < sum(per_task) / 3
+
+
+@pytest.mark.parametrize("search", ["sets", "tables"])
+def test_pair_searches_spread_one_large_group_over_many_tasks(spark, monkeypatch, search):
+    joins = []
+    monkeypatch.setattr(affinity, "blocked_join", lambda *sides: joins.append(blocked_join(*sides)) or joins[-1])
+    if search == "sets":
+        found = affinity.similar_sets(spark.range(1000).selectExpr("id AS owner", "0 AS item"), 1.0)
+    else:
+        sources = "transform(sequence(1, 1000), number -> 't' || number) AS source_tables"
+        history = spark.range(3).selectExpr("'FINISHED' AS execution_status", "'ann' AS executed_by", sources)
+        found = affinity.tables_read_together(history)
+    assert found.count() == 1000 * 999 / 2
+    assert joins and all(max(per_task) < sum(per_task) / 3 for per_task in map(pairs_per_task, joins))
