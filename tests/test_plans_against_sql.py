@@ -4,12 +4,14 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stewardlens.cli import commands
 from stewardlens.session import in_parallel
 from tests.comparing import assert_matches_sql, physical_plan
 
-PLANS = commands()
+# One plan takes a stored catalog instead of a folder of tables; it is tested with the jobs.
+PLANS = {name: plan for name, plan in commands().items() if name != "refresh_catalog_marts"}
 STATEMENTS = {name: getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None) for name, plan in PLANS.items()}
 WRITE_TO_A_CATALOG = ("rebuild_business_marts", "setup_sample_catalog")
 
@@ -17,6 +19,18 @@ WRITE_TO_A_CATALOG = ("rebuild_business_marts", "setup_sample_catalog")
 UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|InPandas|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 
 
+@pytest.fixture(autouse=True)
+def written_frames_must_scale(monkeypatch):
+    """Jobs, feeds and graph searches do their work in the frames that they write, not in those they return."""
+    create = DataFrameWriter.__init__
+
+    def checked(writer, frame):
+        assert not UNSCALABLE.search(physical_plan(frame))
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", checked)
+
+
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
 def test_plan_matches_its_statement(spark, company, awkward_company, empty_company, name):
     sources = {"realistic": company, "awkward": awkward_company, "empty": empty_company}
