@@ -19,19 +19,18 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def blocked_join(left: DataFrame, right: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+def blocked_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """A many-to-many inner join that spreads the pairs of a large key over many tasks.
 
     Adaptive execution sizes tasks by their input, so it misses a key whose few rows make many pairs. Here each
     side of such a key is dealt into blocks by the rows' hash, so they should be distinct, and every two blocks
-    meet in a tile of their own. The number of `tasks` is fixed, which keeps Spark from merging the tiles again.
-    Unless it is given, the pairs are counted first to choose it.
+    meet in a tile of their own. The pairs are counted when this is called, to fix the number of tasks; that keeps
+    Spark from merging the tiles again.
     """
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
     sizes = sides.groupBy(keys).agg(F.expr("count_if(_left) AS _row"), F.expr("count_if(NOT _left) AS _column"))
-    if tasks is None:
-        pairs = sizes.selectExpr("coalesce(sum(1D * _row * _column), 0)").first()[0]
-        tasks = max(left.sparkSession.sparkContext.defaultParallelism, int(pairs // PAIRS_PER_TASK))
+    pairs = sizes.selectExpr("coalesce(sum(1D * _row * _column), 0)").first()[0]
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, int(pairs // PAIRS_PER_TASK))
     large = sizes.where(f"least(_row, _column) > 0 AND greatest(_row, _column) > {BLOCK_ROWS}")
     grids = large.select(*keys, *(F.ceil(F.col(axis) / BLOCK_ROWS).alias(f"{axis}s") for axis in ("_row", "_column")))
 

@@ -3,28 +3,47 @@
 from pyspark.sql import DataFrame
 
 from stewardlens.functions.frames import stack
-from stewardlens.functions.joins import blocked_join, splittable_join
+from stewardlens.functions.joins import BLOCK_ROWS, blocked_join, splittable_join
 from stewardlens.graph.basics import grouped
 from stewardlens.session import in_parallel
-from stewardlens.sources.scratch import Pile, Saved, iterate, save, temporary
+from stewardlens.sources.scratch import Pile, Saved, iterate, read_together, save, temporary
+
+# A path, and whether it ends at a node with many targets.
+PATH_KEY = ["origin", "node", "at_hub"]
 
 
 def _fewest_hops(paths: DataFrame) -> DataFrame:
-    return grouped(paths, ["origin", "node"], "min(hops) AS hops")
+    return grouped(paths, PATH_KEY, "min(hops) AS hops")
 
 
 def _improvements(offers: DataFrame, known: DataFrame, key: list[str], cost: str) -> DataFrame:
     """The least offer for each key, where it beats all that is known."""
-    both = stack(offers, known.withColumnRenamed(cost, "held"))
+    both = offers.selectExpr(*key, cost, "NULL AS held").union(known.selectExpr(*key, "NULL", cost))
     best = grouped(both, key, f"min({cost}) AS {cost}", "min(held) AS held")
     return best.where(f"held IS NULL OR {cost} < held").drop("held")
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
     """Jumps twice as long, through the nodes that only one jump arrives at. So there are never more than before."""
-    arrivals = grouped(jumps, ["target"], "count(*) AS ways", "min(node) AS start").where("ways = 1")
-    through = splittable_join(jumps, arrivals.selectExpr("target AS node", "start"), ["node"])
-    return through.where("start != target").selectExpr("start AS node", "target", "2 * span AS span").distinct()
+    arrivals = grouped(jumps.where("NOT at_hub"), ["target"], "count(*) AS ways", "min(node) AS start")
+    through = splittable_join(jumps, arrivals.where("ways = 1").selectExpr("target AS node", "start"), ["node"])
+    longer = through.where("start != target").selectExpr("start AS node", "target", "at_hub", "2 * span AS span")
+    return longer.distinct()
+
+
+def _worth_doubling(levels: list[Saved]) -> bool:
+    """Jumps along chains grow fewer as they double. Those around rings do not, but are useless once they lap them."""
+    count, span = levels[-1].count, 2 ** (len(levels) - 1)
+    return count > 2 * span or (span > 1 and 1 < count < levels[-2].count)
+
+
+def _extended(frontier: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each path followed by each jump. The few paths that end at a hub make many, so their work is spread."""
+    ends, at_hubs = (frontier.where(kind).drop("at_hub") for kind in ("NOT at_hub", "at_hub"))
+    onward = ends.join(jumps, "node")
+    if not at_hubs.isEmpty():
+        onward = onward.unionByName(blocked_join(at_hubs, jumps, ["node"]))
+    return onward.where("origin != target").selectExpr("origin", "target AS node", "at_hub", "hops + span AS hops")
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -34,24 +53,21 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ever longer jumps are laid over the stretches where no paths merge, so a chain is crossed in a logarithmic
     number of steps wherever it lies, and a hub never pairs its sources with its targets.
     """
-    spark = edges.sparkSession
-    start = edges.join(origins.selectExpr("origin AS source"), "source", "left_semi")
-    first_hops = start.selectExpr("source AS origin", "target AS node", "1 AS hops")
-    frontier, *jumps = in_parallel(spark, save, [first_hops, edges.selectExpr("source AS node", "target", "1 AS span")])
-    known = Pile(frontier, _fewest_hops)
+    hubs = grouped(edges, ["source"], f"count(*) > {BLOCK_ROWS} AS at_hub").where("at_hub").toDF("target", "at_hub")
+    marked = splittable_join(edges, hubs, ["target"], "left")
+    jumps = [save(marked.selectExpr("source AS node", "target", "at_hub IS TRUE AS at_hub", "1 AS span"))]
+    first_hops = jumps[0].rows.toDF(*PATH_KEY, "hops").join(origins, "origin", "left_semi")
+    known = Pile(frontier := save(first_hops), _fewest_hops)
     while frontier.count:
-        routes = stack(*(level.rows for level in jumps))
-        onward = blocked_join(frontier.rows, routes, ["node"], spark.sparkContext.defaultParallelism)
-        offers = onward.where("origin != target").selectExpr("origin", "target AS node", "hops + span AS hops")
-        steps = [_improvements(offers, known.rows, ["origin", "node"], "hops")]
-        if jumps[-1].count and 2 ** len(jumps) < jumps[0].count:
-            steps.append(_doubled(jumps[-1].rows))
-        frontier, *longer = in_parallel(spark, save, steps)
+        steps = [lambda: _improvements(_extended(frontier.rows, read_together(jumps)), known.rows, PATH_KEY, "hops")]
+        if _worth_doubling(jumps):
+            steps.append(lambda: _doubled(jumps[-1].rows))
+        frontier, *longer = in_parallel(edges.sparkSession, lambda step: save(step()), steps)
         known.add(frontier)
         jumps += longer
     for level in jumps:
         level.folder.remove()
-    return _fewest_hops(known.rows)
+    return _fewest_hops(known.rows).drop("at_hub")
 
 
 def climb(links: DataFrame) -> Saved:

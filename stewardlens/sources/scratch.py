@@ -6,14 +6,13 @@ with every self-join of an iterative job.
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stewardlens.functions.frames import stack
 from stewardlens.sources.files import WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -90,6 +89,12 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], while_any:
     return state.rows
 
 
+def read_together(parts: Sequence[Saved]) -> DataFrame:
+    """The rows of several results with the same columns, in one scan."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(part.folder.path for part in parts))
+
+
 class Pile:
     """The rows that a search finds step by step, where each step writes only what it adds.
 
@@ -103,7 +108,7 @@ class Pile:
     @property
     def rows(self) -> DataFrame:
         """All rows so far, not yet reduced."""
-        return stack(*(part.rows for part in self._parts))
+        return read_together(self._parts)
 
     def add(self, part: Saved) -> None:
         """Take over a step's result. It stays readable until the next one is added."""
@@ -121,7 +126,7 @@ class Pile:
 
     def _merge(self, count: int) -> None:
         merging = self._parts[-count:]
-        self._parts[-count:] = [save(self._reduce(stack(*(part.rows for part in merging))))]
+        self._parts[-count:] = [save(self._reduce(read_together(merging)))]
         for part in merging:
             part.folder.remove()
 
