@@ -8,6 +8,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,10 +45,10 @@ SETTINGS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `(spark, source)` in the plans, by name."""
+def commands(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of `(spark, source)` in the given modules, or else in all the plans, by name."""
     found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
-    modules = [importlib.import_module(info.name) for info in found]
+    modules = modules or [importlib.import_module(info.name) for info in found]
     return {
         name: function
         for module in modules
@@ -58,10 +59,10 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stewardlens", description="Data catalog governance analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, plan in sorted(commands().items()):
+    for name, plan in sorted(commands(*modules).items()):
         command = subparsers.add_parser(name, help=plan.__doc__, description=plan.__doc__)
         command.set_defaults(plan=plan)
         settings = list(inspect.signature(plan).parameters)[2:]
@@ -78,9 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> int:
+    """Run one of the `commands` of `modules` and return the exit status."""
+    parser = _parser(modules)
     settings = vars(parser.parse_args(arguments))
     plan, source, save, show = (settings.pop(name) for name in ("plan", "source", "save", "show"))
     if source is None and not settings["size"]:
