@@ -1,14 +1,26 @@
 """Each corpus operator applied to the tables of a source, as a function of `(spark, source)`.
 
-These are reports: where an operator produces texts or token ids, they give sizes and checksums instead.
+Each is also a command of `python -m stewardlens.llm`. Where an operator produces cut texts or token ids, its plan
+reports sizes and checksums instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardlens.llm import credentials, decontamination, language_model, packing, quality, repeats, simhash, toxicity
+from stewardlens.llm import (
+    chat,
+    credentials,
+    decontamination,
+    imatch,
+    language_model,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+)
 from stewardlens.llm.documents import held_out, whole_text
-from stewardlens.llm.tables import BENCHMARK, DOCUMENTS, LABEL_FOLDS, read, training_labels
+from stewardlens.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABEL_FOLDS, read, training_labels
 
 # A good document is worth more than a junk one costs, so quality is accepted well below even odds.
 QUALITY_THRESHOLD = 0.3
@@ -27,6 +39,12 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return simhash.near_duplicate_groups(read(spark, source, DOCUMENTS))
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's I-Match fingerprint, over the lexicon of all documents."""
+    docs = read(spark, source, DOCUMENTS)
+    return imatch.fingerprints(docs, imatch.build_lexicon(docs))
+
+
 def packing_layout(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
     pieces = packing.cut_pieces(read(spark, source, DOCUMENTS))
@@ -91,3 +109,8 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as one training text, with the spans that count toward the loss."""
+    return chat.format_reply_trees(chat.reply_chains(read(spark, source, CONVERSATIONS)))
