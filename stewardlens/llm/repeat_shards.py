@@ -23,7 +23,7 @@ from stewardlens.llm.words import MIXER
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_BUCKET = 3
 PAGE_WINDOWS = 4096
-# Only text that goes round in circles stays with one page for this long.
+# Only text that keeps repeating itself stays with one page for this long.
 MAX_STRETCH_WINDOWS = 2 * PAGE_WINDOWS
 # A shard whose anchors more documents hold than this is sliced by document.
 SHARD_DOCUMENTS = 256

@@ -45,7 +45,8 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or set(token.content) & set(_STOPS + " ") for token in added)
+        and not any(token.lstrip or token.rstrip or token.content.isalpha() for token in added)
+        and not any(set(token.content) & set(_STOPS + " ") for token in added)
     )
 
 
