@@ -10,6 +10,7 @@ from stewardlens.functions.times import month_start
 from stewardlens.operators.usage import CONSUMPTION_KEY
 from stewardlens.sources import files
 from stewardlens.sources.incremental import EventLedger, MergedTable
+from stewardlens.sources.reader import InputError
 from stewardlens.sources.relations import BILLING_USAGE, text
 
 BILLING_RECORDS = BILLING_USAGE.requiring("record_id", "ingestion_date")
@@ -43,8 +44,11 @@ class DailyConsumption:
     def _changed_days(self, records: DataFrame, run: int) -> list[date]:
         """The ingestion dates whose records are not just those that earlier runs loaded. Equal ids cancel out."""
         both = stack(records, self.loaded.read().where(F.col("batch_id") < run))
-        digests = both.groupBy("ingestion_date").agg(F.expr("bit_xor(xxhash64(record_id)) AS digest"))
-        return [row.ingestion_date for row in digests.where("digest != 0").collect()]
+        figures = F.expr("bit_xor(xxhash64(record_id)) AS digest"), F.expr("any(record_id IS NULL) AS unnamed")
+        days = both.groupBy("ingestion_date").agg(*figures).collect()
+        if any(day.unnamed for day in days):
+            raise InputError(f"{BILLING_RECORDS.name} has records without a record_id, which cannot be counted once")
+        return [day.ingestion_date for day in days if day.digest]
 
     def load(self, billing_usage: DataFrame, through: date | None = None) -> None:
         """Merge, as the next run, the records not loaded yet that were ingested up to `through`, if given.

@@ -206,6 +206,6 @@ def tables(seed: int) -> list[tuple[Relation, list[dict]]]:
         (relations.AUDIT_LOG, dice.redelivered([_audit_row(dice) for _ in range(1800)] + _team_reads(dice))),
         (relations.TABLE_LINEAGE, dice.redelivered(_lineage_rows(dice))),
         (relations.QUERY_HISTORY, [_statement(dice) for _ in range(400)]),
-        (relations.BILLING_USAGE, [_billing_row(dice) for _ in range(400)]),
+        (relations.BILLING_USAGE, [_billing_row(dice) | {"record_id": number} for number in range(400)]),
         *_business(dice),
     ]

@@ -186,7 +186,7 @@ def test_overlapping_histories_give_a_lineage_log_that_the_reports_can_read(spar
     assert_rows(lineage.most_derived_tables(spark, str(tmp_path)), [("core_prod.s.out", 3, 1)])
 
 
-def billed(record_id: int, used: date, arrived: date, units: str | None) -> dict:
+def billed(record_id: int | None, used: date, arrived: date, units: str | None) -> dict:
     quantity = units and Decimal(units)
     return {"record_id": record_id, "usage_date": used, "ingestion_date": arrived, "usage_quantity": quantity}
 
@@ -205,6 +205,11 @@ def test_records_that_arrive_under_loaded_days_count_once_despite_a_stop(spark,
         assert_rows(stored.read(), [(monday, None, None, 1111, 4, 2)])
 
 
+def test_billing_record_without_an_id_is_refused(spark, table, tmp_path):
+    with pytest.raises(InputError, match="record_id"):
+        DailyConsumption(spark, str(tmp_path)).load(table(BILLING_USAGE, billed(None, NOW.date(), NOW.date(), "1")))
+
+
 def test_correction_reaches_an_old_day_and_no_record_counts_twice(spark, table, tmp_path):
     january, february = date(2025, 1, 9), date(2025, 2, 9)
     records = [(january, january, "0.1"), (january, february, "-0.1"), (february, february, None)]
