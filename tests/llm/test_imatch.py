@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stewardlens.llm import imatch
+from tests.comparing import physical_plan
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, table, with_changed_words
 
 CORPUS = [(number, prose(number, 150)) for number in range(200)]
@@ -64,7 +65,7 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, lexicon, configu
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", 10)
     joined = imatch.fingerprints(docs, imatch.build_lexicon(docs))
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(joined)
     assert not any(node in plan for node in ("Broadcast", "Python"))
     assert bag(joined) == expected
 

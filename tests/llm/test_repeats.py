@@ -9,6 +9,7 @@ from stewardlens.llm import plans, repeats
 from stewardlens.llm.documents import texts
 from stewardlens.llm.repeat_shards import shard_corpus
 from stewardlens.llm.suffix_array import maximal_repeats
+from tests.comparing import physical_plan
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored, with_changed_words
 
 
@@ -92,7 +93,7 @@ def test_report_on_a_corpus_matches_brute_force_and_shuffles_texts_once(spark, c
     )
     report = plans.repeated_passages(spark, company)
     assert Counter(map(tuple, report.collect())) == expected
-    assert report._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+    assert physical_plan(report).count("ReusedExchange") == 2
 
 
 @pytest.mark.parametrize("shard_documents", [256, 2])
