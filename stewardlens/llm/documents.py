@@ -21,8 +21,11 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """A join key that tells documents apart even where `doc_id` is null or was given to several texts."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    """A join key that tells documents apart even where `doc_id` is null or was given to several texts.
+
+    Its type is the one that a stored key is read back with. Otherwise a join would convert it, and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, text_hash: long>")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from stewardlens.llm import hamming, plans, simhash
+from tests.comparing import physical_plan
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored, with_changed_words
 
 
@@ -95,11 +96,13 @@ def test_partitions_widen_as_the_corpus_grows():
     assert [hamming.partition_count(count, 4) for count in (10**3, 10**8, 10**10)] == [5, 3, 2]
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     near_copies = [(100 + seed, with_changed_words(prose(50, 2000), 1, seed)) for seed in range(20)]
     docs = documents(spark, ODD_ROWS + near_copies)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert physical_plan(kept).partition("LocalTableScan")[0].count("Exchange") == 1
     expected = [1, 3, 6, 7, 8, 9, 10, 10, None, -(2**63), 2**63 - 1, 100]
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
