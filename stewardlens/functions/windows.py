@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
 from stewardlens.functions.times import HOUR, slot_number
+from stewardlens.sources.scratch import materialize
 
 MAX_TOP_K_TASKS = 8192
 
@@ -43,6 +44,22 @@ def with_rank(groups: DataFrame, count: str, rank: str) -> DataFrame:
     return groups.join(F.broadcast(ranks), count).select(*groups.columns, rank).orderBy(rank, *groups.columns)
 
 
+def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add `name`: each row's place in the given order, from 1. Rows that tie are numbered in any order.
+
+    Each task sorts and numbers one range of the order, however the rows are spread over its leading columns. The
+    ranges are stored when this is called, so that their numbers outlive a lost executor. What is broadcast is one
+    offset per shuffle partition.
+    """
+    numbers = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(numbers))
+    ranges = placed.groupBy("_range").agg(F.min("_place").alias("first"), F.count("*").alias("size"))
+    ahead = F.coalesce(F.sum("size").over(rows_before([], "_range")), F.lit(0))
+    offsets = ranges.select("_range", (ahead + 1 - F.col("first")).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_place") + F.col("_offset"))
+    return numbered.drop(*numbers, "_offset")
+
+
 def with_running(
     rows: DataFrame,
     name: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stewardlens.functions import names, times
 from stewardlens.functions.frames import literal_rows
 from stewardlens.functions.numbers import rounded_ratio
-from stewardlens.functions.windows import with_rank, with_running
+from stewardlens.functions.windows import with_rank, with_row_number, with_running
 from tests.comparing import assert_rows
 from tests.rows import NOW
 
@@ -73,3 +73,13 @@ def test_running_aggregate_matches_a_scan_of_each_key(spark, aggregate, brute_fo
         earlier = [value for _, key, _, value in ordered[:place] if key == row[1] and value is not None]
         expected.append((*row, brute_force(earlier) if earlier else None))
     assert_rows(actual, expected)
+
+
+def test_row_numbers_follow_the_order_while_a_hot_key_spans_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, id % 7, 3) AS key", "xxhash64(id) AS value")
+    numbered = with_row_number(rows, "number", "key", F.desc("value"))
+    found = sorted(numbered.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: (row.key, -row.value))
+    assert [row.number for row in found] == list(range(1, 30_001))
+    assert len({row.task for row in found if row.key == 3}) > 1
+    assert with_row_number(rows.where("false"), "number", "key").isEmpty()
