@@ -2,13 +2,15 @@
 
 A table of messages has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Every path from a root to a
 leaf is a branch. Self-joins that double their reach each time measure all branches in a number of steps that is
-logarithmic in the depth, and only the chosen branches are then spelled out and joined to their texts.
+logarithmic in the depth, and only the chosen branches are then spelled out and joined to their texts. A very long
+branch is formatted in segments, so no task has to hold all the text of one conversation.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlens.functions.joins import splittable_join
+from stewardlens.functions.windows import with_row_number
 from stewardlens.sources.scratch import materialize, save
 
 BEGIN = "<s>"
@@ -16,6 +18,7 @@ BEGIN = "<s>"
 MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 OTHER_ROLE_MARKS = ("[ROLE]", "[TEXT]", "[/TEXT]")
 TRAINED_ROLE = "assistant"
+SEGMENT_TURNS = 1024
 
 # The rest of any control string, after its opening bracket and any backslashes.
 _CONTROL_TAIL = r"(?=\\*+/?(?:s>|(?:SYS|INST|REPLY|ROLE|TEXT)\]))"
@@ -35,10 +38,10 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     """Messages from a plain log of `conv_id`, `turn`, `role` and `text`, in which each row answers the one before.
 
     No row is dropped: rows with the same turn are ordered by role and text, and rows without a turn come last.
+    Messages are numbered through the whole log, which spreads a long conversation over many tasks.
     """
     turns = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.withColumn("message_id", F.row_number().over(in_order))
+    numbered = with_row_number(turns, "message_id", "conv_id", F.asc_nulls_last("turn"), "role", "text")
     return numbered.selectExpr("conv_id", "message_id", "message_id - 1 AS parent_id", "role", "text", "0D AS score")
 
 
@@ -98,27 +101,29 @@ def _marks(role: Column) -> tuple[Column, Column]:
     return opening, closing
 
 
-def _render(turns: DataFrame) -> DataFrame:
+def _render(turns: DataFrame, segment_turns: int) -> DataFrame:
     opening, closing = _marks(F.col("role"))
-    turns = turns.withColumn("turn", F.concat(opening, escape(F.col("text")), closing))
-    so_far = Window.partitionBy("tree", "branch").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumn("end", F.sum(F.length("turn")).over(so_far) + len(BEGIN))
-    opens, closes = map(len, MARKS[TRAINED_ROLE])
-    span = F.struct((F.col("end") - F.length("turn") + opens).alias("start"), (F.col("end") - closes).alias("end"))
-    conversations = turns.groupBy("tree", "branch", "score").agg(
+    opening = F.concat(F.when(F.col("depth") == 1, BEGIN).otherwise(""), opening)
+    turn, segment = F.concat(opening, escape(F.col("text")), closing), F.expr(f"(depth - 1) DIV {segment_turns}")
+    so_far = Window.partitionBy("tree", "branch", "segment").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    turns = turns.withColumns({"turn": turn, "segment": segment}).withColumn("length", F.length("turn"))
+    turns, end = turns.withColumn("end", F.sum("length").over(so_far)), F.col("end")
+    span = F.struct((end - F.col("length") + F.length(opening)).alias("start"), (end - F.length(closing)).alias("end"))
+    segments = turns.groupBy("tree", "branch", "segment", "score").agg(
         F.sort_array(F.collect_list(F.struct("depth", "node", "turn"))).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))).alias("loss_spans"),
     )
-    text = F.concat(F.lit(BEGIN), F.array_join("turns.turn", "")).alias("text")
-    message_ids = F.col("turns.node").alias("message_ids")
-    return conversations.select("tree.conv_id", "branch", "score", message_ids, text, "loss_spans")
+    text, message_ids = F.array_join("turns.turn", "").alias("text"), F.col("turns.node").alias("message_ids")
+    return segments.select("tree.conv_id", "branch", "segment", "score", message_ids, text, "loss_spans")
 
 
-def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def format_reply_trees(messages: DataFrame, branches: int | None = 1, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """The best `branches` of each conversation, or all of them, each as one formatted text.
 
-    Returns `conv_id`, `branch` (1 is the best), its mean `score`, `message_ids`, `text`, and `loss_spans`: where the
-    assistant's texts are, in code points with the end excluded. Ties go to the longer branch, then the lesser leaf id.
+    Returns `conv_id`, `branch` (1 is the best), `segment`, the branch's mean `score`, `message_ids`, `text`, and
+    `loss_spans`: where in `text` the assistant's words are, in code points with the end excluded. A branch of up to
+    `segment_turns` turns is one row, segment 0. A longer one goes on in further rows, whose texts are to be read end
+    to end. Ties go to the longer branch, then the lesser leaf id.
 
     A null text or role is empty and a null score is zero. Rows without `conv_id` form one conversation. A message
     whose parent is null or missing is a root; one without an id, or on or below a cycle, is on no branch. Of rows
@@ -127,11 +132,12 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     nodes = materialize(_distinct_messages(messages))
     paths, jumps = _climb(nodes)
     members = _spell_out(_best_branches(nodes, paths, branches), jumps)
-    return _render(splittable_join(members, nodes.select("tree", "node", "role", "text"), ["tree", "node"]))
+    turns = splittable_join(members, nodes.select("tree", "node", "role", "text"), ["tree", "node"])
+    return _render(turns, segment_turns)
 
 
 def parse_turns(text: Column) -> Column:
-    """The turns of a formatted conversation, as an array of `role` and `text`: the inverse of formatting."""
+    """The turns of a formatted conversation or segment, each with `role` and `text`: the inverse of formatting."""
     before_role, after_role, other_closing = OTHER_ROLE_MARKS
     closings = "|".join(rf"\Q{closing}\E" for closing in (other_closing, *(marks[1] for marks in MARKS.values())))
 
@@ -143,5 +149,5 @@ def parse_turns(text: Column) -> Column:
             body = F.when(turn.startswith(opening), F.substr(turn, F.lit(len(opening) + 1))).otherwise(body)
         return F.struct(unescape(role).alias("role"), unescape(body).alias("text"))
 
-    turns = F.split(F.substr(text, F.lit(len(BEGIN) + 1)), closings)
+    turns = F.split(text, rf"^\Q{BEGIN}\E|{closings}")
     return F.transform(F.array_remove(turns, ""), parse)

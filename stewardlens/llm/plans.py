@@ -112,5 +112,5 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
-    """Every conversation as one training text, with the spans that count toward the loss."""
+    """Every conversation as training text, with the spans that count toward the loss."""
     return chat.format_reply_trees(chat.reply_chains(read(spark, source, CONVERSATIONS)))

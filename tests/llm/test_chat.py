@@ -12,9 +12,10 @@ MESSAGES = "conv_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def formatted(messages, branches=1) -> list:
-    found = chat.format_reply_trees(cluttered(messages), branches).withColumn("turns", chat.parse_turns(F.col("text")))
-    return sorted(found.collect(), key=lambda row: (row.conv_id or 0, row.branch))
+def formatted(messages, branches=1, segment_turns=chat.SEGMENT_TURNS) -> list:
+    found = chat.format_reply_trees(cluttered(messages), branches, segment_turns)
+    found = found.withColumn("turns", chat.parse_turns(F.col("text")))
+    return sorted(found.collect(), key=lambda row: (row.conv_id or 0, row.branch, row.segment))
 
 
 def test_the_best_branch_is_formatted_with_a_mask_over_the_replies(spark):
@@ -82,5 +83,15 @@ def test_a_long_thread_takes_a_logarithmic_number_of_joins(spark, monkeypatch):
     assert thread.message_ids == list(range(250)) and len(saved) == 9
 
 
+def test_a_long_conversation_goes_on_in_segments_that_read_as_one_text(spark):
+    rows = [(1, turn, ("assistant", "user")[turn % 2], f"é {turn}") for turn in range(30)]
+    segments = formatted(chat.reply_chains(table(spark, rows[::-1], TURNS)), segment_turns=7)
+    assert [(row.segment, len(row.turns)) for row in segments] == [(0, 7), (1, 7), (2, 7), (3, 7), (4, 2)]
+    whole = chat.BEGIN + "".join(text.join(chat.MARKS[role]) for _, _, role, text in rows)
+    assert "".join(row.text for row in segments) == whole
+    masked = [row.text[start:end] for row in segments for start, end in row.loss_spans]
+    assert masked == [text for _, _, _, text in rows[::2]]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert formatted(chat.reply_chains(table(spark, [], TURNS))) == []
