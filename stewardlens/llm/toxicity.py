@@ -3,7 +3,8 @@
 Texts are compared by the exact cosine of their TF-IDF vectors. With an axis for every word, the nearest examples
 would be those on the same subject, toxic or not. So only the word stems that the labels tie to toxicity get an axis
 of their own (Yang and Pedersen, 1997), and all other words share one. That axis keeps a single stray word from
-deciding a long text.
+deciding a long text. The labels also decide where each stem ends, so that the forms of a word pool their evidence
+in any language.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardlens.llm.batches import flat, lists, map_texts, offsets_of, structs, text_portions
+from stewardlens.llm.batches import flat, lists, map_texts, offsets_of, run_offsets, structs, text_portions
 from stewardlens.llm.block_max import BlockMaxIndex
 from stewardlens.llm.documents import labelled_sample, texts, whole_text
 from stewardlens.llm.factorization import SparseRows, sigmoid
@@ -27,7 +28,9 @@ from stewardlens.sources.scratch import temporary
 # The index that every task carries holds at most this many examples over this many stems.
 MAX_EXAMPLES = 20_000
 MAX_STEMS = 4096
-STEM_LENGTH = 6
+STEM_LENGTHS = range(3, 9)
+# Long texts hold rare words by chance, so a text counts for a stem only as far as an excerpt this long would.
+EXCERPT_WORDS = 200
 # The least log-likelihood ratio between a stem and the label; chance reaches it about once in 10,000 stems.
 MIN_ASSOCIATION = 15.0
 NEIGHBOURS = 7
@@ -38,17 +41,43 @@ THRESHOLD = 0.5
 _VERDICT = "struct<score: double, evidence: array<struct<doc_id: long, label: int, cosine: double>>>"
 
 
-def _stems(portion: pa.Array) -> pa.ListArray:
-    words = plain_words(portion)
-    return lists(words.offsets.to_numpy(), pc.utf8_slice_codeunits(words.values, 0, STEM_LENGTH))
+def _possible_stems(words: pa.Array) -> list[pa.Array]:
+    """The beginnings of the words, for each length. A word that is too short stands for itself."""
+    return [pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS]
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each portion of examples and each possible `stem`, how many `toxic` and `clean` excerpts hold it."""
+    for batch in batches:
+        for portion in text_portions(batch["text"]):
+            words, is_toxic = plain_words(batch["text"][portion]), batch["label"][portion].to_numpy() == 1
+            distinct, owners = words.values.dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+            stems = pa.concat_arrays(_possible_stems(distinct.dictionary)).dictionary_encode()
+            held = stems.indices.to_numpy().reshape(len(STEM_LENGTHS), -1)[:, distinct.indices.to_numpy()]
+            cells = np.sort(held.astype(np.int64) * len(words) + owners, axis=None)
+            runs = run_offsets(cells)
+            stem, owner = np.divmod(cells[runs[:-1]], len(words))
+            shares = np.minimum(1, np.diff(runs) * EXCERPT_WORDS / np.diff(words.offsets.to_numpy())[owner])
+            counts = np.bincount(2 * stem + is_toxic[owner], shares, 2 * len(stems.dictionary)).astype(float)
+            yield pa.record_batch({"stem": stems.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
+
+
+def _unnested(candidates: list[str]) -> list[str]:
+    """The stems that neither begin nor continue an earlier one that was kept, so that a word has at most one."""
+    kept, begun = {}, set()
+    for stem in candidates:
+        beginnings = {stem[:length] for length in STEM_LENGTHS}
+        if stem not in begun and kept.keys().isdisjoint(beginnings):
+            kept[stem] = None
+            begun |= beginnings
+    return list(kept)
 
 
 def _toxic_stems(examples: DataFrame, min_association: float) -> pa.Array:
     """The stems that toxic examples hold significantly more often than the others, by the G-test, strongest first."""
     total, toxic_total = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    stem = F.explode_outer(F.array_distinct(map_texts(F.col("text"), _stems, "array<string>")))
-    counts = examples.select("label", stem.alias("stem")).dropna().groupBy("stem")
-    counts = counts.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("clean"))
+    counts = examples.select("text", "label").mapInArrow(_count_holders, "stem string, toxic double, clean double")
+    counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
     def entropy(*parts: Column) -> Column:
         return -sum(F.when(part > 0, part * F.log(part / sum(parts))).otherwise(0) for part in parts)
@@ -58,13 +87,16 @@ def _toxic_stems(examples: DataFrame, min_association: float) -> pa.Array:
     association = 2 * (entropy(all_toxic, all_clean) - unexplained)
     # In a large sample even a faint link is significant, so a stem must also be several times as common.
     chosen = counts.where((association >= min_association) & (toxic * all_clean > 8 * clean * all_toxic))
-    return chosen.orderBy(association.desc(), "stem").limit(MAX_STEMS).toArrow()["stem"].combine_chunks()
+    strongest = chosen.orderBy(association.desc(), F.length("stem").desc(), "stem").limit(MAX_STEMS * len(STEM_LENGTHS))
+    return pa.array(_unnested(strongest.toArrow()["stem"].to_pylist())[:MAX_STEMS], pa.string())
 
 
 def _term_counts(portion: pa.Array, stems: pa.Array) -> SparseRows:
     """How often each text holds each stem. The axis after the stems counts the other words, and the text's end."""
-    found, axes = _stems(portion), len(stems) + 1
-    terms, lengths = pc.index_in(found.values, stems).fill_null(-1).to_numpy(), np.diff(found.offsets.to_numpy())
+    words, axes = plain_words(portion), len(stems) + 1
+    distinct, lengths = words.values.dictionary_encode(), np.diff(words.offsets.to_numpy())
+    known = pc.coalesce(*(pc.index_in(possible, stems) for possible in _possible_stems(distinct.dictionary)))
+    terms = known.fill_null(-1).take(distinct.indices).to_numpy()
     rows = np.repeat(np.arange(len(portion)), lengths)[terms >= 0]
     cells = np.concatenate([rows * axes + terms[terms >= 0], np.arange(len(portion)) * axes + len(stems)])
     cells, counts = np.unique(cells, return_counts=True)

@@ -43,13 +43,13 @@ def test_block_max_search_equals_a_full_scan_and_skips_blocks(monkeypatch):
 
 def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, model):
     axes = set(model.stems.to_pylist())
-    stems = {doc_id: [word[:6] for word in text.lower().split()] + [""] for doc_id, text in CORPUS}
+    stems = {doc_id: [word[:8] for word in text.lower().split()] + [""] for doc_id, text in CORPUS}
     counts = {doc_id: Counter(stem if stem in axes else None for stem in own) for doc_id, own in stems.items()}
     holders, vectors = Counter(term for own in counts.values() for term in own), {}
     for doc_id, own in counts.items():
         weights = {term: (1 + math.log(uses)) * (1 + math.log(200 / holders[term])) for term, uses in own.items()}
         vectors[doc_id] = Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
-    assert axes == {insult[:6].lower() for insult in INSULTS}
+    assert axes == {insult[:8].lower() for insult in INSULTS}
     for row in toxicity.score_toxicity(documents(spark, CORPUS), model).collect():
         own = vectors[row.doc_id]
         cosines = {other: round(sum(own[term] * vectors[other][term] for term in own), 9) for other, _ in KNOWN}
@@ -58,12 +58,27 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, model):
         assert (row.score >= 0.5) == (row.doc_id % 4 == 0)
 
 
+def test_a_stem_ends_where_the_labels_say(spark):
+    rows = [(seed, f"{prose(seed, 60)} fopd{seed} snollygoster") for seed in range(10, 100, 3)]
+    rows += [(seed, f"{prose(seed, 60)} foppish snollygum") for seed in range(100, 200)]
+    known = labels(spark, [(doc_id, int(doc_id < 100)) for doc_id, _ in rows])
+    assert set(toxicity.fit_toxicity(documents(spark, rows), known).stems.to_pylist()) == {"fopd", "snollygo"}
+
+
+def test_stray_uses_in_long_clean_texts_do_not_hide_a_stem(spark):
+    toxic = [(seed, f"{prose(seed, 60)} grumpus grumpus") for seed in range(30)]
+    clean = [(seed, prose(seed, 10_000) + " grumpus" * (seed % 2)) for seed in range(30, 90)]
+    known = labels(spark, [(doc_id, int(doc_id < 30)) for doc_id in range(5, 85)])
+    docs = documents(spark, toxic + clean)
+    assert bag(toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, known)), "doc_id", "text") == Counter(clean)
+
+
 def test_held_out_documents_get_accurate_calibrated_scores(spark, large_company):
     known = dict(stored(large_company, "labels", "doc_id", "toxic"))
     scored = plans.toxicity_scores(spark, large_company).where("held_out").collect()
     scored = [row for row in scored if row.doc_id in known]
     outcomes = Counter((known[row.doc_id], row.predicted) for row in scored)
-    assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] > 0.92 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] > 0.95 * (outcomes[1, 1] + outcomes[0, 1])
     assert np.mean([row.score - known[row.doc_id] for row in scored]) == pytest.approx(0, abs=0.02)
 
