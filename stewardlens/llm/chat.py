@@ -45,13 +45,16 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     return numbered.selectExpr("conv_id", "message_id", "message_id - 1 AS parent_id", "role", "text", "0D AS score")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per `tree` and `node`. The conversation is wrapped in a struct, so that null joins like any other id."""
-    versions = messages.where("message_id IS NOT NULL").selectExpr(
-        "struct(conv_id) AS tree",
-        "message_id AS node",
-        """struct(coalesce(nanvl(CAST(score AS double), 0D), 0D) AS score, parent_id AS parent,
-                  coalesce(role, '') AS role, coalesce(text, '') AS text) AS message""",
+def _distinct_messages(messages: DataFrame, *content: str) -> DataFrame:
+    """One row per `tree` and `node`, with its `score`, its `parent` and the text columns named in `content`.
+
+    The conversation is wrapped in a struct, so that null joins like any other id.
+    """
+    ranking = F.expr("coalesce(nanvl(CAST(score AS double), 0D), 0D) AS score"), F.col("parent_id").alias("parent")
+    versions = messages.where("message_id IS NOT NULL").select(
+        F.struct("conv_id").alias("tree"),
+        F.col("message_id").alias("node"),
+        F.struct(*ranking, *(F.coalesce(name, F.lit("")).alias(name) for name in content)).alias("message"),
     )
     return versions.groupBy("tree", "node").agg(F.max("message").alias("message")).select("tree", "node", "message.*")
 
@@ -132,8 +135,10 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1, segment_tu
     nodes = materialize(_distinct_messages(messages))
     paths, jumps = _climb(nodes)
     members = _spell_out(_best_branches(nodes, paths, branches), jumps)
-    turns = splittable_join(members, nodes.select("tree", "node", "role", "text"), ["tree", "node"])
-    return _render(turns, segment_turns)
+    contents = _distinct_messages(messages, "role", "text").drop("score", "parent")
+    # A message on few branches is no hot key, so the join can share the shuffle that made the texts distinct.
+    join = splittable_join if branches is None else DataFrame.join
+    return _render(join(members, contents, ["tree", "node"]), segment_turns)
 
 
 def parse_turns(text: Column) -> Column:
