@@ -84,6 +84,30 @@ class Network:
             steps.append((continues[step], before, recurrent[gated:], gates, candidate))
         return states, embedded, steps
 
+    def _states(self, inputs: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The states of `_advance` alone. With nothing to undo, all steps work in the same few small arrays."""
+        embedded = _with_bias(self.embedding).T.take(inputs, axis=0).transpose(0, 2, 1)
+        states, continues = np.empty((len(inputs), *state.shape), state.dtype), inputs > END
+        driven, recurrent = np.empty((2, 3 * self.units, state.shape[1]), state.dtype)
+        gates, candidate = np.split(driven, [2 * self.units])
+        recurrent_gates, recalled = np.split(recurrent, [2 * self.units])
+        (update, reset), half = np.split(gates, 2), np.array(0.5, state.dtype)
+        for given, goes_on, unbroken, after in zip(embedded, continues, continues.all(axis=1).tolist(), states):
+            before = state if unbroken else state * goes_on
+            np.dot(self.from_input, given, out=driven)
+            np.dot(self.from_state, before, out=recurrent)
+            gates += recurrent_gates
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
+            recalled *= reset
+            candidate += recalled
+            np.tanh(candidate, out=candidate)
+            candidate -= before
+            candidate *= update
+            state = np.add(before, candidate, out=after)
+        return states
+
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None):
         """Log probabilities of a window's targets, zero for padding; with a `gradient`, also slopes by the states."""
         places = np.flatnonzero(targets.ravel() != PADDING)
@@ -145,7 +169,7 @@ class Network:
 
         state, found = np.zeros((self.units, len(lanes)), self.parameters.dtype), []
         for inputs, targets in _windows(grid, SCORING_WINDOW_TOKENS // len(lanes) + 1):
-            states = self._advance(inputs, state)[0]
+            states = self._states(inputs, state)
             state = states[-1]
             found.append(self._predict(states, targets)[0])
         return np.add.reduceat(np.concatenate(found).take(places), offsets[:-1], dtype=float)

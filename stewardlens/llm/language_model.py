@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.frames import stack
-from stewardlens.llm.batches import lists, text_portions
+from stewardlens.llm.batches import lists, portions, text_portions
 from stewardlens.llm.documents import texts
 from stewardlens.llm.gru import END, LEARNING_RATE, Network, Trainer, unigram_network
 from stewardlens.llm.sums import sum_over_tasks
@@ -78,6 +78,15 @@ def _word_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
             yield batch[portion], spaced_words(batch["text"][portion])
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Portions of texts of similar length. Scoring a portion takes as many steps as its longest text has tokens."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        order = np.argsort(-sizes, kind="stable")
+        for portion in portions(sizes[order], PORTION_BYTES):
+            yield batch.take(order[portion])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, words in _word_portions(batches):
         yield pa.record_batch(words.values.value_counts().flatten(), ["word", "count"])
@@ -146,7 +155,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         """Score documents as if every word that is not frequent were unseen, and list those `rare` words."""
         log_counts = np.log10(np.append(frequent["count"].to_numpy(), 0) + SMOOTHING)
         within_class = np.where(np.arange(len(log_counts)) < len(own_counts), 0, log_counts - log_other)
-        for batch, words in _word_portions(batches):
+        for batch, words in _word_portions(_by_length(batches)):
             ranks, offsets = _ranks(words, frequent["word"]), words.offsets.to_numpy()
             owner, n_tokens = np.repeat(np.arange(len(batch)), np.diff(offsets)), np.diff(offsets).astype(np.int64) + 1
             rare = np.flatnonzero(ranks == len(frequent))
