@@ -41,9 +41,9 @@ THRESHOLD = 0.5
 _VERDICT = "struct<score: double, evidence: array<struct<doc_id: long, label: int, cosine: double>>>"
 
 
-def _possible_stems(words: pa.Array) -> list[pa.Array]:
-    """The beginnings of the words, for each length. A word that is too short stands for itself."""
-    return [pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS]
+def _possible_stems(words: pa.Array) -> Iterator[pa.Array]:
+    """The beginnings of the words, from the shortest on. A word that is too short stands for itself."""
+    return (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +52,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for portion in text_portions(batch["text"]):
             words, is_toxic = plain_words(batch["text"][portion]), batch["label"][portion].to_numpy() == 1
             distinct, owners = words.values.dictionary_encode(), pc.list_parent_indices(words).to_numpy()
-            stems = pa.concat_arrays(_possible_stems(distinct.dictionary)).dictionary_encode()
+            stems = pa.concat_arrays(list(_possible_stems(distinct.dictionary))).dictionary_encode()
             held = stems.indices.to_numpy().reshape(len(STEM_LENGTHS), -1)[:, distinct.indices.to_numpy()]
             cells = np.sort(held.astype(np.int64) * len(words) + owners, axis=None)
             runs = run_offsets(cells)
@@ -94,10 +94,11 @@ def _toxic_stems(examples: DataFrame, min_association: float) -> pa.Array:
 def _term_counts(portion: pa.Array, stems: pa.Array) -> SparseRows:
     """How often each text holds each stem. The axis after the stems counts the other words, and the text's end."""
     words, axes = plain_words(portion), len(stems) + 1
-    distinct, lengths = words.values.dictionary_encode(), np.diff(words.offsets.to_numpy())
-    known = pc.coalesce(*(pc.index_in(possible, stems) for possible in _possible_stems(distinct.dictionary)))
-    terms = known.fill_null(-1).take(distinct.indices).to_numpy()
-    rows = np.repeat(np.arange(len(portion)), lengths)[terms >= 0]
+    # Few words begin like any stem, and only those are looked up at every length.
+    likely = pc.indices_nonzero(pc.is_in(next(_possible_stems(words.values)), next(_possible_stems(stems))))
+    known = pc.coalesce(*(pc.index_in(possible, stems) for possible in _possible_stems(words.values.take(likely))))
+    terms, lengths = known.fill_null(-1).to_numpy(), np.diff(words.offsets.to_numpy())
+    rows = np.searchsorted(words.offsets.to_numpy(), likely.to_numpy()[terms >= 0].astype(np.int32), "right") - 1
     cells = np.concatenate([rows * axes + terms[terms >= 0], np.arange(len(portion)) * axes + len(stems)])
     cells, counts = np.unique(cells, return_counts=True)
     offsets = offsets_of(np.bincount(cells // axes))
