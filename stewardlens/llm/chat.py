@@ -78,11 +78,19 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def _best_branches(nodes: DataFrame, paths: DataFrame, branches: int | None) -> DataFrame:
+    """The chosen leaves, each with its rank in its tree as `branch`. No task sorts all the leaves of a tree."""
     answered = nodes.selectExpr("tree", "parent AS node").distinct()
     leaves = paths.join(answered, ["tree", "node"], "left_anti").selectExpr("*", "total / depth AS score")
-    best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "node")
-    ranked = leaves.select("tree", F.row_number().over(best_first).alias("branch"), "score", "node", "depth")
-    return ranked if branches is None else ranked.where(F.col("branch") <= branches)
+    best_first = F.desc("score"), F.desc("depth"), "node"
+    if branches is None:
+        numbered = with_row_number(leaves, "place", "tree", *best_first)
+        firsts = numbered.groupBy("tree").agg(F.min("place").alias("first"))
+        ranked = splittable_join(numbered, firsts, ["tree"]).withColumn("branch", F.col("place") - F.col("first") + 1)
+    else:
+        # Spark keeps only each task's own best leaves before it shuffles them.
+        rank = F.row_number().over(Window.partitionBy("tree").orderBy(*best_first))
+        ranked = leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
+    return ranked.selectExpr("tree", "CAST(branch AS int) AS branch", "score", "node", "depth")
 
 
 def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:

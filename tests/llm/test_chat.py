@@ -93,5 +93,15 @@ def test_a_long_conversation_goes_on_in_segments_that_read_as_one_text(spark):
     assert masked == [text for _, _, _, text in rows[::2]]
 
 
+def test_all_branches_of_a_tree_are_ranked_across_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    replies = [(2, node, 0, "assistant", "hi", float(node % 7)) for node in range(1, 3000)]
+    roots = [(conv_id, 0, None, "user", "hello", 0.0) for conv_id in (1, 2, 3)]
+    found = formatted(table(spark, roots + replies, MESSAGES), None)
+    best_first = sorted(range(1, 3000), key=lambda node: -(node % 7))
+    expected = [(1, 1, 0), *((2, rank, node) for rank, node in enumerate(best_first, 1)), (3, 1, 0)]
+    assert [(row.conv_id, row.branch, row.message_ids[-1]) for row in found] == expected
+
+
 def test_no_messages_give_no_conversations(spark):
     assert formatted(chat.reply_chains(table(spark, [], TURNS))) == []
