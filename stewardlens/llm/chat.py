@@ -9,9 +9,10 @@ branch is formatted in segments, so no task has to hold all the text of one conv
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stewardlens.functions.frames import stack
 from stewardlens.functions.joins import splittable_join
 from stewardlens.functions.windows import with_row_number
-from stewardlens.sources.scratch import materialize, save
+from stewardlens.sources.scratch import materialize, read_together, save
 
 BEGIN = "<s>"
 # What opens and closes the turns of each role. Any other role is named inside an opening of its own.
@@ -60,21 +61,26 @@ def _distinct_messages(messages: DataFrame, *content: str) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Each node's `depth` and `total` score up to its root, and tables of its 1st, 2nd, 4th... `ancestor`."""
+    """Each node's `depth` and `total` score up to its root, and tables of its 1st, 2nd, 4th... `ancestor`.
+
+    A step writes only the paths that it lengthened, so a few deep threads do not make it rewrite all the others.
+    """
     parents = nodes.selectExpr("tree", "node AS parent", "node AS ancestor")
     first = splittable_join(nodes.select("tree", "node", "parent", "score"), parents, ["tree", "parent"], "left")
-    paths = save(first.selectExpr("tree", "node", "ancestor", "1L AS depth", "score AS total"), "ancestor IS NOT NULL")
-    jumps, climbing = [], None
+    unfinished = "ancestor IS NOT NULL"
+    steps = [save(first.selectExpr("tree", "node", "ancestor", "1L AS depth", "score AS total"), unfinished)]
+    jumps, before = [], None
     # Unless only cycles are left, some path reaches its root in every step.
-    while paths.count not in (0, climbing):
-        climbing = paths.count
-        jumps.append(paths.rows.where("ancestor IS NOT NULL").select("tree", "node", "ancestor"))
-        above = paths.rows.toDF("tree", "ancestor", "further", "more_depth", "more_total")
-        doubled = splittable_join(paths.rows.where("ancestor IS NOT NULL"), above, ["tree", "ancestor"]).selectExpr(
+    while steps[-1].count not in (0, before):
+        before, climbing = steps[-1].count, steps[-1].rows.where(unfinished)
+        jumps.append(climbing.select("tree", "node", "ancestor"))
+        above = stack(read_together(steps).where("ancestor IS NULL"), climbing)
+        above = above.toDF("tree", "ancestor", "further", "more_depth", "more_total")
+        doubled = splittable_join(climbing, above, ["tree", "ancestor"]).selectExpr(
             "tree", "node", "further AS ancestor", "depth + more_depth AS depth", "total + more_total AS total"
         )
-        paths = save(doubled.unionByName(paths.rows.where("ancestor IS NULL")), "ancestor IS NOT NULL")
-    return paths.rows.where("ancestor IS NULL"), jumps
+        steps.append(save(doubled, unfinished))
+    return read_together(steps).where("ancestor IS NULL"), jumps
 
 
 def _best_branches(nodes: DataFrame, paths: DataFrame, branches: int | None) -> DataFrame:

@@ -103,5 +103,14 @@ def test_all_branches_of_a_tree_are_ranked_across_tasks(spark, configure):
     assert [(row.conv_id, row.branch, row.message_ids[-1]) for row in found] == expected
 
 
+def test_a_deep_thread_does_not_make_the_shallow_ones_be_rewritten(spark, monkeypatch):
+    steps, save = [], chat.save
+    monkeypatch.setattr(chat, "save", lambda *arguments: steps.append(save(*arguments)) or steps[-1])
+    rows = [(0, node, node - 1, "user", "hi", 0.0) for node in range(8)]
+    rows += [(conv_id, 0, None, "user", "hi", 0.0) for conv_id in range(1, 101)]
+    assert len(formatted(table(spark, rows, MESSAGES))) == 101
+    assert [step.rows.count() for step in steps] == [108, 7, 6, 4]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert formatted(chat.reply_chains(table(spark, [], TURNS))) == []
