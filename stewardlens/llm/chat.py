@@ -2,8 +2,8 @@
 
 A table of messages has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Every path from a root to a
 leaf is a branch. Self-joins that double their reach each time measure all branches in a number of steps that is
-logarithmic in the depth, and only the chosen branches are then spelled out and joined to their texts. A very long
-branch is formatted in segments, so no task has to hold all the text of one conversation.
+logarithmic in the depth, and only the chosen branches are then spelled out and given their texts. Those of an ordinary
+conversation cross one shuffle. A very long one is formatted in segments, so no task has to hold all of its text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,29 +35,47 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\{_CONTROL_TAIL}", "$1")
 
 
+def _tree() -> Column:
+    """The conversation, wrapped in a struct so that null joins like any other id."""
+    return F.struct("conv_id").alias("tree")
+
+
+def _set_apart(rows: DataFrame, trees: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the given trees, and all others. A stored list that Spark measures as small costs no shuffle."""
+    return splittable_join(rows, trees, ["tree"], "left_semi"), splittable_join(rows, trees, ["tree"], "left_anti")
+
+
 def reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages from a plain log of `conv_id`, `turn`, `role` and `text`, in which each row answers the one before.
+    """Messages from a plain log of `conv_id`, integer `turn`, `role` and `text`, in which each row answers the last.
 
     No row is dropped: rows with the same turn are ordered by role and text, and rows without a turn come last.
-    Messages are numbered through the whole log, which spreads a long conversation over many tasks.
+    Consecutive turns serve as message ids. Only conversations with gaps, repeats or nulls are sorted and numbered
+    anew, all in one order, which spreads a long one over many tasks.
     """
-    turns = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    numbered = with_row_number(turns, "message_id", "conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return numbered.selectExpr("conv_id", "message_id", "message_id - 1 AS parent_id", "role", "text", "0D AS score")
-
+    content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    turns = turns.select(_tree(), F.col("turn").cast("long"), *content)
+    places = turns.groupBy("tree", "turn").count()
+    consecutive = F.expr("sum(count) = count(turn) AND try_subtract(max(turn), min(turn)) <=> count(turn) - 1 AS sound")
+    irregular = materialize(places.groupBy("tree").agg(consecutive).where("NOT sound").select("tree"))
+    unnumbered, numbered = _set_apart(turns, irregular)
+    renumbered = with_row_number(unnumbered, "message_id", "tree", F.asc_nulls_last("turn"), "role", "text")
+    return stack(numbered.withColumn("message_id", F.col("turn")), renumbered).selectExpr(
+        "tree.conv_id", "message_id", "try_subtract(message_id, 1) AS parent_id", "role", "text", "0D AS score"
+    )
 
-def _distinct_messages(messages: DataFrame, *content: str) -> DataFrame:
-    """One row per `tree` and `node`, with its `score`, its `parent` and the text columns named in `content`.
 
-    The conversation is wrapped in a struct, so that null joins like any other id.
-    """
+def _versions(messages: DataFrame, *content: str) -> DataFrame:
+    """Each row's `tree`, `node` and `message`: its `score`, its `parent` and the text columns named in `content`."""
     ranking = F.expr("coalesce(nanvl(CAST(score AS double), 0D), 0D) AS score"), F.col("parent_id").alias("parent")
-    versions = messages.where("message_id IS NOT NULL").select(
-        F.struct("conv_id").alias("tree"),
+    return messages.where("message_id IS NOT NULL").select(
+        _tree(),
         F.col("message_id").alias("node"),
         F.struct(*ranking, *(F.coalesce(name, F.lit("")).alias(name) for name in content)).alias("message"),
     )
-    return versions.groupBy("tree", "node").agg(F.max("message").alias("message")).select("tree", "node", "message.*")
+
+
+def _best_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("tree", "node").agg(F.max("message").alias("message"), F.count("*").alias("versions"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -109,6 +127,13 @@ def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return members
 
 
+def _gather(members: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each member its best `message` in one shuffle by tree, which then also serves to format the branches."""
+    together = stack(members, versions).repartition("tree")
+    message = F.max("message").over(Window.partitionBy("tree", "node"))
+    return together.withColumn("message", message).where("branch IS NOT NULL")
+
+
 def _marks(role: Column) -> tuple[Column, Column]:
     before_role, after_role, closing = map(F.lit, OTHER_ROLE_MARKS)
     opening = F.concat(before_role, escape(role), after_role)
@@ -119,6 +144,7 @@ def _marks(role: Column) -> tuple[Column, Column]:
 
 
 def _render(turns: DataFrame, segment_turns: int) -> DataFrame:
+    turns = turns.select("tree", "branch", "score", "node", "depth", "message.role", "message.text")
     opening, closing = _marks(F.col("role"))
     opening = F.concat(F.when(F.col("depth") == 1, BEGIN).otherwise(""), opening)
     turn, segment = F.concat(opening, escape(F.col("text")), closing), F.expr(f"(depth - 1) DIV {segment_turns}")
@@ -146,13 +172,15 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1, segment_tu
     whose parent is null or missing is a root; one without an id, or on or below a cycle, is on no branch. Of rows
     that repeat an id, the best scored counts. Other columns are ignored, nothing is shortened, and no rows give none.
     """
-    nodes = materialize(_distinct_messages(messages))
+    nodes = materialize(_best_versions(_versions(messages)).select("tree", "node", "versions", "message.*"))
     paths, jumps = _climb(nodes)
-    members = _spell_out(_best_branches(nodes, paths, branches), jumps)
-    contents = _distinct_messages(messages, "role", "text").drop("score", "parent")
-    # A message on few branches is no hot key, so the join can share the shuffle that made the texts distinct.
-    join = splittable_join if branches is None else DataFrame.join
-    return _render(join(members, contents, ["tree", "node"]), segment_turns)
+    members = materialize(_spell_out(_best_branches(nodes, paths, branches), jumps))
+    sizes = nodes.groupBy("tree").agg(F.sum("versions").alias("rows"))
+    large = materialize(sizes.where(F.col("rows") > segment_turns).select("tree"))
+    large_members, small_members = _set_apart(members, large)
+    large_versions, small_versions = _set_apart(_versions(messages, "role", "text"), large)
+    spread = splittable_join(large_members, _best_versions(large_versions), ["tree", "node"])
+    return stack(_render(_gather(small_members, small_versions), segment_turns), _render(spread, segment_turns))
 
 
 def parse_turns(text: Column) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stewardlens.llm import chat
+from tests.comparing import physical_plan
 from tests.llm.corpora import cluttered, table
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -112,5 +113,19 @@ def test_a_deep_thread_does_not_make_the_shallow_ones_be_rewritten(spark, monkey
     assert [step.rows.count() for step in steps] == [108, 7, 6, 4]
 
 
+def test_gaps_and_extreme_turns_keep_their_order(spark):
+    turns = {1: [0, 1, 2], 2: [0, 5, 9], 3: [-(2**63), 2**63 - 1], 4: [-(2**63), 1 - 2**63], 5: [0, 0, 2], 6: [None]}
+    rows = [(conv, turn, "user", f"{conv}.{place}") for conv, own in turns.items() for place, turn in enumerate(own)]
+    found = formatted(chat.reply_chains(table(spark, rows[::-1], TURNS)), segment_turns=2)
+    assert [(row.conv_id, turn.text) for row in found for turn in row.turns] == [(row[0], row[3]) for row in rows]
+
+
+def test_the_texts_of_ordinary_conversations_cross_one_shuffle(spark):
+    rows = [(conv_id, turn, "user", "hi") for conv_id in range(20) for turn in range(2)]
+    found = chat.format_reply_trees(chat.reply_chains(table(spark, rows, TURNS)))
+    assert len(found.collect()) == 20
+    assert physical_plan(found).partition("== Initial Plan ==")[0].count(" Exchange ") == 1
+
+
 def test_no_messages_give_no_conversations(spark):
     assert formatted(chat.reply_chains(table(spark, [], TURNS))) == []
