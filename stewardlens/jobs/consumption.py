@@ -42,13 +42,20 @@ class DailyConsumption:
         self.loaded = EventLedger(spark, files.join(output, "loaded_billing_records"), records, "ingestion_month")
 
     def _changed_days(self, records: DataFrame, run: int) -> list[date]:
-        """The ingestion dates whose records are not just those that earlier runs loaded. Equal ids cancel out."""
+        """The ingestion dates whose records are not just those that earlier runs loaded.
+
+        Equal ids cancel out of the digest. So do two copies of a new record, which only the count gives away.
+        """
         both = stack(records, self.loaded.read().where(F.col("batch_id") < run))
-        figures = F.expr("bit_xor(xxhash64(record_id)) AS digest"), F.expr("any(record_id IS NULL) AS unnamed")
-        days = both.groupBy("ingestion_date").agg(*figures).collect()
+        figures = (
+            "bit_xor(xxhash64(record_id)) AS digest",
+            "sum(IF(batch_id IS NULL, 1, -1)) AS surplus",
+            "any(record_id IS NULL) AS unnamed",
+        )
+        days = both.groupBy("ingestion_date").agg(*map(F.expr, figures)).collect()
         if any(day.unnamed for day in days):
             raise InputError(f"{BILLING_RECORDS.name} has records without a record_id, which cannot be counted once")
-        return [day.ingestion_date for day in days if day.digest]
+        return [day.ingestion_date for day in days if day.digest or day.surplus]
 
     def load(self, billing_usage: DataFrame, through: date | None = None) -> None:
         """Merge, as the next run, the records not loaded yet that were ingested up to `through`, if given.

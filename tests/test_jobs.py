@@ -205,6 +205,14 @@ def test_records_that_arrive_under_loaded_days_count_once_despite_a_stop(spark,
         assert_rows(stored.read(), [(monday, None, None, 1111, 4, 2)])
 
 
+def test_late_billing_record_that_is_exported_twice_counts_once(spark, table, tmp_path):
+    day, stored = NOW.date(), DailyConsumption(spark, str(tmp_path))
+    early, late = billed(1, day, day, "1"), billed(2, day, day, "10")
+    stored.load(table(BILLING_USAGE, early))
+    stored.load(table(BILLING_USAGE, early, late, late))
+    assert_rows(stored.read(), [(day, None, None, 11, 2, 2)])
+
+
 def test_billing_record_without_an_id_is_refused(spark, table, tmp_path):
     with pytest.raises(InputError, match="record_id"):
         DailyConsumption(spark, str(tmp_path)).load(table(BILLING_USAGE, billed(None, NOW.date(), NOW.date(), "1")))
