access_sessions: shuffle events once, by user and hour

Symptom: access_sessions wrote 386 MB and read 487 MB of shuffle for a 0.05 GB audit log.
Evidence: Removing copies scattered events by id (101 MB), so nearly all moved again to meet their session (96 MB) and to have their objects counted (75 MB), and the half-hour totals hardly shrank before their shuffle (51 MB).
Fix: events.once can now shuffle by chosen columns, over a task count that follows the input. One shuffle by user and hour serves the copies, the half hours and the join, and only sessions that cross an hour send object names on. A busy account still spreads over its hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 399 s, shuffle 4.44 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 377 -> 168 MB; at 6 GB of input CPU 2138 -> 1358 s, shuffle 28.62 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 531 -> 424 s, shuffle 4.44 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 377 -> 168 MB.

@@ -10,6 +10,7 @@ from stewardlens.functions.times import LOOKBACK_DAYS, cutoff, slot_number
 from stewardlens.operators import events, snapshots
 
 SESSION_GAP = timedelta(minutes=30)
+USER_PERIOD = ["user_email", "period"]
 
 
 def owner_access_report(
@@ -62,38 +63,52 @@ def top_tables_per_owner(
     )
 
 
-def access_sessions(audit: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's working sessions: runs of events, of any service, that are at most `gap` apart.
+def _sessions_by_period(happened: DataFrame, gap: timedelta) -> DataFrame:
+    """`session_start` and `session_end` of each user's sessions, once for every `period` in which they have events.
 
     Time is cut into slots as long as the gap, so no session can end inside a slot. Sessions are then found
     from one row per user and slot. Even a service account that never pauses brings only 48 rows a day to its
-    window, and its events are aggregated by many tasks.
+    window.
     """
-    attributed = events.flatten(audit).where("user_email IS NOT NULL AND event_time IS NOT NULL")
-    slot = slot_number(F.col("event_time"), gap).alias("slot")
-    # Both uses below read the shuffle that removes the copies, so the log is scanned once.
-    slotted = events.once(attributed, "user_email", slot, "event_time", "denied", "object_accessed")
-    slotted = slotted.where("slot IS NOT NULL")
-    in_order = Window.partitionBy("user_email").orderBy("slot")
+    in_order = Window.partitionBy("user_email").orderBy("first_event")
     pause = F.col("first_event") - F.lag("last_event").over(in_order)
-    session_of_slot = (
-        slotted.groupBy("user_email", "slot")
-        .agg(
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-            F.count("*").alias("events"),
-        )
-        .withColumn("opening", F.when(pause.isNull() | (pause > F.lit(gap)), F.col("first_event")))
-        .select("user_email", "slot", "events", F.max("opening").over(in_order).alias("session_start"))
-        .withColumn("events", F.sum("events").over(Window.partitionBy("user_email", "session_start")))
+    return (
+        happened.groupBy(*USER_PERIOD, slot_number(F.col("event_time"), gap))
+        .agg(F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
+        .withColumn("opens_session", pause.isNull() | (pause > F.lit(gap)))
+        .withColumn("opens_period", F.col("period") != F.lag("period").over(in_order))
+        .withColumn("session_start", F.max(F.when(F.col("opens_session"), F.col("first_event"))).over(in_order))
+        .withColumn("session_end", F.max("last_event").over(Window.partitionBy("user_email", "session_start")))
+        .where("opens_session OR opens_period")
+        .select(*USER_PERIOD, "session_start", "session_end")
     )
+
+
+def access_sessions(audit: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each user's working sessions: runs of events, of any service, that are at most `gap` apart.
+
+    The events are shuffled once, by user and period of twice the gap, which spreads a busy account over many
+    tasks. They lose their copies and meet their sessions there. A session inside one period has its objects
+    counted there too; only a longer one sends their names on to be compared.
+    """
+    time, start, end, target = map(F.col, ("event_time", "session_start", "session_end", "object_accessed"))
+    period = 2 * gap
+    attributed = events.flatten(audit).where("user_email IS NOT NULL AND event_time IS NOT NULL")
+    # With the join's null check made here, both uses below read the same shuffle, so the log is scanned once.
+    attributed = attributed.withColumn("period", slot_number(time, period)).where("period IS NOT NULL")
+    happened = events.once(attributed, *USER_PERIOD, "object_accessed", "event_time", "denied", together=USER_PERIOD)
+    uses = Window.partitionBy(*USER_PERIOD, "object_accessed").orderBy(time)
+    first_use = target.isNotNull() & (F.col("previous_use").isNull() | (F.col("previous_use") < start))
+    in_one_period = slot_number(start, period) == slot_number(end, period)
+    objects = F.count_if(in_one_period & first_use) + F.count_distinct(F.when(~in_one_period, target))
     return (
-        slotted.join(session_of_slot, ["user_email", "slot"])
-        .groupBy("user_email", "session_start")
+        happened.withColumn("previous_use", F.lag(time).over(uses))
+        .join(_sessions_by_period(happened, gap), USER_PERIOD)
+        .where(time.between(start, end))
+        .groupBy("user_email", "session_start", "session_end")
         .agg(
-            F.max("event_time").alias("session_end"),
-            F.max("events").alias("event_count"),
+            F.count("*").alias("event_count"),
             F.count_if("denied").alias("denied_count"),
-            F.count_distinct("object_accessed").alias("object_count"),
+            objects.alias("object_count"),
         )
     )

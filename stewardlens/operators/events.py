@@ -7,7 +7,7 @@ The log holds one row per delivery of an event, so an event can occur several ti
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlens.functions.names import SCHEMA_KEY
@@ -34,6 +34,10 @@ REFUSALS = (401, 403)
 TAG_KEY = [*SCHEMA_KEY, "tag_name"]
 GRANT_KEY = [*SCHEMA_KEY, "grantee", "privilege_type"]
 
+# A task that sorts events also holds what it makes of them, so it gets only part of what a reading task does.
+# Adaptive execution would size it by compressed bytes, which understate events that are much alike.
+SORT_TASKS_PER_INPUT_TASK = 4
+
 
 def flatten(audit: DataFrame) -> DataFrame:
     """Add `user_email`, `object_accessed`, `status_code` and `denied` from the nested columns."""
@@ -62,12 +66,26 @@ def reads(audit: DataFrame, since: date | None = None) -> DataFrame:
     return accesses(audit, since, READ_ACTIONS).where(F.col("status_code") == SUCCESS)
 
 
-def once(events: DataFrame, *columns: Column | str) -> DataFrame:
+def once(events: DataFrame, *columns: Column | str, together: Sequence[str] = ()) -> DataFrame:
     """`event_id` and the given columns of each event, however often it was delivered.
 
     Only these columns are shuffled, and since they include the id, no user or object can skew the shuffle.
+
+    `together` names some of the columns to shuffle by instead. Each task then sorts its events by those and by the
+    other columns as given, so that windows and joins on them need no shuffle or sort of their own. Include a short
+    period of time among them, or all events of a busy user go to one task.
     """
-    return events.select("event_id", *columns).distinct()
+    deliveries = events.select("event_id", *columns)
+    if not together:
+        return deliveries.distinct()
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, SORT_TASKS_PER_INPUT_TASK * deliveries.rdd.getNumPartitions())
+    others = [name for name in deliveries.columns[1:] if name not in together]
+    # A window buffers its rows, so it is kept much finer than the shuffle.
+    alike = Window.partitionBy(*together, *others).orderBy("event_id")
+    # Copies share a rank, which is the row number of the first of them.
+    first_copy = F.row_number().over(alike) == F.rank().over(alike)
+    return deliveries.repartition(tasks, *together).withColumn("_first", first_copy).where("_first").drop("_first")
 
 
 def parameters(*names: str) -> list[Column]:

@@ -3,6 +3,8 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from stewardlens.functions.times import DAY, HOUR, MICROSECOND
 from stewardlens.operators import access, audit, lineage, usage, workload
 from stewardlens.sources.relations import AUDIT_LOG, BILLING_USAGE, QUERY_HISTORY, TABLE_LINEAGE
@@ -64,6 +66,38 @@ def test_session_survives_a_gap_of_exactly_half_an_hour_for_days(table):
     )
 
 
+@pytest.mark.parametrize("gap", [timedelta(seconds=7), timedelta(minutes=30), DAY])
+def test_object_counts_once_in_each_session_wherever_on_the_clock_it_lies(table, gap):
+    step, log, expected = gap / 4, [], []
+    for shift in range(8):
+        user, times = f"user{shift}", [NOW + (shift + steps) * step for steps in (0, 1, 6, 7, 10, 14, 18)]
+        log += [event(time, user, target) for time, target in zip(times, ["a", "a", "a", "b", None, "A", "a"])]
+        expected += [(user, times[0], times[1], 2, 0, 1), (user, times[2], times[-1], 5, 0, 3)]
+    assert_rows(access.access_sessions(table(AUDIT_LOG, *log, *log), gap), expected)
+
+
+def odd_deliveries() -> list[dict]:
+    """Made up for the tests: seven events of one user that share an id or have none, each delivered twice."""
+    return 2 * [
+        event(event_id=1),
+        event(event_id=1, status=403),
+        event(event_id=1, target="main.sales."),
+        event(NOW - MICROSECOND, event_id=1),
+        event(event_id=None),
+        event(event_id=None, target=""),
+        event(event_id=None, request_params=None, response=None),
+    ]
+
+
+def test_sessions_drop_only_exact_copies_and_events_without_a_user_or_time(table):
+    unusable = [event(user=None), event(user_identity=None), event(event_time=None)]
+    assert_rows(
+        access.access_sessions(table(AUDIT_LOG, *odd_deliveries(), *unusable, event(user="", target=None))),
+        [("ann@corp.example", NOW - MICROSECOND, NOW, 7, 1, 3), ("", NOW, NOW, 1, 0, 0)],
+    )
+    assert_rows(access.access_sessions(table(AUDIT_LOG)), [])
+
+
 def test_underscore_in_a_catalog_matches_any_character_unless_literal(table):
     log = table(TABLE_LINEAGE, flow(None, "a_b.s.t"), flow("a-b.s.t", None), flow("a_bc.s.t", None), flow(None, None))
     history = table(QUERY_HISTORY, *(statement(statement_text=text) for text in ("x\n-- a_b", "a-b", "A_B", None)))

@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide whether the reports hold up on large and skewed tables."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardlens.functions.joins import blocked_join, splittable_join
-from stewardlens.operators import affinity
+from stewardlens.operators import access, affinity, events
 from stewardlens.plans import audit, freshness, lineage, usage
+from stewardlens.sources.relations import AUDIT_LOG
 from tests.comparing import physical_plan
+from tests.rows import NOW, event
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -17,6 +20,19 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result).partition("== Initial Plan ==")[0]
 
 
+def shuffled(result: DataFrame, metric: str) -> int:
+    """Runs a query, and adds up one metric over all of its shuffles."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.fixture(autouse=True)
 def unabridged_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
@@ -44,6 +60,22 @@ def test_sessions_scan_the_log_once(spark, company):
     assert executed_plan(audit.access_sessions(spark, company)).count("FileScan") == 1
 
 
+def test_events_of_short_sessions_are_shuffled_once(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = [event(NOW + timedelta(minutes=n), f"user{user}", f"t{n}") for n in range(50) for user in range(40)]
+    sessions = access.access_sessions(table(AUDIT_LOG, *log))
+    assert len(log) <= shuffled(sessions, "shuffleRecordsWritten") < 1.2 * len(log)
+
+
+def test_sessions_spread_an_account_that_never_pauses_over_many_tasks(table, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    once, dealt = events.once, []
+    monkeypatch.setattr(events, "once", lambda *args, **options: dealt.append(once(*args, **options)) or dealt[-1])
+    log = table(AUDIT_LOG, *(event(NOW + timedelta(minutes=3 * n)) for n in range(2000)))
+    assert access.access_sessions(log).select("event_count", "object_count").collect() == [(2000, 1)]
+    assert max(row["count"] for row in dealt[0].groupBy(F.spark_partition_id()).count().collect()) < 2000 / 3
+
+
 def test_unlisted_tables_skip_the_old_dates_of_both_logs(spark, company):
     assert physical_plan(freshness.unlisted_tables(spark, company)).count("GreaterThanOrEqual(event_date,") == 2
 
