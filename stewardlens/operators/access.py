@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardlens.functions.names import SCHEMA_KEY, TABLE_KEY, schema_of, table_full_name
-from stewardlens.functions.times import LOOKBACK_DAYS, cutoff, slot_number
+from stewardlens.functions.times import HOUR, LOOKBACK_DAYS, cutoff, slot_number
 from stewardlens.operators import events, snapshots
 
 SESSION_GAP = timedelta(minutes=30)
@@ -16,18 +16,33 @@ USER_PERIOD = ["user_email", "period"]
 def owner_access_report(
     audit: DataFrame, schema_tags: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """For each owned schema and user: accesses, refusals, distinct objects, and the first and last access."""
-    recent = events.accesses(audit, cutoff(as_of, days))
+    """For each owned schema and user: accesses, refusals, distinct objects, and the first and last access.
+
+    The events are shuffled by object, user and hour. That spreads a busy account or table over many tasks, yet lets
+    the repeats of one sitting be totalled before they move on. An object's name holds its catalog and schema, so
+    these become columns only when one row per object and user is left.
+    """
+    recent = events.accesses(audit, cutoff(as_of, days)).withColumn("hour", slot_number(F.col("event_time"), HOUR))
+    repeats = ["object_accessed", "user_email", "hour"]
+    per_object = (
+        events.once(recent, *repeats, "denied", "event_time", together=repeats)
+        .groupBy("object_accessed", "user_email")
+        .agg(
+            F.count("*").alias("access_count"),
+            F.count_if("denied").alias("denied_count"),
+            F.min("event_time").alias("first_access"),
+            F.max("event_time").alias("last_access"),
+        )
+    )
     figures = {
-        "access_count": F.count("*"),
-        "denied_count": F.count_if("denied"),
-        "object_count": F.count_distinct("object_accessed"),
-        "first_access": F.min("event_time"),
-        "last_access": F.max("event_time"),
+        "access_count": F.sum("access_count"),
+        "denied_count": F.sum("denied_count"),
+        "object_count": F.count("object_accessed"),
+        "first_access": F.min("first_access"),
+        "last_access": F.max("last_access"),
     }
     return (
-        events.once(recent, "object_accessed", "user_email", "denied", "event_time")
-        .groupBy(*schema_of("object_accessed"), "user_email")
+        per_object.groupBy(*schema_of("object_accessed"), "user_email")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(snapshots.named_owners(schema_tags), SCHEMA_KEY)
         .select(*SCHEMA_KEY, "user_email", "business_owner", *figures)

@@ -7,9 +7,9 @@ import pytest
 
 from stewardlens.functions.times import DAY, HOUR, MICROSECOND
 from stewardlens.operators import access, audit, lineage, usage, workload
-from stewardlens.sources.relations import AUDIT_LOG, BILLING_USAGE, QUERY_HISTORY, TABLE_LINEAGE
+from stewardlens.sources.relations import AUDIT_LOG, BILLING_USAGE, QUERY_HISTORY, SCHEMA_TAGS, TABLE_LINEAGE
 from tests.comparing import assert_rows
-from tests.rows import NOW, event, flow, statement
+from tests.rows import NOW, event, flow, statement, tag
 
 LOOKBACK_START = datetime(2025, 2, 3)
 TODAY = NOW.date()
@@ -98,6 +98,19 @@ def test_sessions_drop_only_exact_copies_and_events_without_a_user_or_time(table
     assert_rows(access.access_sessions(table(AUDIT_LOG)), [])
 
 
+def test_owner_report_drops_only_exact_copies_and_keeps_events_without_a_user_or_time(table):
+    incomplete = [event(user=None), event(user_identity=None), event(event_time=None), event(user="", event_time=None)]
+    log = table(AUDIT_LOG, *odd_deliveries(), *incomplete, *incomplete, event(target="main"))
+    expected = [
+        ("main", "sales", "ann@corp.example", "ann", 6, 1, 2, NOW - MICROSECOND, NOW),
+        ("main", "sales", None, "ann", 2, 0, 1, NOW, NOW),
+        ("main", "sales", "", "ann", 1, 0, 1, None, None),
+    ]
+    for tag_rows in (0, 1, 2):
+        assert_rows(access.owner_access_report(log, table(SCHEMA_TAGS, *[tag()] * tag_rows), NOW), expected * tag_rows)
+    assert_rows(access.owner_access_report(table(AUDIT_LOG), table(SCHEMA_TAGS, tag()), NOW), [])
+
+
 def test_underscore_in_a_catalog_matches_any_character_unless_literal(table):
     log = table(TABLE_LINEAGE, flow(None, "a_b.s.t"), flow("a-b.s.t", None), flow("a_bc.s.t", None), flow(None, None))
     history = table(QUERY_HISTORY, *(statement(statement_text=text) for text in ("x\n-- a_b", "a-b", "A_B", None)))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stewardlens.functions.joins import blocked_join, splittable_join
 from stewardlens.operators import access, affinity, events
 from stewardlens.plans import audit, freshness, lineage, usage
-from stewardlens.sources.relations import AUDIT_LOG
+from stewardlens.sources.relations import AUDIT_LOG, SCHEMA_TAGS
 from tests.comparing import physical_plan
-from tests.rows import NOW, event
+from tests.rows import NOW, event, tag
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -67,13 +67,35 @@ def test_events_of_short_sessions_are_shuffled_once(table, configure):
     assert len(log) <= shuffled(sessions, "shuffleRecordsWritten") < 1.2 * len(log)
 
 
-def test_sessions_spread_an_account_that_never_pauses_over_many_tasks(table, configure, monkeypatch):
+def test_owner_report_totals_the_repeats_of_a_sitting_before_they_move_on(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sitting = [(NOW + timedelta(minutes=n), f"main.sales.t{n % 5}") for n in range(50)]
+    log = [event(time, f"user{user}", target) for time, target in sitting for user in range(40)]
+    report = access.owner_access_report(table(AUDIT_LOG, *log), table(SCHEMA_TAGS, tag()), NOW)
+    assert len(log) <= shuffled(report, "shuffleRecordsWritten") < 1.3 * len(log)
+
+
+@pytest.fixture
+def most_events_in_a_task(configure, monkeypatch):
+    """Tells, once a report is built, how many events the fullest of the tasks that drop its copies keeps."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     once, dealt = events.once, []
     monkeypatch.setattr(events, "once", lambda *args, **options: dealt.append(once(*args, **options)) or dealt[-1])
+    return lambda: max(row["count"] for row in dealt[0].groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_sessions_spread_an_account_that_never_pauses_over_many_tasks(table, most_events_in_a_task):
     log = table(AUDIT_LOG, *(event(NOW + timedelta(minutes=3 * n)) for n in range(2000)))
     assert access.access_sessions(log).select("event_count", "object_count").collect() == [(2000, 1)]
-    assert max(row["count"] for row in dealt[0].groupBy(F.spark_partition_id()).count().collect()) < 2000 / 3
+    assert most_events_in_a_task() < 2000 / 3
+
+
+@pytest.mark.parametrize(("seconds_apart", "objects"), [(180, 1), (1, 500)], ids=["polling", "crawling"])
+def test_owner_report_spreads_one_busy_account_over_many_tasks(table, most_events_in_a_task, seconds_apart, objects):
+    log = [event(NOW + timedelta(seconds=n * seconds_apart), target=f"main.sales.t{n % objects}") for n in range(2000)]
+    report = access.owner_access_report(table(AUDIT_LOG, *log), table(SCHEMA_TAGS, tag()), NOW)
+    assert report.select("access_count", "object_count").collect() == [(2000, objects)]
+    assert most_events_in_a_task() < 2000 / 3
 
 
 def test_unlisted_tables_skip_the_old_dates_of_both_logs(spark, company):
